@@ -9,3 +9,19 @@ native Spark expressions; `cafebook.plans` holds runnable jobs and
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let executors run this package's Python code without installing it:
+    functions defined here are pickled with their code rather than by module
+    reference. A cluster that installs the package on executors is
+    unaffected."""
+    try:
+        from pyspark import cloudpickle
+        import sys
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_by_value()
