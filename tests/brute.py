@@ -156,3 +156,38 @@ def paris_date(ts):
 
 def ceil_hours(us_value):
     return math.ceil(us_value / 3_600_000_000)
+
+
+def intake_stream(rows):
+    """Decisions in arrival order (received_at, attempt_id) per client, with
+    'late' for non-trap attempts stamped before an already decided one."""
+    seen = set()
+    by_client = {}
+    for r in sorted(rows, key=lambda r: (r["received_at"], r["attempt_id"])):
+        if r["attempt_id"] in seen:
+            continue
+        seen.add(r["attempt_id"])
+        by_client.setdefault(r["client_id"], []).append(r)
+    out = []
+    for cid, rs in by_client.items():
+        accepted, max_ts = [], None
+        for r in rs:
+            t = us(r["ts"])
+            if not blank(r["website"]):
+                s = "spam"
+            elif max_ts is not None and t < max_ts:
+                s = "late"
+            else:
+                accepted = [a for a in accepted if t - a < DAY_US]
+                if len(accepted) >= 5:
+                    s = "limited"
+                elif blank(r["pseudo"]) or blank(r["idee"]) or blank(r["contact"]):
+                    s = "invalid"
+                elif not r["insert_ok"]:
+                    s = "failed"
+                else:
+                    s = "accepted"
+                    accepted.append(t)
+            max_ts = t if max_ts is None else max(max_ts, t)
+            out.append((r["attempt_id"], cid, r["ts"], r["received_at"], s))
+    return out
