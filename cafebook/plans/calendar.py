@@ -87,3 +87,20 @@ def calendar_ingest(spark: SparkSession, root: str) -> DataFrame:
     from .ingest import ingest_calendar
     result = ingest_calendar(spark, _cal(spark, root), new_run_dir(spark, "calendar_ingest"))
     return result.typed
+
+
+# The site's own social pages, used when an event has none or an unsafe one.
+FACEBOOK_PAGE = "https://social.example.org/cafe"
+INSTAGRAM_PAGE = "https://photos.example.org/cafe"
+
+
+def announcement_details(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.popups import announcement_details as details
+    return details(_cal(spark, root), read_table(spark, root, "messages"), "fr",
+                   FACEBOOK_PAGE, INSTAGRAM_PAGE)
+
+
+def session_announcements(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.popups import session_announcements as per_session
+    return per_session(read_table(spark, root, "visits"), _cal(spark, root),
+                       read_table(spark, root, "messages"), FACEBOOK_PAGE, INSTAGRAM_PAGE, TZ)

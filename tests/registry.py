@@ -1,9 +1,10 @@
 """Job name to job function, for the tests."""
 
-from cafebook.plans import access, calendar, community, ideas, memberships, pages, sessions
+from cafebook.plans import (access, calendar, community, ideas, memberships, models, pages,
+                            sessions, streams)
 
 JOBS = {}
-for module in (access, calendar, community, ideas, memberships, pages, sessions):
+for module in (access, calendar, community, ideas, memberships, models, pages, sessions, streams):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
