@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import WS, WS_CLASS, decode_entities, js_trim
 from ..functions.urls import is_link_url, url_scheme
@@ -29,56 +28,55 @@ UNCLOSED_TAIL = r"<[^>]*\z"
 TOKEN = r"<[^>]*>|[^<]+"
 ATTR = rf'([A-Za-z_][\w-]*){WS}*={WS}*"([^"]*)"'
 
-TOKEN_TYPE = StructType([
-    StructField("type", StringType()), StructField("name", StringType()),
-    StructField("value", StringType()),
-])
-
-
 def _attrs(rest: Column) -> Column:
-    names = F.transform(F.regexp_extract_all(rest, F.lit(ATTR), 1), lambda k: F.lower(k))
+    """name="value" pairs as a map: names lower-cased, values entity-decoded,
+    the last duplicate winning. Tags without '=' skip the array work."""
+    names = F.regexp_extract_all(F.lower(rest), F.lit(ATTR), 1)
     values = F.transform(F.regexp_extract_all(rest, F.lit(ATTR), 2), lambda v: decode_entities(v))
     pairs = F.zip_with(names, values, lambda k, v: F.struct(k.alias("k"), v.alias("v")))
     last_only = F.filter(pairs, lambda e, i: ~F.exists(
         F.slice(names, i + 2, F.greatest(F.size(names), F.lit(1))), lambda k: k == e["k"]))
-    return F.map_from_entries(last_only)
+    unique = F.size(names) == F.size(F.array_distinct(names))
+    built = F.when(unique, F.map_from_arrays(names, values)).otherwise(F.map_from_entries(last_only))
+    return F.when(F.instr(rest, "=") > 0, built).otherwise(
+        F.create_map().cast("map<string,string>"))
 
 
-def _token(t: Column) -> Column:
+def _token_columns(t: Column) -> list[Column]:
+    """Columns (type, name, value, attrs, self_close) of one raw token: a text
+    run or a whole tag from '<' to '>'."""
     is_tag = F.startswith(t, F.lit("<"))
     raw = js_trim(F.substring(t, 2, F.length(t) - F.lit(2)))
     is_close = F.startswith(raw, F.lit("/"))
     ends_slash = F.endswith(raw, F.lit("/"))
     body = F.when(ends_slash, js_trim(F.substring(raw, 1, F.length(raw) - 1))).otherwise(raw)
-    name = F.upper(F.regexp_extract(body, rf"^([^{WS_CLASS}]*)", 1))
+    open_name = F.upper(F.regexp_extract(body, rf"^([^{WS_CLASS}]*)", 1))
     rest = F.regexp_extract(body, rf"(?s)^[^{WS_CLASS}]*{WS}(.*)\z", 1)
     close_name = F.upper(js_trim(F.substring(raw, 2, 1 << 30)))
-    return (F.when(~is_tag, F.struct(
-        F.lit("text").alias("type"), F.lit(None).cast("string").alias("name"),
-        t.alias("value"), F.lit(None).cast("map<string,string>").alias("attrs"),
-        F.lit(None).cast("boolean").alias("self_close")))
-        .when(is_close, F.struct(
-            F.lit("close").alias("type"), close_name.alias("name"),
-            F.lit(None).cast("string").alias("value"),
-            F.lit(None).cast("map<string,string>").alias("attrs"),
-            F.lit(None).cast("boolean").alias("self_close")))
-        .otherwise(F.struct(
-            F.lit("open").alias("type"), name.alias("name"),
-            F.lit(None).cast("string").alias("value"), _attrs(rest).alias("attrs"),
-            (ends_slash | name.isin(*VOID_TAGS)).alias("self_close"))))
-
-
-def tokens(html: Column) -> Column:
-    """The page's tokens as an array of structs (type, name, value, attrs,
-    self_close); null html gives an empty array."""
+    is_open = is_tag & ~is_close
+    return [
+        F.when(~is_tag, F.lit("text")).when(is_close, F.lit("close")).otherwise(F.lit("open"))
+        .alias("type"),
+        F.when(is_close & is_tag, close_name).when(is_open, open_name).alias("name"),
+        F.when(~is_tag, t).alias("value"),
+        F.when(is_open, _attrs(rest)).alias("attrs"),
+        F.when(is_open, ends_slash | open_name.isin(*VOID_TAGS)).alias("self_close"),
+    ]
+
+
+def raw_tokens(html: Column) -> Column:
+    """The page split into text runs and tags; an unclosed '<' drops the rest;
+    null html gives an empty array."""
     kept = F.regexp_replace(F.coalesce(html, F.lit("")), UNCLOSED_TAIL, "")
-    return F.transform(F.regexp_extract_all(kept, F.lit(TOKEN), 0), _token)
+    return F.regexp_extract_all(kept, F.lit(TOKEN), 0)
 
 
 def markup_tokens(pages: DataFrame) -> DataFrame:
-    t = pages.select("page_id", F.posexplode(tokens(F.col("html"))).alias("pos", "tok"))
-    return t.select("page_id", F.col("pos").cast("int").alias("pos"), "tok.type", "tok.name",
-                    "tok.value", "tok.attrs", "tok.self_close")
+    """One row per token. Tokens are exploded first, so their classification
+    runs as ordinary generated code rather than per-element array lambdas."""
+    t = pages.select("page_id", F.posexplode(raw_tokens(F.col("html"))).alias("pos", "_t"))
+    return t.select("page_id", F.col("pos").cast("int").alias("pos"),
+                    *_token_columns(F.col("_t")))
 
 
 def link_inventory(pages: DataFrame) -> DataFrame:
