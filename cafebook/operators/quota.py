@@ -42,42 +42,82 @@ def attempt_kind():
             .otherwise(F.lit(CANDIDATE)))
 
 
+STATUS_NAMES = np.array(["spam", "limited", "invalid", "failed", "accepted"], dtype=object)
+_SPAM, _LIMITED, _INVALID, _FAILED, _ACCEPTED = range(5)
+
+
+def _decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
+                window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Statuses and window counts of one client's rows, already in decision
+    order, given the client's last accepted timestamps from earlier rows.
+    Updates `carried` in place to the last `quota` accepted timestamps.
+
+    Only candidates (valid, stored) can use up the quota. While the window
+    is full, every candidate before the oldest accepted entry expires is
+    limited, so the walk jumps there with a binary search; the Python steps
+    are bounded by the number of acceptances (at most `quota` per window),
+    not by the number of attempts. Everything else is vectorized."""
+    n = len(ts)
+    cand = np.flatnonzero(kind == CANDIDATE)
+    ct = ts[cand]
+    acc = list(carried)
+    new_acc: list[int] = []
+    i = 0
+    while i < len(ct):
+        t = ct[i]
+        live = [a for a in acc if t - a < window]
+        if len(live) < quota:
+            acc = live + [t]
+            new_acc.append(i)
+            i += 1
+        else:
+            i = int(np.searchsorted(ct, live[0] + window, side="left"))
+            acc = live
+    acc_rows = cand[np.array(new_acc, dtype=np.int64)] if new_acc else np.empty(0, np.int64)
+    acc_ts = ts[acc_rows]
+    # Accepted attempts decided before each row and still inside its window:
+    # earlier acceptances of this run plus the carried ones.
+    pos = np.arange(n)
+    before = np.searchsorted(acc_rows, pos, side="left")
+    expired = np.minimum(np.searchsorted(acc_ts, ts - window, side="right"), before)
+    prev = np.array(sorted(carried), dtype=np.int64)
+    carried_live = len(prev) - np.searchsorted(prev, ts - window, side="right")
+    counts = (before - expired + carried_live).astype(np.int32)
+    status = np.full(n, _LIMITED, dtype=np.int8)
+    free = counts < quota
+    status[free & (kind == INVALID)] = _INVALID
+    status[free & (kind == FAILED)] = _FAILED
+    status[acc_rows] = _ACCEPTED
+    status[kind == SPAM] = _SPAM
+    kept = list(carried) + [int(x) for x in acc_ts]
+    carried.clear()
+    carried.extend(kept[-quota:])
+    return status, counts
+
+
 def _fold(quota: int, window: int):
     def run(batches):
         client = None
-        accepted: deque = deque()
+        carried: deque = deque()
         for batch in batches:
             cid = batch.column("client_id").to_numpy(zero_copy_only=False)
-            ts = batch.column("_ts_us").to_numpy(zero_copy_only=False)
-            kind = batch.column("_kind").to_numpy(zero_copy_only=False)
+            ts = batch.column("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
+            kind = batch.column("_kind").to_numpy(zero_copy_only=False).astype(np.int8)
             n = len(cid)
-            status = [None] * n
+            status = np.empty(n, dtype=np.int8)
             counts = np.empty(n, dtype=np.int32)
-            for i in range(n):
-                if cid[i] != client:
-                    client = cid[i]
-                    accepted.clear()
-                t = ts[i]
-                while accepted and t - accepted[0] >= window:
-                    accepted.popleft()
-                c = len(accepted)
-                counts[i] = c
-                k = kind[i]
-                if k == SPAM:
-                    status[i] = "spam"
-                elif c >= quota:
-                    status[i] = "limited"
-                elif k == INVALID:
-                    status[i] = "invalid"
-                elif k == FAILED:
-                    status[i] = "failed"
-                else:
-                    status[i] = "accepted"
-                    accepted.append(t)
+            starts = np.concatenate(([0], np.flatnonzero(cid[1:] != cid[:-1]) + 1, [n]))
+            for a, b in zip(starts[:-1], starts[1:]):
+                if a == b:
+                    continue
+                if cid[a] != client:
+                    client = cid[a]
+                    carried = deque()
+                status[a:b], counts[a:b] = _decide_run(ts[a:b], kind[a:b], carried, quota, window)
             cols = [batch.column(j) for j in range(batch.num_columns)]
             names = list(batch.schema.names)
             yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(status, pa.string()), pa.array(counts, pa.int32())],
+                cols + [pa.array(STATUS_NAMES[status], pa.string()), pa.array(counts, pa.int32())],
                 names=names + ["status", "window_count"])
     return run
 
