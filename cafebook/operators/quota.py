@@ -98,8 +98,19 @@ def _decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
 def _fold(quota: int, window: int):
     def run(batches):
         client = None
+        last_id = None
         carried: deque = deque()
         for batch in batches:
+            aid = batch.column("attempt_id").to_numpy(zero_copy_only=False)
+            # Repeated deliveries are identical rows, so the sort puts them
+            # next to each other: keep the first of each run of equal ids.
+            keep = np.ones(len(aid), dtype=bool)
+            if len(aid):
+                keep[1:] = aid[1:] != aid[:-1]
+                keep[0] = aid[0] != last_id
+                last_id = aid[-1]
+            if not keep.all():
+                batch = batch.filter(pa.array(keep))
             cid = batch.column("client_id").to_numpy(zero_copy_only=False)
             ts = batch.column("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
             kind = batch.column("_kind").to_numpy(zero_copy_only=False).astype(np.int8)
@@ -128,10 +139,11 @@ def decide_attempts(attempts: DataFrame, carry: list[str] | None = None,
     'failed' or 'accepted', and window_count, the accepted attempts of the same
     client still inside the rolling window just before the decision.
 
-    Repeated deliveries (same attempt_id) count once. Columns in `carry` ride
-    along unchanged."""
+    Repeated deliveries (same attempt_id, identical rows) count once; they
+    are dropped inside the fold, where the sort has made them adjacent, which
+    saves a shuffle. Columns in `carry` ride along unchanged."""
     carry = [c for c in (carry or []) if c not in ("attempt_id", "client_id", "ts")]
-    d = attempts.dropDuplicates(["attempt_id"]).select(
+    d = attempts.select(
         "attempt_id", "client_id", "ts", *carry,
         F.unix_micros("ts").alias("_ts_us"), attempt_kind().alias("_kind"))
     ordered = d.repartition("client_id").sortWithinPartitions("client_id", "_ts_us", "attempt_id")
