@@ -218,3 +218,19 @@ def reused_ids(cal: DataFrame) -> DataFrame:
     return g.where(F.col("copies") > 1).select(
         "site_id", "id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
         "dates")
+
+
+def weekday_profile(cal: DataFrame) -> DataFrame:
+    """Per site and ISO weekday (1 Monday .. 7 Sunday) of readable event
+    dates: events, distinct dates, events with a start time, and evening
+    events (start at 18:00 or later)."""
+    d = with_event_date(cal).where(F.col("event_date").isNotNull())
+    start = F.col("heureDebut")
+    has_start = start.rlike(r"^[0-9]{2}:[0-9]{2}")
+    return d.groupBy("site_id", F.dayofweek("event_date").alias("_dow")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("event_date").alias("dates"),
+        F.count_if(has_start).alias("with_start"),
+        F.count_if(has_start & (F.substring(start, 1, 5) >= F.lit("18:00"))).alias("evening")) \
+        .select("site_id", (((F.col("_dow") + 5) % 7) + 1).alias("weekday"), "events", "dates",
+                "with_start", "evening")

@@ -122,3 +122,13 @@ def late_arrivals(attempts: DataFrame) -> DataFrame:
         "attempt_id", "client_id", "ts", "received_at",
         F.floor((F.unix_micros("received_at") - F.unix_micros("ts")) / secs).alias("delay"),
         F.floor((F.unix_micros("_prev") - F.unix_micros("ts")) / secs).alias("behind"))
+
+
+def quota_pressure(decided: DataFrame) -> DataFrame:
+    """Per client and UTC day: attempts, the fullest the rolling window got,
+    limited attempts and when the first one was refused."""
+    return decided.groupBy("client_id", local_date("ts", "UTC").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("window_count").alias("peak_window"),
+        F.count_if(F.col("status") == "limited").alias("limited"),
+        F.min(F.when(F.col("status") == "limited", F.col("ts"))).alias("first_limited_at"))

@@ -53,3 +53,18 @@ def identity_groups(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
         raise RuntimeError("identity grouping did not converge")
     sizes = keys.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return keys.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+
+
+def renewals_by_year(memberships: DataFrame, groups: DataFrame, tz: str = "Europe/Paris") -> DataFrame:
+    """Per year of a person's first sign-up (in tz): how many people started
+    that year and how many signed up again in a later year. People are
+    identity groups; rows without created_at are left out."""
+    from ..functions.dates import local_date
+    m = memberships.where(F.col("created_at").isNotNull()).select(
+        "id", F.year(local_date("created_at", tz)).alias("year"))
+    per_person = m.join(groups.select("id", "group_id"), "id").groupBy("group_id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    return per_person.groupBy(F.col("first_year").alias("year")).agg(
+        F.count(F.lit(1)).alias("people"),
+        F.count_if(F.col("last_year") > F.col("first_year")).alias("renewed")) \
+        .withColumn("rate", F.round(F.col("renewed") / F.col("people"), 6))

@@ -104,3 +104,7 @@ def session_announcements(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.popups import session_announcements as per_session
     return per_session(read_table(spark, root, "visits"), _cal(spark, root),
                        read_table(spark, root, "messages"), FACEBOOK_PAGE, INSTAGRAM_PAGE, TZ)
+
+
+def event_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return cal_ops.weekday_profile(_cal(spark, root))

@@ -28,3 +28,8 @@ def suggestion_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def member_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     return identity.identity_groups(read_table(spark, root, "memberships"))
+
+
+def member_renewals_by_year(spark: SparkSession, root: str) -> DataFrame:
+    m = read_table(spark, root, "memberships")
+    return identity.renewals_by_year(m, identity.identity_groups(m))

@@ -98,3 +98,7 @@ def idea_wall(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "idea_wall")
     write_table(wall, out, mode="overwrite")
     return spark.read.parquet(out)
+
+
+def quota_pressure_by_client_day(spark: SparkSession, root: str) -> DataFrame:
+    return idea_ops.quota_pressure(quota.decide_attempts(_attempts(spark, root)))

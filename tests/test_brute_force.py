@@ -151,3 +151,39 @@ def test_roster_listing(spark, request, which):
 def test_match_access_codes_law(spark, request, which):
     assert brute.double_sha("demo", "pepper") == (
         "5db6d63183fe79ae38a9939aa9a03dcbc3b81185415f47407250e8692fd6bda3")
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_quota_pressure(spark, request, which):
+    root = request.getfixturevalue(which)
+    per = {}
+    for aid, cid, ts, s, c in brute.admit(brute.load(root, "idea_attempts")):
+        k = (cid, ts.astimezone(dt.timezone.utc).date())
+        p = per.setdefault(k, [0, 0, 0, None])
+        p[0] += 1
+        p[1] = max(p[1], c)
+        if s == "limited":
+            p[2] += 1
+            p[3] = ts if p[3] is None else min(p[3], ts)
+    want = [(cid, d, *p) for (cid, d), p in per.items()]
+    check(JOBS["quota_pressure_by_client_day"](spark, root).collect(), want)
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_member_renewals(spark, request, which):
+    root = request.getfixturevalue(which)
+    members = brute.load(root, "memberships")
+    group = {i: g for i, g, _ in brute.identity_groups(members)}
+    years = {}
+    for m in members:
+        if m["created_at"] is None:
+            continue
+        y = brute.paris_date(m["created_at"]).year
+        years.setdefault(group[m["id"]], []).append(y)
+    cohorts = {}
+    for ys in years.values():
+        c = cohorts.setdefault(min(ys), [0, 0])
+        c[0] += 1
+        c[1] += max(ys) > min(ys)
+    want = [(y, p, r, round(r / p, 6)) for y, (p, r) in cohorts.items()]
+    check(JOBS["member_renewals_by_year"](spark, root).collect(), want)
