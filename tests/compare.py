@@ -22,12 +22,12 @@ def norm(v):
         return ("b", v)
     if isinstance(v, int):
         return ("i", v)
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, dict):
         return ("m", tuple(sorted((norm(k), norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("l", tuple(norm(x) for x in v))
     return ("s", v) if v is not None else ("n", None)
 
 
