@@ -187,3 +187,127 @@ def test_member_renewals(spark, request, which):
         c[1] += max(ys) > min(ys)
     want = [(y, p, r, round(r / p, 6)) for y, (p, r) in cohorts.items()]
     check(JOBS["member_renewals_by_year"](spark, root).collect(), want)
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_locale_mix_by_site(spark, request, which):
+    root = request.getfixturevalue(which)
+    c = Counter()
+    for v in brute.load(root, "visits"):
+        month = brute.paris_date(v["started_at"]).replace(day=1)
+        c[(v["site_id"], month, *brute.resolve_locale(v))] += 1
+    check(JOBS["locale_mix_by_site"](spark, root).collect(), [(*k, n) for k, n in c.items()])
+
+
+def _final_values(rows):
+    """(owner, key) -> (value after the last write, last seq), distinct rows."""
+    last_write, last_seq = {}, {}
+    for r in {(r["owner_id"], r["seq"]): r for r in rows}.values():
+        k = (r["owner_id"], r["key"])
+        last_seq[k] = max(last_seq.get(k, r["seq"]), r["seq"])
+        if r["action"] in ("set", "clear"):
+            if k not in last_write or r["seq"] > last_write[k][0]:
+                last_write[k] = (r["seq"], r["value"] if r["action"] == "set" else None)
+    return {k: (last_write[k][1] if k in last_write else None, s) for k, s in last_seq.items()}
+
+
+def _level(text):
+    import re
+    t = "0" if text is None or text == "" else text
+    m = re.match("[" + re.escape(brute.WS) + "]*([+-]?[0-9]+)", t)
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -2**31 <= v < 2**31 else None
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_session_access_state(spark, request, which):
+    root = request.getfixturevalue(which)
+    changes = brute.load(root, "state_changes")
+    final = _final_values(changes)
+    distinct = Counter(o for o, _ in {(r["owner_id"], r["seq"]) for r in changes})
+    want = []
+    for v in brute.load(root, "visits"):
+        sid = v["session_id"]
+        lang = final.get((sid, "site-lang"), (None, None))[0]
+        lvl = _level(final.get((sid, "auth_level"), (None, None))[0])
+        want.append((sid, brute.resolve_locale(v)[0], lang, lvl, distinct.get(sid, 0)))
+    check(JOBS["session_access_state"](spark, root).collect(), want)
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_field_length_warnings(spark, request, which):
+    root = request.getfixturevalue(which)
+    caps = [("prenom", 50), ("nom", 50), ("email", 100), ("telephone", 20), ("adresse", 150)]
+    want = []
+    for r in brute.load(root, "membership_attempts"):
+        for f, cap in caps:
+            v = brute.trim(r[f])
+            if v is None:
+                continue
+            n = len(v.encode("utf-16-le")) // 2
+            if n > cap:
+                want.append((r["attempt_id"], f, n, cap))
+    check(JOBS["field_length_warnings"](spark, root).collect(), want)
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_links_and_tags(spark, request, which):
+    import re
+    from cafebook.functions.urls import LINK_URL
+    from cafebook.operators.sanitize import python_tokens
+    root = request.getfixturevalue(which)
+    link = re.compile(LINK_URL.replace("(?i)", "").replace(r"\z", r"\Z"), re.I | re.S)
+    links, opens, pages = [], Counter(), {}
+    for p in brute.load(root, "pages"):
+        for pos, (kind, name, value, attrs, sc) in enumerate(python_tokens(p["html"])):
+            if kind != "open":
+                continue
+            opens[name] += 1
+            pages.setdefault(name, set()).add(p["page_id"])
+            if name == "A" and "href" in attrs:
+                h = attrs["href"]
+                m = re.match(r"([^:/?#]+):", h, re.S)
+                links.append((p["page_id"], pos, h, bool(link.match(h)),
+                              m.group(1).lower() if m else None))
+    check(JOBS["link_inventory"](spark, root).collect(), links)
+    allowed = {"STRONG", "EM", "B", "I", "S", "BR", "SPAN", "A"}
+    check(JOBS["tag_usage"](spark, root).collect(),
+          [(n, c, len(pages[n]), n in allowed) for n, c in opens.items()])
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_approximate_reports(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = brute.load(root, "idea_attempts")
+    exact = {}
+    for r in rows:
+        exact.setdefault(r["ts"].astimezone(dt.timezone.utc).date(), set()).add(r["client_id"])
+    got = {r["day"]: r["approx_clients"] for r in
+           JOBS["approx_distinct_clients_by_day"](spark, root).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - len(c)) <= 0.05 * len(c) for d, c in exact.items())
+    lengths = sorted(len(brute.trim(r["idee"]))
+                     for r in {r["attempt_id"]: r for r in rows}.values()
+                     if r["idee"] is not None and brute.trim(r["idee"]) != "")
+    q = JOBS["approx_idea_length_quantiles"](spark, root).first()
+    n = len(lengths)
+    assert q["n"] == n
+    for p, v in [(0.5, q["p50"]), (0.9, q["p90"]), (0.99, q["p99"])]:
+        target = math.ceil(p * n)
+        ranks = [i + 1 for i, x in enumerate(lengths) if x == v]
+        assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+    members = brute.load(root, "memberships")
+    exact = {}
+    for m in members:
+        if m["created_at"] is None:
+            continue
+        month = brute.paris_date(m["created_at"]).replace(day=1)
+        s = exact.setdefault(month, set())
+        if m["email"] is not None:
+            s.add(brute.trim(m["email"]).lower())
+    got = {r["month"]: r["approx_members"] for r in
+           JOBS["approx_distinct_members_by_month"](spark, root).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[mth] - len(s)) <= 0.05 * len(s) for mth, s in exact.items())
