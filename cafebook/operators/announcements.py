@@ -28,37 +28,40 @@ def _visit_days(cal: DataFrame, days: int) -> DataFrame:
 
 
 def horizon_candidates(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
-                       days: int = HORIZON_DAYS) -> DataFrame:
+                       days: int = HORIZON_DAYS, carry: tuple = ()) -> DataFrame:
     """One row per (visit, calendar row of its site within its horizon), with
     `dismissed_it`: the visit's list holds the event's id (a null id matches a
-    null element)."""
+    null element). Visit columns or expressions in `carry` ride along."""
     v = visits.select("session_id", "site_id", "dismissed",
-                      local_date("started_at", tz).alias("visit_day"))
+                      local_date("started_at", tz).alias("visit_day"), *carry)
     j = v.join(_visit_days(cal, days), ["site_id", "visit_day"])
+    extra = [c for c in v.columns if c not in ("session_id", "site_id", "dismissed", "visit_day")]
     return j.select(
         "session_id", "src_file", "src_pos", "site_id", "id", "event_date",
-        F.datediff("event_date", "visit_day").alias("days_until"),
+        F.datediff("event_date", "visit_day").alias("days_until"), *extra,
         F.exists(F.coalesce(F.col("dismissed"), F.array().cast("array<string>")),
                  lambda x: x.eqNullSafe(F.col("id"))).alias("dismissed_it"))
 
 
 def exclude_dismissed(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
-                      days: int = HORIZON_DAYS) -> DataFrame:
-    return (horizon_candidates(visits, cal, tz, days).where(~F.col("dismissed_it"))
+                      days: int = HORIZON_DAYS, carry: tuple = ()) -> DataFrame:
+    return (horizon_candidates(visits, cal, tz, days, carry).where(~F.col("dismissed_it"))
             .drop("dismissed_it"))
 
 
 def announcement_queue(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
-                       days: int = HORIZON_DAYS) -> DataFrame:
+                       days: int = HORIZON_DAYS, carry: tuple = ()) -> DataFrame:
     """Each session's remaining candidates numbered by date, then input order,
     with the '1 / 2' style label shown when there is more than one."""
-    rows = exclude_dismissed(visits, cal, tz, days)
+    rows = exclude_dismissed(visits, cal, tz, days, carry)
     w = Window.partitionBy("session_id").orderBy("event_date", "src_file", "src_pos")
     whole = Window.partitionBy("session_id")
     q = (rows.withColumn("position", F.row_number().over(w).cast("int"))
          .withColumn("total", F.count(F.lit(1)).over(whole).cast("int")))
+    extra = [c for c in rows.columns if c not in (
+        "session_id", "src_file", "src_pos", "site_id", "id", "event_date", "days_until")]
     return q.select(
-        "session_id", "position", "total", "src_file", "src_pos", "id", "event_date",
+        "session_id", "position", "total", "src_file", "src_pos", "id", "event_date", *extra,
         (F.col("position") > 1).alias("has_prev"),
         (F.col("position") < F.col("total")).alias("has_next"),
         F.when(F.col("total") > 1, F.concat_ws(" / ", F.col("position").cast("string"),
@@ -81,17 +84,18 @@ def announcement_reach(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
     horizon, that dismissed it, that still had it queued, and that saw it
     first."""
     cand = horizon_candidates(visits, cal, tz, days)
-    firsts = (cand.where(~F.col("dismissed_it")).groupBy("session_id")
-              .agg(F.min(F.struct("event_date", "src_file", "src_pos")).alias("h"))
-              .select(F.col("h.src_file").alias("src_file"), F.col("h.src_pos").alias("src_pos"))
-              .groupBy("src_file", "src_pos").agg(F.count(F.lit(1)).alias("first_sessions")))
-    counts = cand.groupBy("src_file", "src_pos").agg(
+    # One pass over the candidates: a window per session marks the head of
+    # its queue, then a single aggregation per event counts everything.
+    order = Window.partitionBy("session_id", "dismissed_it").orderBy("event_date", "src_file",
+                                                                       "src_pos")
+    marked = cand.withColumn("_first", ~F.col("dismissed_it") & (F.row_number().over(order) == 1))
+    counts = marked.groupBy("src_file", "src_pos").agg(
         F.count(F.lit(1)).alias("candidate_sessions"),
-        F.count_if("dismissed_it").alias("dismissed_sessions"))
+        F.count_if("dismissed_it").alias("dismissed_sessions"),
+        F.count_if("_first").alias("first_sessions"))
     base = with_event_date(cal).where(F.col("event_date").isNotNull()) \
         .select("src_file", "src_pos", "site_id", "id", "event_date")
-    out = base.join(counts, ["src_file", "src_pos"], "left") \
-        .join(firsts, ["src_file", "src_pos"], "left")
+    out = base.join(counts, ["src_file", "src_pos"], "left")
     zero = F.lit(0).cast("bigint")
     cs = F.coalesce(F.col("candidate_sessions"), zero)
     ds = F.coalesce(F.col("dismissed_sessions"), zero)

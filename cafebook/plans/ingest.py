@@ -40,8 +40,10 @@ def ingest_calendar(spark: SparkSession, raw: DataFrame, out_dir: str) -> Ingest
     typed = both.where(F.col("_outcome") == "ok").select(*TYPED_ORDER)
     quarantine = (both.where(F.col("_outcome") == "bad_date")
                   .select(*[c for c in raw.columns], F.lit("bad_date").alias("reason")))
-    counts = {r["_outcome"]: r["n"] for r in
-              both.groupBy("_outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # One row per outcome, so at most two rows reach the driver.
+    summary = both.groupBy("_outcome").agg(F.count(F.lit(1)).alias("n"))
+    summary.write.mode("overwrite").parquet(os.path.join(out_dir, "counts"))
+    counts = {r["_outcome"]: r["n"] for r in spark.read.parquet(os.path.join(out_dir, "counts")).collect()}
     good, bad = int(counts.get("ok", 0)), int(counts.get("bad_date", 0))
     log.info("calendar ingest: %d typed rows, %d quarantined", good, bad)
     return IngestResult(typed, quarantine, good, bad)

@@ -3,6 +3,8 @@ fresh output folder with its own checkpoint."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.storage import new_run_dir
@@ -10,8 +12,11 @@ from ..streaming import hourly, idea_intake, membership_intake
 
 
 def idea_attempts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
-    table = hourly.run_hourly_stream(spark, root, new_run_dir(spark, "idea_attempts_hourly"))
-    return hourly.hourly_counts(spark, table)
+    """Runs the stream, then writes the table of hours (the sum of the
+    per-batch partial counts) beside it and returns it."""
+    out = new_run_dir(spark, "idea_attempts_hourly")
+    table = hourly.run_hourly_stream(spark, root, out)
+    return hourly.write_hours(spark, table, os.path.join(out, "hours"))
 
 
 def idea_intake_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -55,3 +55,9 @@ def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
         F.sum("arrivals").cast("bigint").alias("arrivals"),
         F.sum("trap_hits").cast("bigint").alias("trap_hits"),
         F.sum("late").cast("bigint").alias("late"))
+
+
+def write_hours(spark: SparkSession, partials: str, path: str) -> DataFrame:
+    """Write the summed table of hours to `path` and return it as read back."""
+    hourly_counts(spark, partials).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

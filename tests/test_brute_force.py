@@ -311,3 +311,22 @@ def test_approximate_reports(spark, request, which):
            JOBS["approx_distinct_members_by_month"](spark, root).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[mth] - len(s)) <= 0.05 * len(s) for mth, s in exact.items())
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_session_announcements_follow_queue_and_locale(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = JOBS["session_announcements"](spark, root).collect()
+    queue = JOBS["announcement_queue"](spark, root).collect()
+    assert sorted((r["session_id"], r["position"], r["src_file"], r["src_pos"]) for r in got) == \
+        sorted((r["session_id"], r["position"], r["src_file"], r["src_pos"]) for r in queue)
+    locales = {v["session_id"]: brute.resolve_locale(v)[0] for v in brute.load(root, "visits")}
+    cal = {(c["src_file"], c["src_pos"]): c for c in brute.load(root, "calendar")}
+    for r in got:
+        assert r["locale"] == locales[r["session_id"]]
+        c = cal[(r["src_file"], r["src_pos"])]
+        en = c["titre_en"] if r["locale"] == "en" and not brute.blank(c["titre_en"]) else None
+        title = en if en is not None else (c["titre"] or "")
+        assert r["title"] == (title or r["title"])
+        if title:
+            assert r["title"] == title
