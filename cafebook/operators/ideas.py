@@ -105,9 +105,13 @@ def late_arrivals(attempts: DataFrame) -> DataFrame:
     computed in two levels so one busy client does not land in a single task:
     per (client, arrival hour) maxima by partial aggregation, a prefix over the
     client's hours, and a window only over the rows of one hour."""
-    d = attempts.dropDuplicates(["attempt_id"]) \
-        .select("attempt_id", "client_id", "ts", "received_at") \
-        .withColumn("_hour", F.date_trunc("hour", "received_at"))
+    # Copies are identical rows, so they share client and arrival hour:
+    # hash-partitioning by (client, hour) once serves the de-duplication, the
+    # per-hour maxima and the window inside each hour.
+    d = (attempts.select("attempt_id", "client_id", "ts", "received_at")
+         .withColumn("_hour", F.date_trunc("hour", "received_at"))
+         .repartition("client_id", "_hour")
+         .dropDuplicates(["client_id", "_hour", "attempt_id"]))
     hours = d.groupBy("client_id", "_hour").agg(F.max("ts").alias("_hmax"))
     earlier_hours = Window.partitionBy("client_id").orderBy("_hour").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -29,10 +29,14 @@ def _write(value: Column, action: Column) -> Column:
 
 
 def replay(state_changes: DataFrame, block: int = BLOCK) -> DataFrame:
-    rows = state_changes.dropDuplicates(["owner_id", "seq"])
-    rows = rows.withColumn("_blk", F.floor(F.col("seq") / F.lit(block))) \
-        .withColumn("_w", _write(F.col("value"), F.col("action")))
     keys = ["owner_id", "key"]
+    # Copies of a row share every column, so hash-partitioning by
+    # (owner, key, block) once serves the de-duplication, the block
+    # aggregates, the join and the window inside each block.
+    rows = (state_changes.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)))
+            .repartition(*keys, "_blk")
+            .dropDuplicates([*keys, "_blk", "seq"])
+            .withColumn("_w", _write(F.col("value"), F.col("action"))))
     blocks = rows.groupBy(*keys, "_blk").agg(
         F.max(F.when(F.col("_w").isNotNull(), F.struct("seq", "_w"))).alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(
