@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import (local_date, local_today, long_date, parse_event_date,
-                               parse_real_date, short_month_fr)
+from ..functions.dates import (local_today, long_date, parse_event_date, parse_real_date,
+                               short_month_fr)
 from ..functions.text import is_blank, non_empty
 from ..functions.urls import is_link_url, is_media_url
 from .lookups import message_texts

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import WS, js_trim
+from ..functions.text import WS
 from .locale import locale_columns
 
 BLOCK = 4096
@@ -105,5 +105,3 @@ def session_access_state(visits: DataFrame, state_changes: DataFrame) -> DataFra
                     level_from_text(F.col("_lvl.v")).alias("level_final"),
                     F.coalesce(F.col("changes"), F.lit(0).cast("bigint")).alias("changes"))
 
-
-__all__ = ["filter_by_level", "final_state", "js_trim", "replay", "session_access_state"]

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources.tables import schema_of
 
@@ -49,5 +48,3 @@ def has_output(path: str) -> bool:
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
-
-__all__ = ["F", "has_output", "read_batches", "read_stream", "write_batch"]

@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from ..functions.text import is_blank, js_trim
 from ..operators.quota import QUOTA, WINDOW_MICROS
@@ -136,6 +136,3 @@ def decisions(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def ideas_table(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return read_batches(spark, paths["ideas"])
 
-
-__all__ = ["BooleanType", "decide_group", "decisions", "ideas_table", "late_attempts",
-           "run_idea_stream"]
