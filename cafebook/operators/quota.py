@@ -47,7 +47,7 @@ STATUS_NAMES = np.array(["spam", "limited", "invalid", "failed", "accepted"], dt
 _SPAM, _LIMITED, _INVALID, _FAILED, _ACCEPTED = range(5)
 
 
-def _decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
+def decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
                 window: int) -> tuple[np.ndarray, np.ndarray]:
     """Statuses and window counts of one client's rows, already in decision
     order, given the client's last accepted timestamps from earlier rows.
@@ -125,7 +125,7 @@ def _fold(quota: int, window: int):
                 if cid[a] != client:
                     client = cid[a]
                     carried = deque()
-                status[a:b], counts[a:b] = _decide_run(ts[a:b], kind[a:b], carried, quota, window)
+                status[a:b], counts[a:b] = decide_run(ts[a:b], kind[a:b], carried, quota, window)
             cols = [batch.column(j) for j in range(batch.num_columns)]
             names = list(batch.schema.names)
             yield pa.RecordBatch.from_arrays(

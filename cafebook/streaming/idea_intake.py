@@ -17,8 +17,10 @@ folder, so replays after a restart overwrite instead of duplicating.
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
                                TimestampType)
 
 from ..functions.text import is_blank, js_trim
-from ..operators.quota import QUOTA, WINDOW_MICROS
+from ..operators.quota import (CANDIDATE, FAILED, INVALID, QUOTA, SPAM, STATUS_NAMES,
+                               WINDOW_MICROS, decide_run)
 from .common import read_batches, read_stream, write_batch
 
 STATE = StructType([
@@ -57,7 +60,11 @@ def _prepared(src: DataFrame) -> DataFrame:
 
 
 def decide_group(key, frames: Iterator[pd.DataFrame], state: GroupState):
-    """Decide one client's new attempts of this micro-batch in arrival order."""
+    """Decide one client's new attempts of this micro-batch in arrival order.
+
+    'late' is a prefix test: a non-trap attempt stamped before the largest ts
+    decided so far. The other attempts are in time order among themselves, so
+    they go through the same acceptance walk as the batch job."""
     if state.exists:
         accepted, max_ts, last_recv, last_id = state.get
         accepted = list(accepted or [])
@@ -65,33 +72,32 @@ def decide_group(key, frames: Iterator[pd.DataFrame], state: GroupState):
         accepted, max_ts, last_recv, last_id = [], None, None, None
     pdf = pd.concat(list(frames), ignore_index=True)
     pdf = pdf.drop_duplicates("attempt_id").sort_values(["recv_us", "attempt_id"], kind="stable")
-    out = []
-    for r in pdf.itertuples(index=False):
-        if last_recv is not None and (r.recv_us, r.attempt_id) <= (last_recv, last_id):
-            continue
-        t = r.ts_us
-        if r.trap:
-            status = "spam"
-        elif max_ts is not None and t < max_ts:
-            status = "late"
-        else:
-            accepted = [a for a in accepted if t - a < WINDOW_MICROS]
-            if len(accepted) >= QUOTA:
-                status = "limited"
-            elif r.missing:
-                status = "invalid"
-            elif not r.insert_ok:
-                status = "failed"
-            else:
-                status = "accepted"
-                accepted.append(t)
-        max_ts = t if max_ts is None else max(max_ts, t)
-        last_recv, last_id = r.recv_us, r.attempt_id
-        out.append((r.attempt_id, r.client_id, r.ts, r.received_at, status,
-                    r.pseudo, r.idee, r.contact))
-    state.update((accepted, max_ts, last_recv, last_id))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DECISION.fields])
+    if last_recv is not None:
+        newer = (pdf["recv_us"] > last_recv) | ((pdf["recv_us"] == last_recv)
+                                                & (pdf["attempt_id"] > last_id))
+        pdf = pdf[newer.to_numpy()]
+    if pdf.empty:
+        return
+    ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+    trap = pdf["trap"].to_numpy(dtype=bool)
+    floor = np.iinfo(np.int64).min if max_ts is None else max_ts
+    seen_max = np.maximum.accumulate(np.concatenate(([floor], ts)))[:-1]
+    late = ~trap & (ts < seen_max)
+    kind = np.where(trap, SPAM, np.where(pdf["missing"].to_numpy(dtype=bool), INVALID,
+                                         np.where(pdf["insert_ok"].to_numpy(dtype=bool),
+                                                  CANDIDATE, FAILED))).astype(np.int8)
+    carried = deque(accepted)
+    on_time = np.flatnonzero(~late)
+    status = np.full(len(ts), "late", dtype=object)
+    codes, _ = decide_run(ts[on_time], kind[on_time], carried, QUOTA, WINDOW_MICROS)
+    status[on_time] = STATUS_NAMES[codes]
+    state.update((list(carried), int(max(floor, ts.max())), int(pdf["recv_us"].iloc[-1]),
+                  int(pdf["attempt_id"].iloc[-1])))
+    out = pdf[["attempt_id", "client_id", "ts", "received_at"]].copy()
+    out["status"] = status
+    for c in ("pseudo", "idee", "contact"):
+        out[c] = pdf[c].to_numpy()
+    yield out[[f.name for f in DECISION.fields]]
 
 
 def run_idea_stream(spark: SparkSession, source_folder: str, out_dir: str,

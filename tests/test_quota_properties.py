@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cafebook.operators.quota import (CANDIDATE, FAILED, INVALID, SPAM, STATUS_NAMES,
-                                      _decide_run)
+                                      decide_run)
 from tests import brute
 from tests.compare import as_multiset, diff
 
@@ -47,7 +47,7 @@ def test_run_matches_loop(steps, carried_offsets):
         ts.append(t)
         kind.append(k)
     carried = sorted(carried_offsets)
-    status, counts = _decide_run(np.array(ts, dtype=np.int64), np.array(kind, dtype=np.int8),
+    status, counts = decide_run(np.array(ts, dtype=np.int64), np.array(kind, dtype=np.int8),
                                  deque(carried), 5, W)
     got = list(zip(STATUS_NAMES[status].tolist(), counts.tolist()))
     assert got == loop(ts, kind, carried)
