@@ -142,7 +142,7 @@ def test_url_allowlists(spark, url, media, link):
 
 def test_markup_escape_and_decode(spark):
     from cafebook.functions.text import decode_entities, escape_html
-    r = spark.createDataFrame([("&amp;lt; &copy; &LT;", '<a> & "b" ')], "a string, b string") \
+    r = spark.createDataFrame([("&amp;lt; &copy; &LT;", '<a> & "b"\u00a0')], "a string, b string") \
         .select(decode_entities("a").alias("d"), escape_html("b").alias("e")).first()
     assert r["d"] == "&lt; &copy; &LT;"
     assert r["e"] == '&lt;a&gt; &amp; "b"&nbsp;'
@@ -253,7 +253,7 @@ def test_membership_rules(spark):
             (3, None, " ", "", "a@b", None, None, "", None, False),
             (4, None, "a", "b", "a@@b.c", None, None, "2020", None, None),
             (5, None, "a", "b", "a@.c", None, None, "-5", None, True),
-            (6, None, "a", "b", "a x@b.c", " ", None, "abc", None, True)]
+            (6, None, "a", "b", "a\u00a0x@b.c", " ", None, "abc", None, True)]
     df = spark.createDataFrame(rows, schema_of("membership_attempts"))
     v = {r["attempt_id"]: r["errors"] for r in memberships.validate(df).collect()}
     assert v == {1: [], 2: [], 3: ["prenom", "nom", "email", "rgpd"], 4: ["email", "rgpd"],
