@@ -1,6 +1,7 @@
 """Per-hour arrival counts of idea-box attempts, as a stream.
 
-Arrivals are bucketed by UTC hour of `received_at`. Repeated deliveries are
+Arrivals are bucketed by UTC hour of `received_at` (computed on epoch
+microseconds, so the session time zone does not matter). Repeated deliveries are
 dropped with `dropDuplicatesWithinWatermark` on attempt_id (copies are
 identical, so they share their arrival time and fall inside the watermark
 delay). Each micro-batch appends its per-hour partial counts; the table of
@@ -25,7 +26,9 @@ def hourly_partials(attempts: DataFrame, dedup_delay: str = "1 hour") -> DataFra
     d = (attempts.withWatermark("received_at", dedup_delay)
          .dropDuplicatesWithinWatermark(["attempt_id"]))
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(3_600_000_000)
-    return d.select(F.date_trunc("hour", "received_at").alias("window_start"),
+    hour_us = F.lit(3_600_000_000)
+    start = F.timestamp_micros(F.floor(F.unix_micros("received_at") / hour_us) * hour_us)
+    return d.select(start.alias("window_start"),
                     (~is_blank("website")).alias("_trap"), late.alias("_late"))
 
 

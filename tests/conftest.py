@@ -21,7 +21,7 @@ def spark():
     s = (SparkSession.builder.master("local[*]").appName("cafebook-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
-         .config("spark.sql.session.timeZone", "UTC")
+         .config("spark.sql.session.timeZone", os.environ.get("CAFEBOOK_TEST_SESSION_TZ", "UTC"))
          .config("spark.checkpoint.dir", ckpt)
          .config("spark.cafebook.output.dir", tempfile.mkdtemp(prefix="cafebook-test-out-"))
          .getOrCreate())
