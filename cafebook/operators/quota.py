@@ -31,6 +31,9 @@ from ..functions.text import is_blank, js_trim
 QUOTA = 5
 WINDOW_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
+# Clients with more rows than this are decided by time slices.
+SLICE_ROWS = 2_000_000
+MAX_HOT_CLIENTS = 100_000
 
 SPAM, INVALID, FAILED, CANDIDATE = 0, 1, 2, 3
 
@@ -96,9 +99,12 @@ def decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
     return status, counts
 
 
-def _fold(quota: int, window: int):
+def _fold(quota: int, window: int, entries: dict | None = None):
+    """Decide sorted rows batch by batch. Rows are grouped in runs of one
+    client (or, with `entries`, of one slice and client, starting from the
+    slice's entry state)."""
     def run(batches):
-        client = None
+        key = None
         last_id = None
         carried: deque = deque()
         for batch in batches:
@@ -113,19 +119,25 @@ def _fold(quota: int, window: int):
             if not keep.all():
                 batch = batch.filter(pa.array(keep))
             cid = batch.column("client_id").to_numpy(zero_copy_only=False)
+            sl = (batch.column("_slice").to_numpy(zero_copy_only=False) if entries is not None
+                  else np.zeros(len(cid), dtype=np.int64))
             ts = batch.column("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
             kind = batch.column("_kind").to_numpy(zero_copy_only=False).astype(np.int8)
             n = len(cid)
             status = np.empty(n, dtype=np.int8)
             counts = np.empty(n, dtype=np.int32)
-            starts = np.concatenate(([0], np.flatnonzero(cid[1:] != cid[:-1]) + 1, [n]))
+            change = (cid[1:] != cid[:-1]) | (sl[1:] != sl[:-1])
+            starts = np.concatenate(([0], np.flatnonzero(change) + 1, [n]))
             for a, b in zip(starts[:-1], starts[1:]):
                 if a == b:
                     continue
-                if cid[a] != client:
-                    client = cid[a]
-                    carried = deque()
+                if (sl[a], cid[a]) != key:
+                    key = (sl[a], cid[a])
+                    carried = deque(entries.get((int(sl[a]), int(cid[a])), [])
+                                    if entries is not None else [])
                 status[a:b], counts[a:b] = decide_run(ts[a:b], kind[a:b], carried, quota, window)
+            if entries is not None:
+                batch = batch.drop_columns(["_slice"])
             cols = [batch.column(j) for j in range(batch.num_columns)]
             names = list(batch.schema.names)
             yield pa.RecordBatch.from_arrays(
@@ -135,22 +147,133 @@ def _fold(quota: int, window: int):
 
 
 def decide_attempts(attempts: DataFrame, carry: list[str] | None = None,
-                    quota: int = QUOTA, window_micros: int = WINDOW_MICROS) -> DataFrame:
+                    quota: int = QUOTA, window_micros: int = WINDOW_MICROS,
+                    slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Status of every distinct attempt: 'spam', 'limited', 'invalid',
     'failed' or 'accepted', and window_count, the accepted attempts of the same
     client still inside the rolling window just before the decision.
 
     Repeated deliveries (same attempt_id, identical rows) count once; they
     are dropped inside the fold, where the sort has made them adjacent, which
-    saves a shuffle. Columns in `carry` ride along unchanged."""
+    saves a shuffle. Columns in `carry` ride along unchanged.
+
+    Clients with more than `slice_rows` rows are decided by time slices (see
+    `decide_hot_clients`) so that no single task sorts or holds one client's
+    whole history."""
     carry = [c for c in (carry or []) if c not in ("attempt_id", "client_id", "ts")]
     d = attempts.select(
         "attempt_id", "client_id", "ts", *carry,
         F.unix_micros("ts").alias("_ts_us"), attempt_kind().alias("_kind"))
-    ordered = d.repartition("client_id").sortWithinPartitions("client_id", "_ts_us", "attempt_id")
     out_schema = StructType(d.schema.fields + [StructField("status", StringType()),
                                                StructField("window_count", IntegerType())])
-    return ordered.mapInArrow(_fold(quota, window_micros), out_schema).drop("_ts_us", "_kind")
+    hot = hot_clients(d, slice_rows)
+    if hot is None:
+        return _decide_by_client(d, out_schema, quota, window_micros).drop("_ts_us", "_kind")
+    normal = _decide_by_client(d.join(F.broadcast(hot), "client_id", "left_anti"),
+                               out_schema, quota, window_micros)
+    sliced = decide_hot_clients(d.join(F.broadcast(hot), "client_id"), out_schema, quota,
+                                window_micros, slice_rows)
+    return normal.unionByName(sliced).drop("_ts_us", "_kind")
+
+
+def _decide_by_client(d: DataFrame, out_schema: StructType, quota: int, window: int) -> DataFrame:
+    ordered = d.repartition("client_id").sortWithinPartitions("client_id", "_ts_us", "attempt_id")
+    return ordered.select(*[f.name for f in out_schema.fields[:-2]]).mapInArrow(
+        _fold(quota, window), out_schema)
+
+
+def hot_clients(d: DataFrame, slice_rows: int) -> DataFrame | None:
+    """Clients with more than `slice_rows` rows, as a small DataFrame, or None.
+    There are at most rows / slice_rows of them; beyond MAX_HOT_CLIENTS the
+    smaller ones stay on the per-client path, which is exact too."""
+    counts = d.groupBy("client_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = (counts.where(F.col("_n") > slice_rows).orderBy(F.col("_n").desc())
+            .limit(MAX_HOT_CLIENTS).collect())
+    if not rows:
+        return None
+    spark = d.sparkSession
+    return spark.createDataFrame([(r["client_id"], r["_n"]) for r in rows],
+                                 "client_id long, _n long")
+
+
+def decide_hot_clients(h: DataFrame, out_schema: StructType, quota: int, window: int,
+                       slice_rows: int) -> DataFrame:
+    """Decide the attempts of heavy clients by time slices.
+
+    1. The rows are range-partitioned by (client_id, ts, attempt_id) into
+       slices of about `slice_rows` rows, a parallel sort, and written to a
+       table in the checkpoint folder, partitioned by slice.
+    2. A relay walks the slices in order. For each slice one small job reads
+       only the candidate timestamps and returns, per client, its last
+       `quota` accepted timestamps: the state the next slice starts from.
+    3. All slices are then decided in parallel, each from its entry state.
+    """
+    from ..sources.storage import scratch_table_dir
+    spark = h.sparkSession
+    total = h.agg(F.count(F.lit(1))).first()[0]
+    n_slices = max(1, -(-total // slice_rows))
+    path = scratch_table_dir(spark, "quota-slices")
+    (h.repartitionByRange(n_slices, "client_id", "_ts_us", "attempt_id")
+     .withColumn("_slice", F.spark_partition_id())
+     .write.partitionBy("_slice").parquet(path))
+    stored = spark.read.parquet(path)
+    state: dict[int, list[int]] = {}
+    entries: dict[tuple[int, int], list[int]] = {}
+    for k in range(n_slices):
+        for client, acc in state.items():
+            if acc:
+                entries[(k, client)] = list(acc)
+        cands = (stored.where((F.col("_slice") == k) & (F.col("_kind") == CANDIDATE))
+                 .select("client_id", "_ts_us", "attempt_id").coalesce(1)
+                 .sortWithinPartitions("client_id", "_ts_us", "attempt_id"))
+        exits = cands.mapInArrow(_walk(dict(state), quota, window),
+                                 "client_id long, accepted array<long>").collect()
+        for r in exits:
+            state[r["client_id"]] = list(r["accepted"])
+    ordered = (stored.repartition(n_slices, "_slice")
+               .sortWithinPartitions("_slice", "client_id", "_ts_us", "attempt_id"))
+    cols = [f.name for f in out_schema.fields[:-2]]
+    return ordered.select("_slice", *cols).mapInArrow(
+        _fold(quota, window, entries=entries), out_schema)
+
+
+def _walk(start: dict, quota: int, window: int):
+    """Per client run of candidate timestamps: the last `quota` accepted
+    timestamps after the run, starting from `start`."""
+    def run(batches):
+        client = None
+        last_id = None
+        carried: deque = deque()
+        for batch in batches:
+            aid = batch.column("attempt_id").to_numpy(zero_copy_only=False)
+            cid = batch.column("client_id").to_numpy(zero_copy_only=False)
+            ts = batch.column("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
+            keep = np.ones(len(aid), dtype=bool)
+            if len(aid):
+                keep[1:] = aid[1:] != aid[:-1]
+                keep[0] = aid[0] != last_id
+                last_id = aid[-1]
+            aid, cid, ts = aid[keep], cid[keep], ts[keep]
+            starts = np.concatenate(([0], np.flatnonzero(cid[1:] != cid[:-1]) + 1, [len(cid)]))
+            for a, b in zip(starts[:-1], starts[1:]):
+                if a == b:
+                    continue
+                if cid[a] != client:
+                    if client is not None:
+                        yield _state_batch(client, carried)
+                    client = int(cid[a])
+                    carried = deque(start.get(client, []))
+                decide_run(ts[a:b], np.full(b - a, CANDIDATE, dtype=np.int8), carried, quota,
+                           window)
+        if client is not None:
+            yield _state_batch(client, carried)
+    return run
+
+
+def _state_batch(client: int, carried: deque) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([client], pa.int64()), pa.array([list(carried)], pa.list_(pa.int64()))],
+        names=["client_id", "accepted"])
 
 
 def trimmed_fields():

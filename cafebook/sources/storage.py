@@ -83,3 +83,10 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def scratch_table_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for an intermediate table inside the shared checkpoint
+    folder, so later stages read saved rows instead of recomputing them."""
+    base = checkpoint_dir(spark)
+    return base.rstrip("/") + f"/{name}-{uuid.uuid4().hex}"

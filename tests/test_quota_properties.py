@@ -65,3 +65,24 @@ def test_state_carries_across_small_batches(spark, odd):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     want = brute.admit(brute.load(odd, "idea_attempts"))
     assert as_multiset(got) == as_multiset(want), diff(got, want)
+
+
+def test_heavy_clients_decided_by_slices(spark, sf001, odd):
+    """With a small slice size the heavy clients go through the sliced path;
+    the decisions must not change."""
+    from cafebook.operators import quota
+    from cafebook.sources.tables import read_table
+    for root, rows in ((sf001, 60), (odd, 25)):
+        got = quota.decide_attempts(read_table(spark, root, "idea_attempts"), slice_rows=rows) \
+            .select("attempt_id", "client_id", "ts", "status", "window_count").collect()
+        want = brute.admit(brute.load(root, "idea_attempts"))
+        assert as_multiset(got) == as_multiset(want), diff(got, want)
+
+
+def test_sliced_path_carries_fields(spark, odd):
+    from cafebook.operators import quota
+    from cafebook.sources.tables import read_table
+    a = read_table(spark, odd, "idea_attempts")
+    full = quota.decide_attempts(a, carry=["pseudo", "received_at"]).collect()
+    sliced = quota.decide_attempts(a, carry=["pseudo", "received_at"], slice_rows=25).collect()
+    assert as_multiset(full) == as_multiset(sliced)
