@@ -34,6 +34,8 @@ HOUR_MICROS = 3_600_000_000
 # Clients with more rows than this are decided by time slices.
 SLICE_ROWS = 2_000_000
 MAX_HOT_CLIENTS = 100_000
+# Consecutive slices walked by one relay job.
+RELAY_SLICES = 64
 
 SPAM, INVALID, FAILED, CANDIDATE = 0, 1, 2, 3
 
@@ -148,7 +150,7 @@ def _fold(quota: int, window: int, entries: dict | None = None):
 
 def decide_attempts(attempts: DataFrame, carry: list[str] | None = None,
                     quota: int = QUOTA, window_micros: int = WINDOW_MICROS,
-                    slice_rows: int = SLICE_ROWS) -> DataFrame:
+                    slice_rows: int = SLICE_ROWS, relay_slices: int = RELAY_SLICES) -> DataFrame:
     """Status of every distinct attempt: 'spam', 'limited', 'invalid',
     'failed' or 'accepted', and window_count, the accepted attempts of the same
     client still inside the rolling window just before the decision.
@@ -172,7 +174,7 @@ def decide_attempts(attempts: DataFrame, carry: list[str] | None = None,
     normal = _decide_by_client(d.join(F.broadcast(hot), "client_id", "left_anti"),
                                out_schema, quota, window_micros)
     sliced = decide_hot_clients(d.join(F.broadcast(hot), "client_id"), out_schema, quota,
-                                window_micros, slice_rows)
+                                window_micros, slice_rows, relay_slices)
     return normal.unionByName(sliced).drop("_ts_us", "_kind")
 
 
@@ -197,16 +199,19 @@ def hot_clients(d: DataFrame, slice_rows: int) -> DataFrame | None:
 
 
 def decide_hot_clients(h: DataFrame, out_schema: StructType, quota: int, window: int,
-                       slice_rows: int) -> DataFrame:
+                       slice_rows: int, relay_slices: int = RELAY_SLICES) -> DataFrame:
     """Decide the attempts of heavy clients by time slices.
 
     1. The rows are range-partitioned by (client_id, ts, attempt_id) into
        slices of about `slice_rows` rows, a parallel sort, and written to a
        table in the checkpoint folder, partitioned by slice.
-    2. A relay walks the slices in order. For each slice one small job reads
-       only the candidate timestamps and returns, per client, its last
-       `quota` accepted timestamps: the state the next slice starts from.
-    3. All slices are then decided in parallel, each from its entry state.
+    2. In parallel, each (slice, client) present gets one row holding its
+       candidate timestamps as a sorted array (at most `slice_rows` entries,
+       possibly none).
+    3. A relay walks the slices in order, `relay_slices` consecutive slices
+       per job, carrying per client only its last `quota` accepted
+       timestamps; it records the state each slice starts from.
+    4. All slices are then decided in parallel, each from its entry state.
     """
     from ..sources.storage import scratch_table_dir
     spark = h.sparkSession
@@ -217,19 +222,25 @@ def decide_hot_clients(h: DataFrame, out_schema: StructType, quota: int, window:
      .withColumn("_slice", F.spark_partition_id())
      .write.partitionBy("_slice").parquet(path))
     stored = spark.read.parquet(path)
+    arrays_path = scratch_table_dir(spark, "quota-candidates")
+    candidate = F.when(F.col("_kind") == CANDIDATE, F.struct("_ts_us", "attempt_id"))
+    (stored.groupBy("_slice", "client_id")
+     .agg(F.array_sort(F.collect_list(candidate)).alias("c"))
+     .withColumn("_group", (F.col("_slice") / F.lit(relay_slices)).cast("int"))
+     .write.partitionBy("_group").parquet(arrays_path))
+    arrays = spark.read.parquet(arrays_path)
     state: dict[int, list[int]] = {}
     entries: dict[tuple[int, int], list[int]] = {}
-    for k in range(n_slices):
-        for client, acc in state.items():
-            if acc:
-                entries[(k, client)] = list(acc)
-        cands = (stored.where((F.col("_slice") == k) & (F.col("_kind") == CANDIDATE))
-                 .select("client_id", "_ts_us", "attempt_id").coalesce(1)
-                 .sortWithinPartitions("client_id", "_ts_us", "attempt_id"))
-        exits = cands.mapInArrow(_walk(dict(state), quota, window),
-                                 "client_id long, accepted array<long>").collect()
-        for r in exits:
-            state[r["client_id"]] = list(r["accepted"])
+    for g in range(-(-n_slices // relay_slices)):
+        rows = (arrays.where(F.col("_group") == g).select("_slice", "client_id", "c")
+                .coalesce(1).sortWithinPartitions("_slice", "client_id"))
+        out = rows.mapInArrow(_relay(dict(state), quota, window),
+                              "_slice int, client_id long, accepted array<long>").collect()
+        for r in out:
+            if r["_slice"] < 0:
+                state[r["client_id"]] = list(r["accepted"])
+            elif r["accepted"]:
+                entries[(r["_slice"], r["client_id"])] = list(r["accepted"])
     ordered = (stored.repartition(n_slices, "_slice")
                .sortWithinPartitions("_slice", "client_id", "_ts_us", "attempt_id"))
     cols = [f.name for f in out_schema.fields[:-2]]
@@ -237,45 +248,40 @@ def decide_hot_clients(h: DataFrame, out_schema: StructType, quota: int, window:
         _fold(quota, window, entries=entries), out_schema)
 
 
-def _walk(start: dict, quota: int, window: int):
-    """Per client run of candidate timestamps: the last `quota` accepted
-    timestamps after the run, starting from `start`."""
+def _relay(start: dict, quota: int, window: int):
+    """Walk (slice, client) rows of sorted candidate arrays in slice order.
+    Emits each (slice, client) entry state, then each client's exit state
+    with slice -1."""
     def run(batches):
-        client = None
-        last_id = None
-        carried: deque = deque()
+        state = {c: deque(v) for c, v in start.items()}
+        out_slice, out_client, out_acc = [], [], []
         for batch in batches:
-            aid = batch.column("attempt_id").to_numpy(zero_copy_only=False)
-            cid = batch.column("client_id").to_numpy(zero_copy_only=False)
-            ts = batch.column("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
-            keep = np.ones(len(aid), dtype=bool)
-            if len(aid):
+            sl = batch.column("_slice").to_pylist()
+            cid = batch.column("client_id").to_pylist()
+            cands = batch.column("c")
+            for i in range(len(sl)):
+                carried = state.setdefault(cid[i], deque())
+                out_slice.append(sl[i])
+                out_client.append(cid[i])
+                out_acc.append(list(carried))
+                items = cands[i].values
+                ts = items.field("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
+                aid = items.field("attempt_id").to_numpy(zero_copy_only=False)
+                keep = np.ones(len(aid), dtype=bool)
                 keep[1:] = aid[1:] != aid[:-1]
-                keep[0] = aid[0] != last_id
-                last_id = aid[-1]
-            aid, cid, ts = aid[keep], cid[keep], ts[keep]
-            starts = np.concatenate(([0], np.flatnonzero(cid[1:] != cid[:-1]) + 1, [len(cid)]))
-            for a, b in zip(starts[:-1], starts[1:]):
-                if a == b:
-                    continue
-                if cid[a] != client:
-                    if client is not None:
-                        yield _state_batch(client, carried)
-                    client = int(cid[a])
-                    carried = deque(start.get(client, []))
-                decide_run(ts[a:b], np.full(b - a, CANDIDATE, dtype=np.int8), carried, quota,
-                           window)
-        if client is not None:
-            yield _state_batch(client, carried)
+                decide_run(ts[keep], np.full(int(keep.sum()), CANDIDATE, dtype=np.int8),
+                           carried, quota, window)
+        for c, carried in state.items():
+            out_slice.append(-1)
+            out_client.append(c)
+            out_acc.append(list(carried))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out_slice, pa.int32()), pa.array(out_client, pa.int64()),
+             pa.array(out_acc, pa.list_(pa.int64()))],
+            names=["_slice", "client_id", "accepted"])
     return run
 
 
-def _state_batch(client: int, carried: deque) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([client], pa.int64()), pa.array([list(carried)], pa.list_(pa.int64()))],
-        names=["client_id", "accepted"])
-
-
 def trimmed_fields():
     return [js_trim("pseudo").alias("pseudo"), js_trim("idee").alias("idee"),
             js_trim("contact").alias("contact")]

@@ -72,8 +72,9 @@ def test_heavy_clients_decided_by_slices(spark, sf001, odd):
     the decisions must not change."""
     from cafebook.operators import quota
     from cafebook.sources.tables import read_table
-    for root, rows in ((sf001, 60), (odd, 25)):
-        got = quota.decide_attempts(read_table(spark, root, "idea_attempts"), slice_rows=rows) \
+    for root, rows, group in ((sf001, 60, 64), (odd, 25, 2), (odd, 7, 3)):
+        got = quota.decide_attempts(read_table(spark, root, "idea_attempts"), slice_rows=rows,
+                                    relay_slices=group) \
             .select("attempt_id", "client_id", "ts", "status", "window_count").collect()
         want = brute.admit(brute.load(root, "idea_attempts"))
         assert as_multiset(got) == as_multiset(want), diff(got, want)
