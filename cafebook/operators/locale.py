@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import local_date
 from ..functions.text import non_empty
 from .calendar import PARIS
-from .lookups import DimensionTooLarge
+from .lookups import bounded_rows
 
 SUPPORTED = ("fr", "en")
 DEFAULT_LOCALE = "fr"
@@ -77,14 +77,18 @@ def translate_keys(visits: DataFrame, messages: DataFrame,
     English text when the session's stored choice is exactly 'en' and the text
     is not empty, else the French text when not empty, else the key itself.
 
-    The result is sessions x keys by definition. The catalog is broadcast
-    after its size is checked; it never grows with the traffic."""
-    n = messages.limit(max_messages + 1).count()
-    if n > max_messages:
-        raise DimensionTooLarge("message catalog larger than expected")
+    The result is sessions x keys by definition. The catalog is small and
+    fixed: it is read under an explicit row bound and inlined as a literal
+    array that each visit row expands, so no join or shuffle is needed."""
+    rows = bounded_rows(messages.select("key", "fr", "en"), max_messages)
+    catalog = F.array(*[F.struct(F.lit(r["key"]).alias("key"),
+                                 F.lit(r["fr"]).cast("string").alias("fr"),
+                                 F.lit(r["en"]).cast("string").alias("en")) for r in rows]) \
+        if rows else F.array().cast("array<struct<key:string,fr:string,en:string>>")
     locale = F.when(F.col("stored_lang") == F.lit("en"), F.lit("en")).otherwise(F.lit("fr"))
-    v = visits.select("session_id", F.coalesce(locale, F.lit("fr")).alias("locale"))
-    j = v.crossJoin(F.broadcast(messages.select("key", "fr", "en")))
-    text = (F.when((F.col("locale") == "en") & non_empty(F.col("en")), F.col("en"))
-            .when(non_empty(F.col("fr")), F.col("fr")).otherwise(F.col("key")))
-    return j.select("session_id", "key", "locale", text.alias("text"))
+    v = visits.select("session_id", F.coalesce(locale, F.lit("fr")).alias("locale"),
+                      F.explode(catalog).alias("m"))
+    en, fr, key = F.col("m.en"), F.col("m.fr"), F.col("m.key")
+    text = (F.when((F.col("locale") == "en") & non_empty(en), en)
+            .when(non_empty(fr), fr).otherwise(key))
+    return v.select("session_id", key.alias("key"), "locale", text.alias("text"))
