@@ -50,8 +50,9 @@ def _token_columns(t: Column) -> list[Column]:
     is_close = F.startswith(raw, F.lit("/"))
     ends_slash = F.endswith(raw, F.lit("/"))
     body = F.when(ends_slash, js_trim(F.substring(raw, 1, F.length(raw) - 1))).otherwise(raw)
-    open_name = F.upper(F.regexp_extract(body, rf"^([^{WS_CLASS}]*)", 1))
-    rest = F.regexp_extract(body, rf"(?s)^[^{WS_CLASS}]*{WS}(.*)\z", 1)
+    parts = F.split(body, WS, 2)
+    open_name = F.upper(parts[0])
+    rest = F.coalesce(F.get(parts, 1), F.lit(""))
     close_name = F.upper(js_trim(F.substring(raw, 2, 1 << 30)))
     is_open = is_tag & ~is_close
     return [
