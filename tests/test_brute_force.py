@@ -330,3 +330,29 @@ def test_session_announcements_follow_queue_and_locale(spark, request, which):
         assert r["title"] == (title or r["title"])
         if title:
             assert r["title"] == title
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_membership_intake_outputs(spark, request, which):
+    import tempfile
+    from cafebook.plans.memberships import run_intake
+    from cafebook.sources.tables import read_table
+    root = request.getfixturevalue(which)
+    paths = run_intake(spark, read_table(spark, root, "membership_attempts"),
+                       tempfile.mkdtemp(prefix="cafebook-intake-test-"))
+    attempts = brute.load(root, "membership_attempts")
+    trapped = {a["attempt_id"] for a in attempts if not brute.blank(a["website"])}
+    members = {r["attempt_id"] for r in spark.read.parquet(paths["members"]).collect()}
+    quarantine = spark.read.parquet(paths["quarantine"]).collect()
+    assert all(r["errors"] for r in quarantine)
+    rejected = {r["attempt_id"] for r in quarantine}
+    assert not members & rejected and not (members | rejected) & trapped
+    assert members | rejected | trapped == {a["attempt_id"] for a in attempts}
+    outbox = {r["attempt_id"] for r in spark.read.parquet(paths["outbox"]).collect()}
+    assert outbox == members
+    warned = {(r["attempt_id"], r["field"]) for r in spark.read.parquet(paths["warnings"]).collect()}
+    caps = dict([("prenom", 50), ("nom", 50), ("email", 100), ("telephone", 20), ("adresse", 150)])
+    want = {(a["attempt_id"], f) for a in attempts if a["attempt_id"] not in trapped
+            for f, cap in caps.items()
+            if a[f] is not None and len(brute.trim(a[f]).encode("utf-16-le")) // 2 > cap}
+    assert warned == want
