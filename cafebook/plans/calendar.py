@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import calendar as cal_ops
+from ..operators import popups
 from ..sources.storage import new_run_dir, write_table
 from ..sources.tables import read_table
+from .ingest import ingest_calendar
 
 # The instant and zone the site's calendar pages are evaluated at.
 AS_OF = "2026-05-29T22:30:00Z"
@@ -84,7 +86,6 @@ def calendar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Types the raw calendar: rows with a readable date go to the typed
     calendar table, the others unchanged to a quarantine with reason
     'bad_date'; logs both counts and returns the typed table."""
-    from .ingest import ingest_calendar
     result = ingest_calendar(spark, _cal(spark, root), new_run_dir(spark, "calendar_ingest"))
     return result.typed
 
@@ -95,14 +96,12 @@ INSTAGRAM_PAGE = "https://photos.example.org/cafe"
 
 
 def announcement_details(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.popups import announcement_details as details
-    return details(_cal(spark, root), read_table(spark, root, "messages"), "fr",
+    return popups.announcement_details(_cal(spark, root), read_table(spark, root, "messages"), "fr",
                    FACEBOOK_PAGE, INSTAGRAM_PAGE)
 
 
 def session_announcements(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.popups import session_announcements as per_session
-    return per_session(read_table(spark, root, "visits"), _cal(spark, root),
+    return popups.session_announcements(read_table(spark, root, "visits"), _cal(spark, root),
                        read_table(spark, root, "messages"), FACEBOOK_PAGE, INSTAGRAM_PAGE, TZ)
 
 
