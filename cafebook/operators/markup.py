@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS, WS_CLASS, decode_entities, js_trim
 from ..functions.urls import is_link_url, url_scheme
+from ..sources.storage import spread_narrow_input
 
 ALLOWED_TAGS = ["STRONG", "EM", "B", "I", "S", "BR", "SPAN", "A"]
 VOID_TAGS = ["BR"]
@@ -75,6 +76,7 @@ def raw_tokens(html: Column) -> Column:
 def markup_tokens(pages: DataFrame) -> DataFrame:
     """One row per token. Tokens are exploded first, so their classification
     runs as ordinary generated code rather than per-element array lambdas."""
+    pages = spread_narrow_input(pages.select("page_id", "html"))
     t = pages.select("page_id", F.posexplode(raw_tokens(F.col("html"))).alias("pos", "_t"))
     return t.select("page_id", F.col("pos").cast("int").alias("pos"),
                     *_token_columns(F.col("_t")))

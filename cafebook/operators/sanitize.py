@@ -26,6 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import ENTITIES, WHITESPACE_CHARS
 from ..functions.urls import LINK_URL
+from ..sources.storage import spread_narrow_input
 
 _WS = "[" + re.escape(WHITESPACE_CHARS) + "]"
 _TOKEN = re.compile(r"<[^>]*>|[^<]+")
@@ -128,7 +129,8 @@ def sanitize_column(html: Column) -> Column:
 
 
 def sanitize_markup(pages: DataFrame) -> DataFrame:
-    s = pages.select("page_id", sanitize_column(F.col("html")).alias("s"))
+    s = spread_narrow_input(pages.select("page_id", "html")).select(
+        "page_id", sanitize_column(F.col("html")).alias("s"))
     return s.select("page_id", F.col("s.clean").alias("clean_html"), F.col("s.text").alias("text"))
 
 
