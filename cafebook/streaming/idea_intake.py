@@ -4,9 +4,10 @@ state kept across micro-batches and restarts.
 Attempts are grouped by client in each micro-batch and handed to
 `applyInPandasWithState`. The state of a client is small and bounded: the
 timestamps of its accepted attempts still inside the 24 hour window (at most
-5), the largest ts decided so far, and the arrival position (received_at,
-attempt_id) of the last attempt decided. A row at or before that position is
-a repeated delivery and is skipped. A non-trap attempt stamped earlier than an
+5), the largest ts decided so far, and the latest arrival time with the ids
+decided at that time. Copies of an attempt are identical rows, arrival time
+included, so a copy that reaches a later batch matches one of those ids and is
+skipped; every other row is decided, even one that arrives out of order. A non-trap attempt stamped earlier than an
 attempt already decided for the client is 'late' and is not charged; no row
 is dropped for lateness, so there is no watermark and state has no timeout.
 
@@ -37,7 +38,7 @@ STATE = StructType([
     StructField("accepted", ArrayType(LongType())),
     StructField("max_ts", LongType()),
     StructField("last_recv", LongType()),
-    StructField("last_id", LongType()),
+    StructField("last_ids", ArrayType(LongType())),
 ])
 
 DECISION = StructType([
@@ -66,16 +67,18 @@ def decide_group(key, frames: Iterator[pd.DataFrame], state: GroupState):
     decided so far. The other attempts are in time order among themselves, so
     they go through the same acceptance walk as the batch job."""
     if state.exists:
-        accepted, max_ts, last_recv, last_id = state.get
-        accepted = list(accepted or [])
+        accepted, max_ts, last_recv, last_ids = state.get
+        accepted, last_ids = list(accepted or []), set(last_ids or [])
     else:
-        accepted, max_ts, last_recv, last_id = [], None, None, None
+        accepted, max_ts, last_recv, last_ids = [], None, None, set()
     pdf = pd.concat(list(frames), ignore_index=True)
     pdf = pdf.drop_duplicates("attempt_id").sort_values(["recv_us", "attempt_id"], kind="stable")
-    if last_recv is not None:
-        newer = (pdf["recv_us"] > last_recv) | ((pdf["recv_us"] == last_recv)
-                                                & (pdf["attempt_id"] > last_id))
-        pdf = pdf[newer.to_numpy()]
+    if last_recv is not None and last_ids:
+        # A copy is identical to its original, arrival time included, so a
+        # copy of an attempt decided in an earlier batch can only carry the
+        # latest arrival time seen; ids at that time are kept in the state.
+        repeat = (pdf["recv_us"] == last_recv) & pdf["attempt_id"].isin(last_ids)
+        pdf = pdf[~repeat.to_numpy()]
     if pdf.empty:
         return
     ts = pdf["ts_us"].to_numpy(dtype=np.int64)
@@ -91,8 +94,13 @@ def decide_group(key, frames: Iterator[pd.DataFrame], state: GroupState):
     status = np.full(len(ts), "late", dtype=object)
     codes, _ = decide_run(ts[on_time], kind[on_time], carried, QUOTA, WINDOW_MICROS)
     status[on_time] = STATUS_NAMES[codes]
-    state.update((list(carried), int(max(floor, ts.max())), int(pdf["recv_us"].iloc[-1]),
-                  int(pdf["attempt_id"].iloc[-1])))
+    newest = int(pdf["recv_us"].max())
+    at_newest = set(pdf.loc[pdf["recv_us"] == newest, "attempt_id"].astype("int64").tolist())
+    if last_recv is not None and last_recv == newest:
+        at_newest |= last_ids
+    elif last_recv is not None and last_recv > newest:
+        newest, at_newest = last_recv, last_ids
+    state.update((list(carried), int(max(floor, ts.max())), newest, sorted(at_newest)))
     out = pdf[["attempt_id", "client_id", "ts", "received_at"]].copy()
     out["status"] = status
     for c in ("pseudo", "idee", "contact"):

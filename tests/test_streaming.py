@@ -98,3 +98,50 @@ def test_hourly_stream_counts(spark, request, which):
         k["l"] += (r["received_at"] - r["ts"]) > dt.timedelta(hours=1)
     want = [(h, k["a"], k["t"], k["l"]) for h, k in c.items()]
     assert as_multiset(got) == as_multiset(want), diff(got, want)
+
+
+def _sorted_attempts(root):
+    return pq.read_table(os.path.join(root, "idea_attempts.parquet")).sort_by(
+        [("received_at", "ascending"), ("attempt_id", "ascending")])
+
+
+def _stream_pieces(spark, pieces, order_first, order_later):
+    """Write pieces as files; stream the files in `order_first`, then add the
+    rest and restart. Returns the decisions."""
+    tmp = tempfile.mkdtemp(prefix="cafebook-stream-test-")
+    src, out, parked = (os.path.join(tmp, n) for n in ("src", "out", "parked"))
+    os.makedirs(os.path.join(src, "idea_attempts"))
+    os.makedirs(parked)
+    names = [f"part-{i}.parquet" for i in range(len(pieces))]
+    for piece, name in zip(pieces, names):
+        pq.write_table(piece, os.path.join(parked, name))
+    for batch in (order_first, order_later):
+        for i in batch:
+            os.rename(os.path.join(parked, names[i]), os.path.join(src, "idea_attempts", names[i]))
+        paths = idea_intake.run_idea_stream(spark, src, out, max_files_per_trigger=1)
+    return idea_intake.decisions(spark, paths).collect()
+
+
+def test_idea_stream_copy_split_across_batches(spark, odd):
+    """A repeated delivery whose two copies land in consecutive batches is
+    decided once, and the result equals the arrival-order rule."""
+    t = _sorted_attempts(odd)
+    ids = t.column("attempt_id").to_pylist()
+    cut = next(i for i in range(1, len(ids)) if ids[i] == ids[i - 1])
+    got = _stream_pieces(spark, [t.slice(0, cut), t.slice(cut)], [0], [1])
+    got = [tuple(r[c] for c in ("attempt_id", "client_id", "ts", "received_at", "status"))
+           for r in got]
+    want = brute.intake_stream(brute.load(odd, "idea_attempts"))
+    assert as_multiset(got) == as_multiset(want), diff(got, want)
+
+
+def test_idea_stream_out_of_order_files(spark, odd):
+    """A later-arriving file streamed before an earlier one: every attempt
+    still gets exactly one decision."""
+    t = _sorted_attempts(odd)
+    ids = t.column("attempt_id").to_pylist()
+    cuts = [c for c in (len(ids) // 3, 2 * len(ids) // 3)]
+    cuts = [next(c2 for c2 in range(c, len(ids)) if ids[c2] != ids[c2 - 1]) for c in cuts]
+    pieces = [t.slice(0, cuts[0]), t.slice(cuts[0], cuts[1] - cuts[0]), t.slice(cuts[1])]
+    got = [r["attempt_id"] for r in _stream_pieces(spark, pieces, [0, 2], [1])]
+    assert sorted(got) == sorted(set(ids))
