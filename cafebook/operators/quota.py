@@ -13,6 +13,10 @@ being converted to Python objects.
 Everything that does not depend on the sequence (trap hit, required fields,
 insert result) is computed beforehand as a native expression and reaches the
 fold as one small integer per row.
+
+A client with more attempts than one task should sort is split into time
+slices instead (`decide_hot_clients`): only its last 5 accepted timestamps
+travel from one slice to the next.
 """
 
 from __future__ import annotations
@@ -54,7 +58,7 @@ _SPAM, _LIMITED, _INVALID, _FAILED, _ACCEPTED = range(5)
 
 
 def decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
-                window: int) -> tuple[np.ndarray, np.ndarray]:
+               window: int) -> tuple[np.ndarray, np.ndarray]:
     """Statuses and window counts of one client's rows, already in decision
     order, given the client's last accepted timestamps from earlier rows.
     Updates `carried` in place to the last `quota` accepted timestamps.
