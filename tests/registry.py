@@ -1,11 +1,6 @@
-"""Job name to job function, for the tests."""
+"""Job name to job function, for the tests: every plan function taking
+(spark, root), as the command-line runner lists them."""
 
-from cafebook.plans import (access, calendar, community, ideas, memberships, models, pages,
-                            sessions, streams)
+from cafebook.__main__ import jobs
 
-JOBS = {}
-for module in (access, calendar, community, ideas, memberships, models, pages, sessions, streams):
-    for name in dir(module):
-        fn = getattr(module, name)
-        if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
-            JOBS.setdefault(name, fn)
+JOBS = jobs()
