@@ -343,6 +343,8 @@ def test_membership_intake_outputs(spark, request, which):
     attempts = brute.load(root, "membership_attempts")
     trapped = {a["attempt_id"] for a in attempts if not brute.blank(a["website"])}
     members = {r["attempt_id"] for r in spark.read.parquet(paths["members"]).collect()}
+    months = {r["signup_month"] for r in spark.read.parquet(paths["members"]).collect()}
+    assert all(m.day == 1 for m in months)
     quarantine = spark.read.parquet(paths["quarantine"]).collect()
     assert all(r["errors"] for r in quarantine)
     rejected = {r["attempt_id"] for r in quarantine}
