@@ -23,7 +23,12 @@ HORIZON_DAYS = 21
 
 
 def with_event_date(cal: DataFrame, src: str = "date", out: str = "event_date") -> DataFrame:
-    """Add the typed event date parsed from the date text (see parse_event_date)."""
+    """Add the typed event date parsed from the date text (see
+    parse_event_date). A calendar that already carries a typed event_date (the
+    table written by calendar ingestion) is used as it is, so range filters on
+    the date reach the Parquet scan."""
+    if out in cal.columns and dict(cal.dtypes)[out] == "date":
+        return cal
     return cal.withColumn(out, parse_event_date(F.col(src)))
 
 

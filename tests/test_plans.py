@@ -73,3 +73,18 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
     assert os.path.isdir(odd)
+
+
+def test_horizon_on_typed_calendar_pushes_date_bounds(spark, sf001):
+    from cafebook.operators import calendar
+    from cafebook.plans import calendar as calendar_jobs
+    typed = calendar_jobs.calendar_ingest(spark, sf001)
+    h = calendar.events_in_horizon(typed, "2026-05-29T22:30:00Z")
+    text = plan(h)
+    pushed = text.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(event_date,2026-05-30)" in pushed
+    assert "LessThanOrEqual(event_date," in pushed
+    raw = calendar.events_in_horizon(calendar_jobs._cal(spark, sf001), "2026-05-29T22:30:00Z")
+    from tests.compare import as_multiset
+    assert as_multiset(h.select("src_file", "src_pos", "days_until").collect()) == \
+        as_multiset(raw.select("src_file", "src_pos", "days_until").collect())
