@@ -5,7 +5,8 @@
 
 The job reads the tables stored as TABLES_FOLDER/<table>.parquet. Jobs that
 write their own outputs place them under `spark.cafebook.output.dir` (or
-beside the checkpoint folder); the returned rows also go to OUTPUT_FOLDER.
+beside the checkpoint folder); the returned rows also go to OUTPUT_FOLDER,
+which must not exist yet.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from --list, a tables folder and an output folder")
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"cafebook-{args.job}").getOrCreate()
-    available[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    available[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -69,7 +69,7 @@ def upcoming_events_listing(spark: SparkSession, root: str) -> DataFrame:
     the written rows."""
     listing = cal_ops.upcoming_listing(_cal(spark, root), LISTING_AS_OF, TZ, "en")
     out = new_run_dir(spark, "upcoming_events_listing")
-    write_table(listing, out, mode="overwrite", partition_by=["site_id"])
+    write_table(listing, out, mode="errorifexists", partition_by=["site_id"])
     written = spark.read.parquet(out)
     return written.select(*listing.columns)
 

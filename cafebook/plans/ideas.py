@@ -96,7 +96,7 @@ def idea_wall(spark: SparkSession, root: str) -> DataFrame:
     """Writes the rendered wall and returns the written rows."""
     wall = idea_ops.idea_wall(read_table(spark, root, "ideas"), TZ)
     out = new_run_dir(spark, "idea_wall")
-    write_table(wall, out, mode="overwrite")
+    write_table(wall, out, mode="errorifexists")
     return spark.read.parquet(out)
 
 

@@ -30,7 +30,9 @@ def read_stream(spark: SparkSession, folder: str, table: str,
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's slice of the table at `path`."""
+    """Write this batch's slice of the table at `path`. A replay of the same
+    batch after a failure replaces only the slice this job wrote for that
+    batch id; nothing else under `path` is touched."""
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 

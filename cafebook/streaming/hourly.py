@@ -62,5 +62,5 @@ def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def write_hours(spark: SparkSession, partials: str, path: str) -> DataFrame:
     """Write the summed table of hours to `path` and return it as read back."""
-    hourly_counts(spark, partials).write.mode("overwrite").parquet(path)
+    hourly_counts(spark, partials).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
