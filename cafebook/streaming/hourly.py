@@ -11,6 +11,7 @@ per-batch overwrite makes a replayed batch count once.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from ..functions.text import is_blank
 from .common import read_batches, read_stream, write_batch
 
 LATE_AFTER = "1 hour"
+log = logging.getLogger(__name__)
 
 
 def hourly_partials(attempts: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
@@ -49,9 +51,20 @@ def run_hourly_stream(spark: SparkSession, source_folder: str, out_dir: str,
          .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    dropped = rows_dropped_by_watermark(q)
+    if dropped:
+        log.warning("hourly arrivals: %d rows arrived behind the watermark and were dropped",
+                    dropped)
     return table
 
 
+def rows_dropped_by_watermark(query) -> int:
+    """Rows the stateful operators dropped as too late, over the query's
+    recent progress reports."""
+    return sum(int(op.numRowsDroppedByWatermark or 0)
+               for progress in query.recentProgress for op in progress.stateOperators)
+
+
 def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     p = read_batches(spark, table)
     return p.groupBy("window_start").agg(
