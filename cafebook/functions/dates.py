@@ -28,9 +28,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def _parts(c: Column):
-    y = F.substring(c, 1, 4).cast("int")
-    m = F.substring(c, 6, 2).cast("int")
-    d = F.substring(c, 9, 2).cast("int")
+    y = F.substring(c, 1, 4).try_cast("int")
+    m = F.substring(c, 6, 2).try_cast("int")
+    d = F.substring(c, 9, 2).try_cast("int")
     return y, m, d
 
 
