@@ -3,8 +3,9 @@ tag usage and allowlist sanitizing.
 
 Tokenizing is done with native array expressions per page: an unclosed '<'
 drops the rest of the page, then `regexp_extract_all` splits the page into
-text runs and tags, and each tag is classified with string functions. Pages
-are never shuffled; exploding tokens is a narrow step.
+text runs and tags, and each tag is classified with string functions.
+Exploding tokens is a narrow step; pages move between tasks only when a small
+input (one file, few row groups) is spread over idle cores first.
 
 Tokens follow the site's rules: a tag runs from '<' to the next '>', even
 inside quotes; a close tag starts with '/'; a final '/' or the name BR makes a
