@@ -9,9 +9,10 @@ one slot whatever its name, never the root.
 
 The stack walk is sequential within a page, so it runs as a vectorized
 pandas UDF over Arrow batches of pages: one pass, with no shuffle except
-spreading a small input (one file, few row groups) over idle cores. The output is serialized markup (lower-case tags,
-<br> without a close tag, every other element closed, text escaped, quotes
-also escaped in attribute values) and the page's plain text.
+spreading a small input (one file, few row groups) over idle cores. The
+output is serialized markup (lower-case tags, <br> without a close tag, every
+other element closed, text escaped, quotes also escaped in attribute values)
+and the page's plain text.
 """
 
 from __future__ import annotations
