@@ -35,8 +35,9 @@ def match_access_codes(attempts: DataFrame, credentials: DataFrame, salt: str,
     except DimensionTooLarge:
         levels = None
     if levels is not None:
-        hits = [F.when((F.col("_dg") == F.lit(r["digest"])) & (F.lit(r["level"]) >= F.col("required")),
-                       F.lit(r["level"])) for r in levels if r["level"] is not None]
+        hits = [F.when((F.col("_dg") == F.lit(r["digest"]))
+                       & (F.lit(r["level"]) >= F.col("required")), F.lit(r["level"]))
+                for r in levels if r["level"] is not None]
         best = F.greatest(*hits, F.lit(None).cast("int")) if hits else F.lit(None).cast("int")
         out = a.withColumn("level", F.when(eligible, best).cast("int"))
         return out.select(*cols)

@@ -21,7 +21,8 @@ def validate_ideas(attempts: DataFrame) -> DataFrame:
     d = attempts.dropDuplicates(["attempt_id"])
     return d.select("attempt_id", js_trim("pseudo").alias("pseudo"), js_trim("idee").alias("idee"),
                     js_trim("contact").alias("contact"),
-                    (~is_blank("pseudo") & ~is_blank("idee") & ~is_blank("contact")).alias("is_valid"))
+                    (~is_blank("pseudo") & ~is_blank("idee") & ~is_blank("contact"))
+                    .alias("is_valid"))
 
 
 def escape_markup(attempts: DataFrame) -> DataFrame:

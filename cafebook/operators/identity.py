@@ -56,7 +56,8 @@ def identity_groups(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     return keys.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
 
 
-def renewals_by_year(memberships: DataFrame, groups: DataFrame, tz: str = "Europe/Paris") -> DataFrame:
+def renewals_by_year(memberships: DataFrame, groups: DataFrame,
+                     tz: str = "Europe/Paris") -> DataFrame:
     """Per year of a person's first sign-up (in tz): how many people started
     that year and how many signed up again in a later year. People are
     identity groups; rows without created_at are left out."""

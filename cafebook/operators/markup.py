@@ -39,7 +39,8 @@ def _attrs(rest: Column) -> Column:
     last_only = F.filter(pairs, lambda e, i: ~F.exists(
         F.slice(names, i + 2, F.greatest(F.size(names), F.lit(1))), lambda k: k == e["k"]))
     unique = F.size(names) == F.size(F.array_distinct(names))
-    built = F.when(unique, F.map_from_arrays(names, values)).otherwise(F.map_from_entries(last_only))
+    built = F.when(unique, F.map_from_arrays(names, values)) \
+        .otherwise(F.map_from_entries(last_only))
     return F.when(F.instr(rest, "=") > 0, built).otherwise(
         F.create_map().cast("map<string,string>"))
 

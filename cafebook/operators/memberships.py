@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import instant_lit, local_date, long_date
-from ..functions.text import WS_CLASS, empty_to_null, is_blank, js_trim, js_utf16_length, leading_int
+from ..functions.text import (WS_CLASS, empty_to_null, is_blank, js_trim, js_utf16_length,
+                              leading_int)
 from .calendar import PARIS
 
 EMAIL_SHAPE = rf"^[^{WS_CLASS}@]+@[^{WS_CLASS}@]+\.[^{WS_CLASS}@]+\z"

@@ -43,7 +43,8 @@ def ingest_calendar(spark: SparkSession, raw: DataFrame, out_dir: str) -> Ingest
     # One row per outcome, so at most two rows reach the driver.
     summary = both.groupBy("_outcome").agg(F.count(F.lit(1)).alias("n"))
     summary.write.mode("errorifexists").parquet(os.path.join(out_dir, "counts"))
-    counts = {r["_outcome"]: r["n"] for r in spark.read.parquet(os.path.join(out_dir, "counts")).collect()}
+    saved = spark.read.parquet(os.path.join(out_dir, "counts")).collect()
+    counts = {r["_outcome"]: r["n"] for r in saved}
     good, bad = int(counts.get("ok", 0)), int(counts.get("bad_date", 0))
     log.info("calendar ingest: %d typed rows, %d quarantined", good, bad)
     return IngestResult(typed, quarantine, good, bad)
