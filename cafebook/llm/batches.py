@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..sources.storage import scratch_table_dir
+
 #: Bytes of text worked on at a time; a longer text is taken alone.
 CHUNK_BYTES = 4 << 20
 
@@ -18,6 +20,13 @@ def read_documents(spark: SparkSession, root: str, name: str = "documents") -> D
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The rows of df, written to the shared checkpoint folder and read again."""
+    path = scratch_table_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def share(spark: SparkSession, value: object) -> Callable[[], object]:
     """Broadcast a value of bounded size, with the code of its class, so that
     executors need not have this package installed. Call the result in a task."""
@@ -26,11 +35,11 @@ def share(spark: SparkSession, value: object) -> Callable[[], object]:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column as one array, and the offset of each
+    """The bytes of a string or binary column as one array, and the offset of each
     row in it (one more than rows). A null has no bytes."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
-    column = column.cast(pa.large_string())
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None or not len(column):

@@ -1,33 +1,60 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir) and returns the documents it keeps; the
-last one returns the packed pieces. `run` writes every stage's result as
-Parquet in the shared checkpoint folder and reads it again for the next.
+Each stage takes (spark, docs, sf_dir) and returns the documents it keeps, with
+their own columns; the last one returns the packed pieces. `run` writes every
+stage's result as Parquet in the shared checkpoint folder and reads it again
+for the next.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebook.llm import decontamination, language
-from cafebook.llm.batches import read_documents
-from cafebook.sources.storage import scratch_table_dir
+from cafebook.llm import decontamination, jaccard, language, packing, personal
+from cafebook.llm.batches import read_documents, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without letters."""
+    """Drop documents whose language cannot be told: null texts and those
+    without letters."""
     found = language.identify(docs, language.train(docs), docs.columns)
-    return found.where(found["lang_pred"] != language.UNDETERMINED).select(docs.columns)
+    return found.where(found["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that share four fifths of their five-word sequences, directly
+    or through others, keep the one with the smallest doc_id.
+
+    Rows with one doc_id are one document and stay or go together; equal ones
+    stay once. Documents without doc_id stay."""
+    groups = jaccard.near_duplicates(docs, words=5, percent=80)
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a window of benchmark text."""
+    """Drop documents that hold ten consecutive words of a benchmark item."""
     return decontamination.remove_contaminated(docs, read_documents(spark, sf_dir, "benchmark"))
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace addresses, card and phone numbers by their kind."""
+    return personal.mask_personal_data(docs, personal.CandidateJudge(docs))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token sequences of 1024 ids, like documents next to each other."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 STAGES = [
     ("language", keep_known_languages),
+    ("near duplicates", keep_one_of_each_group),
     ("decontamination", drop_benchmark_text),
+    ("personal data", mask_personal_data),
+    ("packing", pack_sequences),
 ]
 
 
@@ -35,7 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of `sf_dir`."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = scratch_table_dir(spark, f"pipeline-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
