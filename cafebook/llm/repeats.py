@@ -21,25 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .batches import read_documents, saved, split_batch, text_bytes
+from .batches import mark_listed, read_documents, saved, split_batch, text_bytes
 from .wordhash import RunHasher, mix
 
-#: Words of 64 bits in the filters that keep texts out of a shuffle they need
-#: not take part in. Their size is fixed; a full filter only lets more through.
-FILTER_WORDS = 1 << 18
 PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
-def mark_listed(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Add `listed`: false only for texts whose name is not in `names`."""
-    word = lambda name: F.shiftrightunsigned(name, 6).bitwiseAND(FILTER_WORDS - 1)
-    bit = lambda name: F.expr(f"shiftleft(1L, cast({name} & 63 as int))")
-    words = names.groupBy(word(F.col("name")).alias("word")).agg(F.bit_or(bit("name")).alias("bits"))
-    return (texts.withColumn("word", word(F.col("name"))).join(F.broadcast(words), "word", "left")
-            .withColumn("listed", F.coalesce(F.col("bits").bitwiseAND(bit("name")) != 0, F.lit(False)))
-            .drop("word", "bits"))
-
-
 def least_positions(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every `width` consecutive hashes the place of the least; the first
     of equal ones."""
@@ -118,7 +105,8 @@ def rank_pairs(around: DataFrame, length: int, size: int) -> DataFrame:
     """Names for the strings around anchors, for stretches of `size` window
     starts, first to last bytes before the anchor, within the stretch `low` to
     `high` still open. `inner` names what all windows of the stretch share,
-    `outer` what they cover together (null where the text ends before)."""
+    `outer` what they cover together (null where the text ends before). `times`
+    is 2 for a stretch that stands for several equal ones."""
     def name_of(*parts) -> int:
         return int.from_bytes(blake2b(b"%d,%d," % parts[:2] + parts[2], digest_size=8).digest(), signed=True)
 
@@ -126,7 +114,7 @@ def rank_pairs(around: DataFrame, length: int, size: int) -> DataFrame:
         for batch in batches:
             for part in split_batch(batch, "around"):
                 rows = []
-                for data, name, at, gram, before, low, high in zip(*(c.to_pylist() for c in part.columns)):
+                for data, name, at, gram, before, low, high, times in zip(*(c.to_pylist() for c in part.columns)):
                     least = length - (len(data) - before)
                     for first in range(low, high, size):
                         last = min(first + size, high) - 1
@@ -136,14 +124,14 @@ def rank_pairs(around: DataFrame, length: int, size: int) -> DataFrame:
                         outer = None
                         if first >= least and last <= before:
                             outer = name_of(gram, first, data[before - last:before - first + length])
-                        rows.append((name, at, first, last + 1, inner, outer))
+                        rows.append((name, at, first, last + 1, times, inner, outer))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
-                        (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))],
-                    names=["name", "at", "low", "high", "inner", "outer"])
+                        (pa.int64(), *[pa.int32()] * 4, pa.int64(), pa.int64()))],
+                    names=["name", "at", "low", "high", "times", "inner", "outer"])
 
-    return around.select("around", "name", "at", "gram", "before", "low", "high").mapInArrow(
-        run, "name bigint, at int, low int, high int, inner bigint, outer bigint")
+    return around.select("around", "name", "at", "gram", "before", "low", "high", "times").mapInArrow(
+        run, "name bigint, at int, low int, high int, times int, inner bigint, outer bigint")
 
 
 def repeated_ranges(texts: DataFrame, length: int, short: int) -> DataFrame:
@@ -153,9 +141,8 @@ def repeated_ranges(texts: DataFrame, length: int, short: int) -> DataFrame:
     often = anchors.groupBy("gram").count().where("count > 1").select("gram")
     anchors = saved(anchors.join(often, "gram"), "repeated-anchors")
 
-    wholes = anchors.groupBy("gram", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("name", "at")).alias("a"), F.max(F.struct("name", "at")).alias("b"))
-    wholes = saved(wholes, "surroundings-counts")
+    wholes = saved(anchors.groupBy("gram", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("name", "at")).alias("place")), "surroundings-counts")
     equal = anchors.join(wholes.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select(
         "name", F.greatest(F.col("at") - (length - short), F.lit(0)).alias("begin"),
         (F.col("at") + length).alias("end"))
@@ -163,28 +150,32 @@ def repeated_ranges(texts: DataFrame, length: int, short: int) -> DataFrame:
     # Strings of several surroundings, not all repeated as a whole: look closer.
     unlike = wholes.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where(
         "kinds > 1 and least = 1").select("gram")
-    open_ = (wholes.join(unlike, "gram")
-             .select("gram", F.explode(F.array_distinct(F.array("a", "b"))).alias("place"))
-             .groupBy("place.name").agg(F.collect_list(F.struct("place.at", "gram")).alias("anchors")))
-    open_ = saved(open_, "open-anchors")
-    held = mark_listed(texts, open_.select("name")).where("listed").groupBy("name").agg(F.first("text").alias("text"))
+    places = saved(wholes.join(unlike, "gram").select(
+        "place.name", "place.at", "gram", F.least("n", F.lit(2)).cast("int").alias("times")), "open-places")
+    open_ = places.groupBy("name").agg(F.collect_list(F.struct("at", "gram")).alias("anchors"))
+    held = mark_listed(texts, "name", places).where("listed").groupBy("name").agg(F.first("text").alias("text"))
     around = saved(cut_surroundings(held.join(open_, "name"), length, short), "surroundings")
 
-    found = [equal]
-    stretch = around.select("*", F.lit(0).alias("low"), F.lit(length - short + 1).alias("high"))
+    found, stretches = [equal], places.select("name", "at", "times", F.lit(0).alias("low"),
+                                              F.lit(length - short + 1).alias("high"))
     size = length - short + 1
     while size > 1:
-        size = -(-size // 6)
-        pairs = rank_pairs(stretch, length, size)
+        size = -(-size // 7)
+        pairs = rank_pairs(around.join(stretches, ["name", "at"]), length, size)
         same_inner, same_outer = Window.partitionBy("inner"), Window.partitionBy("inner", "outer")
-        repeated = F.col("outer").isNotNull() & (F.count("*").over(same_outer) > 1)
+        repeated = F.col("outer").isNotNull() & (F.sum("times").over(same_outer) > 1)
+        # Of equal stretches only the first goes on, to be compared with others that are still open.
         ranked = saved(pairs.withColumn("repeated", repeated)
-                       .withColumn("n", F.count("*").over(same_inner))
+                       .withColumn("first", F.row_number().over(same_outer.orderBy("name", "at")) == 1)
+                       .withColumn("n", F.sum("times").over(same_inner))
                        .withColumn("settled", F.min("repeated").over(same_inner))
-                       .where("n > 1").drop("inner", "outer", "n"), "ranked")
-        found.append(ranked.where("repeated").select(
+                       .withColumn("open", F.expr("not settled and (first or not repeated)"))
+                       .where("n > 1 and (open or repeated and times = 1)")
+                       .select("name", "at", "low", "high", "times", "repeated", "open"), "ranked")
+        found.append(ranked.where("repeated and times = 1").select(
             "name", (F.col("at") - F.col("high") + 1).alias("begin"), (F.col("at") - F.col("low") + length).alias("end")))
-        stretch = around.join(ranked.where("not settled").select("name", "at", "low", "high"), ["name", "at"])
+        stretches = ranked.where("open").select(
+            "name", "at", F.when(F.col("repeated"), 2).otherwise(F.col("times")).alias("times"), "low", "high")
     ranges = found[0]
     for more in found[1:]:
         ranges = ranges.union(more)
@@ -201,7 +192,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, short: int = 160) -> Data
     under `length` bytes stay whole."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("name", F.xxhash64("text"))
     ranges = saved(repeated_ranges(texts, length, short), "repeated-ranges")
-    marked = mark_listed(texts, ranges.select("name"))
+    marked = mark_listed(texts, "name", ranges)
     kept = marked.where("not listed").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
