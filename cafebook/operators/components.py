@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.storage import cut_lineage
+from ..sources.storage import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shorten geometrically, so even long chains take few rounds, and every
     round's edges are saved in the checkpoint folder. Minima are pre-aggregated
     and joined back, so a node with very many neighbours is no single task."""
-    current = cut_lineage(
-        edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current = saved(edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = _state(current)
     while True:
-        current = cut_lineage(_link_smaller(_link_larger(current)))
+        current = saved(_link_smaller(_link_larger(current)), "links")
         before, state = state, _state(current)
         if before == state:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
