@@ -7,24 +7,38 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..sources.storage import scratch_table_dir
 
 #: Bytes of text worked on at a time; a longer text is taken alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+#: Words of 64 bits in the filter of `mark_listed`.
+FILTER_WORDS = 1 << 18
 
 
 def read_documents(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """The rows of df, written to the shared checkpoint folder and read again."""
-    path = scratch_table_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def mark_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """Add `listed`: false only for rows whose key is not in that column of
+    `listed`.
+
+    This keeps long texts out of joins in which they have no partner. The bits
+    broadcast for it have a fixed size; with very many keys, more rows are let
+    through, and the join that follows still decides."""
+    def word(name: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(name), 6).bitwiseAND(FILTER_WORDS - 1)
+
+    def bit(name: str) -> Column:
+        return F.expr(f"shiftleft(1L, cast(xxhash64({name}) & 63 as int))")
+
+    words = listed.groupBy(word(key).alias("_word")).agg(F.bit_or(bit(key)).alias("_bits"))
+    return (rows.withColumn("_word", word(key)).join(F.broadcast(words), "_word", "left")
+            .withColumn("listed", F.coalesce(F.col("_bits").bitwiseAND(bit(key)) != 0, F.lit(False)))
+            .drop("_word", "_bits"))
 
 
 def share(spark: SparkSession, value: object) -> Callable[[], object]:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..sources.storage import cut_lineage
-from .batches import map_texts, read_documents, split_batch, text_bytes
+from ..sources.storage import saved
+from .batches import map_texts, mark_listed, read_documents, split_batch, text_bytes
 from .wordhash import RunHasher, find_words, lower_ascii, mix, sequence_hashes
 
 #: A matrix block holds about so many n-grams; each document counts as DOC_COST
@@ -64,7 +64,8 @@ class Buckets:
     up to `most`, two similar sets differ in at most `differ` n-grams, so of
     `count` buckets at least count - differ are equal in both. Buckets with
     fewer than two n-grams say little and are left out, unless a set has so
-    many of them that no other might be equal."""
+    many of them that, with the largest partner it can have in the class, no
+    other might be equal."""
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
@@ -78,9 +79,9 @@ class Buckets:
         return range(first, last + 1)
 
     def signatures(self, grams: np.ndarray) -> np.ndarray:
-        found = []
+        found, size = [], len(grams)
         mixed = mix(grams)
-        for number in self.classes(len(grams)):
+        for number in self.classes(size):
             most = self.least[number + 1] - 1
             differ = 2 * most * (100 - self.percent) // (100 + self.percent)
             count = differ + 1 + (differ + 1) // 4
@@ -89,7 +90,8 @@ class Buckets:
             np.add.at(sums, bucket, mixed)
             held = np.bincount(bucket, minlength=count)
             full = held > 1
-            if count - full.sum() >= count - differ:
+            partner = min(most, size * 100 // self.percent)
+            if count - full.sum() >= count - (size + partner) * (100 - self.percent) // (100 + self.percent):
                 full[:] = True
                 sums += np.arange(count, dtype=np.uint64) << np.uint64(20)
             found.append(mix(sums[full]))
@@ -216,13 +218,15 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     link when 100 * intersection >= percent * union, and component_id is the
     smallest doc_id that links reach. Texts without words link with nothing; a
     row without doc_id is returned with a null component and links nothing."""
-    sets = cut_lineage(name_sets(docs, words))
+    sets = saved(name_sets(docs, words), "shingle-sets")
     known = sets.where("doc_id is not null and set_name is not null")
     rows = bucket_rows(docs.where("doc_id is not null"), words, percent)
     before = F.lag("set_name").over(Window.partitionBy("signature").orderBy("set_name"))
     shared = rows.select(before.alias("a"), F.col("set_name").alias("b")).where("a != b")
     places = blocks_of(known, connected_components(shared))
-    members = docs.select("doc_id", "text").join(places, "doc_id")
+    places = saved(places, "blocks")
+    listed = mark_listed(docs.select("doc_id", "text"), "doc_id", places).where("listed").drop("listed")
+    members = listed.join(places, "doc_id")
     groups = connected_components(compare_blocks(members, words, percent))
     named = known.join(groups.withColumnRenamed("node", "set_name"), "set_name", "left").select(
         "doc_id", "set_name", F.coalesce("component", "set_name").alias("component"))
@@ -233,6 +237,19 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
                 "component_id", "doc_id")).alias("component_id")))
 
 
+def keep_first_of_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Of each group of near duplicates, the document with the smallest doc_id.
+
+    Rows with one doc_id are one document and stay or go together; equal ones
+    stay once. Documents without doc_id stay."""
+    groups = saved(near_duplicates(docs, words, percent), "groups")
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    several = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    marked = mark_listed(docs, "doc_id", copies.union(several))
+    unsure = marked.where("listed").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return marked.where("not listed").unionByName(unsure).select(*docs.columns)
+
+
 def near_duplicate_table(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word n-grams, 85 percent."""
     return near_duplicates(read_documents(spark, root))

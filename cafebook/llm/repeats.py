@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .batches import mark_listed, read_documents, saved, split_batch, text_bytes
+from ..sources.storage import saved
+from .batches import mark_listed, read_documents, split_batch, text_bytes
 from .wordhash import RunHasher, mix
 
 PLACE_BITS = np.uint64((1 << 28) - 1)

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cafebook.llm import decontamination, jaccard, language, packing, personal
-from cafebook.llm.batches import read_documents, saved
+from cafebook.llm.batches import read_documents
+from cafebook.sources.storage import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,13 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word sequences, directly
-    or through others, keep the one with the smallest doc_id.
-
-    Rows with one doc_id are one document and stay or go together; equal ones
-    stay once. Documents without doc_id stay."""
-    groups = jaccard.near_duplicates(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    or through others, keep the one with the smallest doc_id."""
+    return jaccard.keep_first_of_groups(docs, words=5, percent=80)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
