@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import local_date
 from ..functions.digest import double_sha256
 from ..functions.text import js_trim
-from .lookups import DimensionTooLarge, bounded_rows
-
-INLINE_LEVELS = 256
 
 
 def match_access_codes(attempts: DataFrame, credentials: DataFrame, salt: str,
@@ -29,23 +26,11 @@ def match_access_codes(attempts: DataFrame, credentials: DataFrame, salt: str,
     a = attempts.withColumn("_code", js_trim("code"))
     blank = F.col("_code").isNull() | (F.col("_code") == F.lit(""))
     a = a.withColumn("blank", blank).withColumn("_dg", double_sha256(F.col("_code"), salt))
-    eligible = ~F.col("blank") & F.col("required").isNotNull()
-    try:
-        levels = bounded_rows(credentials.select("level", "digest"), INLINE_LEVELS)
-    except DimensionTooLarge:
-        levels = None
-    if levels is not None:
-        hits = [F.when((F.col("_dg") == F.lit(r["digest"]))
-                       & (F.lit(r["level"]) >= F.col("required")), F.lit(r["level"]))
-                for r in levels if r["level"] is not None]
-        best = F.greatest(*hits, F.lit(None).cast("int")) if hits else F.lit(None).cast("int")
-        out = a.withColumn("level", F.when(eligible, best).cast("int"))
-        return out.select(*cols)
-    cred = credentials.select(F.col("digest").alias("_dg"), F.col("level").alias("_lv"))
-    j = a.join(cred, "_dg", "left").withColumn(
-        "_ok", F.when(eligible & (F.col("_lv") >= F.col("required")), F.col("_lv")))
-    return (j.groupBy("attempt_id", "session_id", "required", "blank", *keep)
-            .agg(F.max("_ok").cast("int").alias("level")).select(*cols))
+    levels = (credentials.where("level is not null and digest is not null")
+              .groupBy(F.col("digest").alias("_dg")).agg(F.collect_set("level").alias("_levels")))
+    enough = F.filter("_levels", lambda level: level >= F.col("required"))
+    best = F.when(~F.col("blank"), F.array_max(enough)).cast("int")
+    return a.join(levels, "_dg", "left").withColumn("level", best).select(*cols)
 
 
 def access_audit_by_day(attempts: DataFrame, credentials: DataFrame, salt: str) -> DataFrame:

@@ -4,13 +4,8 @@ Two rows are linked when their normalized emails are equal and non-empty, or
 when normalized first name, last name and phone (digits only, at least 9)
 are all equal. Groups are the connected components of these links.
 
-Links are never materialized pairwise: each key only ties its rows to the
-key's smallest label. Components come from label propagation: every row
-starts with its own id, and each round takes, per row, the smallest label
-among the rows sharing its email key or its name-and-phone key. Both minima
-are partial aggregations, so a key shared by a huge number of rows is
-combined map-side. The loop stops when no label changes; each round's labels
-are checkpointed so the lineage stays short and survives lost executors.
+Links are never made pairwise: each key ties its rows to the smallest id that
+has it. Rows without a key take no part in the joins.
 """
 
 from __future__ import annotations
@@ -20,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import local_date
 from ..functions.text import js_trim
-from ..sources.storage import cut_lineage
+from .components import connected_components
 
 MIN_PHONE_DIGITS = 9
 
@@ -36,24 +31,19 @@ def _keys(memberships: DataFrame) -> DataFrame:
         F.when(both_names & (F.length(phone) >= MIN_PHONE_DIGITS), person).alias("k_person"))
 
 
-def identity_groups(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    keys = cut_lineage(_keys(memberships).withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        by_email = (keys.where(F.col("k_email").isNotNull()).groupBy("k_email")
-                    .agg(F.min("label").alias("_le")))
-        by_person = (keys.where(F.col("k_person").isNotNull()).groupBy("k_person")
-                     .agg(F.min("label").alias("_lp")))
-        nxt = (keys.join(by_email, "k_email", "left").join(by_person, "k_person", "left")
-               .withColumn("_new", F.least("label", "_le", "_lp")))
-        nxt = cut_lineage(nxt.select("id", "k_email", "k_person", "label", "_new"))
-        changed = nxt.where(F.col("_new") < F.col("label")).limit(1).count()
-        keys = nxt.select("id", "k_email", "k_person", F.col("_new").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity grouping did not converge")
-    sizes = keys.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return keys.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+def identity_groups(memberships: DataFrame) -> DataFrame:
+    keys = _keys(memberships)
+    tagged = keys.select("id", F.explode(F.filter(F.array(
+        F.xxhash64(F.lit("email"), "k_email") * F.when(F.col("k_email").isNotNull(), 1),
+        F.xxhash64(F.lit("person"), "k_person") * F.when(F.col("k_person").isNotNull(), 1)),
+        lambda k: k.isNotNull())).alias("key"))
+    first = tagged.groupBy("key").agg(F.min("id").alias("first"))
+    links = tagged.join(first, "key").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    grouped = keys.select("id").join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("id", "group_id", "group_size")
 
 
 def renewals_by_year(memberships: DataFrame, groups: DataFrame,

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import local_date
 from ..functions.text import non_empty
 from .calendar import PARIS
-from .lookups import bounded_rows
 
 SUPPORTED = ("fr", "en")
 DEFAULT_LOCALE = "fr"
@@ -71,23 +70,16 @@ def locale_mix_by_site(visits: DataFrame, tz: str = PARIS) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"))
 
 
-def translate_keys(visits: DataFrame, messages: DataFrame,
-                   max_messages: int = 10_000) -> DataFrame:
+def translate_keys(visits: DataFrame, messages: DataFrame) -> DataFrame:
     """Every message key for every session, in the session's language: the
     English text when the session's stored choice is exactly 'en' and the text
     is not empty, else the French text when not empty, else the key itself.
 
-    The result is sessions x keys by definition. The catalog is small and
-    fixed: it is read under an explicit row bound and inlined as a literal
-    array that each visit row expands, so no join or shuffle is needed."""
-    rows = bounded_rows(messages.select("key", "fr", "en"), max_messages)
-    catalog = F.array(*[F.struct(F.lit(r["key"]).alias("key"),
-                                 F.lit(r["fr"]).cast("string").alias("fr"),
-                                 F.lit(r["en"]).cast("string").alias("en")) for r in rows]) \
-        if rows else F.array().cast("array<struct<key:string,fr:string,en:string>>")
+    The result is sessions x keys by definition, so every visit meets every
+    message; Spark sends the smaller table to the other."""
     locale = F.when(F.col("stored_lang") == F.lit("en"), F.lit("en")).otherwise(F.lit("fr"))
-    v = visits.select("session_id", F.coalesce(locale, F.lit("fr")).alias("locale"),
-                      F.explode(catalog).alias("m"))
+    v = visits.select("session_id", F.coalesce(locale, F.lit("fr")).alias("locale")).join(
+        messages.select(F.struct("key", "fr", "en").alias("m")))
     en, fr, key = F.col("m.en"), F.col("m.fr"), F.col("m.key")
     text = (F.when((F.col("locale") == "en") & non_empty(en), en)
             .when(non_empty(fr), fr).otherwise(key))

@@ -33,7 +33,7 @@ ATTR = rf'([A-Za-z_][\w-]*){WS}*={WS}*"([^"]*)"'
 def _attrs(rest: Column) -> Column:
     """name="value" pairs as a map: names lower-cased, values entity-decoded,
     the last duplicate winning. Tags without '=' skip the array work."""
-    names = F.regexp_extract_all(F.lower(rest), F.lit(ATTR), 1)
+    names = F.transform(F.regexp_extract_all(rest, F.lit(ATTR), 1), lambda n: F.lower(n))
     values = F.transform(F.regexp_extract_all(rest, F.lit(ATTR), 2), lambda v: decode_entities(v))
     pairs = F.zip_with(names, values, lambda k, v: F.struct(k.alias("k"), v.alias("v")))
     last_only = F.filter(pairs, lambda e, i: ~F.exists(

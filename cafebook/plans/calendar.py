@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import calendar as cal_ops
 from ..operators import popups
-from ..sources.storage import new_run_dir, write_table
+from ..sources.storage import new_run_dir, read_back, write_table
 from ..sources.tables import read_table
 from .ingest import ingest_calendar
 
@@ -70,7 +70,7 @@ def upcoming_events_listing(spark: SparkSession, root: str) -> DataFrame:
     listing = cal_ops.upcoming_listing(_cal(spark, root), LISTING_AS_OF, TZ, "en")
     out = new_run_dir(spark, "upcoming_events_listing")
     write_table(listing, out, mode="errorifexists", partition_by=["site_id"])
-    written = spark.read.parquet(out)
+    written = read_back(listing, out)
     return written.select(*listing.columns)
 
 

@@ -85,6 +85,12 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     w.parquet(path)
 
 
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The rows that were written from `written` to `path`. The schema is given,
+    so a write without rows reads back as an empty table."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
 def scratch_table_dir(spark: SparkSession, name: str) -> str:
     """A new folder for an intermediate table inside the shared checkpoint
     folder, so later stages read saved rows instead of recomputing them."""

@@ -18,17 +18,24 @@ from ..sources.tables import schema_of
 
 def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of `table` under `folder`: either files named
-    `<table>.parquet` or a sub-folder `<table>` of part files."""
+    """Stream the Parquet files of `table` under `folder`: a sub-folder `<table>`
+    or `<table>.parquet` of part files, or else files named `<table>.parquet`."""
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sub = os.path.join(folder, table)
-    if os.path.isdir(sub):
-        return reader.parquet(sub)
+    for sub in (os.path.join(folder, table), os.path.join(folder, f"{table}.parquet")):
+        if is_folder(spark, sub):
+            return reader.parquet(sub)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Asked of the file system that the path names, which may be remote."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = there.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(there) and files.getFileStatus(there).isDirectory()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write this batch's slice of the table at `path`. A replay of the same
     batch after a failure replaces only the slice this job wrote for that
@@ -42,11 +49,3 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
         reader = reader.schema(schema)
     return reader.option("basePath", path).parquet(path).drop("batch_id")
 
-
-def has_output(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith("batch_id=") for n in os.listdir(path))
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-

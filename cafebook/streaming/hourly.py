@@ -1,17 +1,14 @@
 """Per-hour arrival counts of idea-box attempts, as a stream.
 
 Arrivals are bucketed by UTC hour of `received_at` (computed on epoch
-microseconds, so the session time zone does not matter). Repeated deliveries are
-dropped with `dropDuplicatesWithinWatermark` on attempt_id (copies are
-identical, so they share their arrival time and fall inside the watermark
-delay). Each micro-batch appends its per-hour partial counts; the table of
-hours is their sum. Partial counts add up whatever the batch split, and the
-per-batch overwrite makes a replayed batch count once.
+microseconds, so the session time zone does not matter). Each micro-batch
+appends one slim row per arrival; the table of hours counts the distinct
+attempts in them. Copies of a delivery are identical and so share their hour,
+which makes the counts exact in whatever order, batches or restarts they come.
 """
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +17,13 @@ from pyspark.sql import functions as F
 from ..functions.text import is_blank
 from .common import read_batches, read_stream, write_batch
 
-LATE_AFTER = "1 hour"
-log = logging.getLogger(__name__)
 
-
-def hourly_partials(attempts: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    d = (attempts.withWatermark("received_at", dedup_delay)
-         .dropDuplicatesWithinWatermark(["attempt_id"]))
+def arrival_rows(attempts: DataFrame) -> DataFrame:
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(3_600_000_000)
     hour_us = F.lit(3_600_000_000)
     start = F.timestamp_micros(F.floor(F.unix_micros("received_at") / hour_us) * hour_us)
-    return d.select(start.alias("window_start"),
-                    (~is_blank("website")).alias("_trap"), late.alias("_late"))
+    return attempts.select("attempt_id", start.alias("window_start"),
+                           (~is_blank("website")).alias("trap"), late.alias("late"))
 
 
 def run_hourly_stream(spark: SparkSession, source_folder: str, out_dir: str,
@@ -41,36 +33,21 @@ def run_hourly_stream(spark: SparkSession, source_folder: str, out_dir: str,
     table = os.path.join(out_dir, "partials")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("arrivals"), F.count_if("_trap").alias("trap_hits"),
-            F.count_if("_late").alias("late"))
-        write_batch(counts, table, batch_id)
+        write_batch(batch, table, batch_id)
 
     src = read_stream(spark, source_folder, "idea_attempts", max_files_per_trigger)
-    q = (hourly_partials(src).writeStream.foreachBatch(sink)
+    q = (arrival_rows(src).writeStream.foreachBatch(sink)
          .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    dropped = rows_dropped_by_watermark(q)
-    if dropped:
-        log.warning("hourly arrivals: %d rows arrived behind the watermark and were dropped",
-                    dropped)
     return table
 
 
-def rows_dropped_by_watermark(query) -> int:
-    """Rows the stateful operators dropped as too late, over the query's
-    recent progress reports."""
-    return sum(int(op.numRowsDroppedByWatermark or 0)
-               for progress in query.recentProgress for op in progress.stateOperators)
-
-
 def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    p = read_batches(spark, table)
-    return p.groupBy("window_start").agg(
-        F.sum("arrivals").cast("bigint").alias("arrivals"),
-        F.sum("trap_hits").cast("bigint").alias("trap_hits"),
-        F.sum("late").cast("bigint").alias("late"))
+    arrivals = read_batches(spark, table).dropDuplicates(["attempt_id", "window_start"])
+    return arrivals.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if("trap").alias("trap_hits"),
+        F.count_if("late").alias("late"))
 
 
 def write_hours(spark: SparkSession, partials: str, path: str) -> DataFrame:

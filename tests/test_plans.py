@@ -29,9 +29,9 @@ def test_no_python_on_executors(spark, sf001, name):
     assert not [n for n in PYTHON_NODES if n in text], text
 
 
-def test_access_codes_are_a_projection(spark, sf001):
+def test_access_attempts_are_not_shuffled(spark, sf001):
     text = plan(JOBS["match_access_codes"](spark, sf001))
-    assert "Exchange" not in text and "Join" not in text
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
 
 
 @pytest.mark.parametrize("name,table,columns", [

@@ -25,6 +25,7 @@ def split_table(root, table, order, parts, dest):
     for i in range(parts):
         name = os.path.join(dest, table, f"part-{i:03d}.parquet")
         pq.write_table(t.slice(i * step, step), name)
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))  # the stream takes files by age
         names.append(name)
     return names
 
