@@ -86,14 +86,13 @@ class Buckets:
             differ = 2 * most * (100 - self.percent) // (100 + self.percent)
             count = differ + 1 + (differ + 1) // 4
             bucket = ((grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
-            sums = np.full(count, number + 1, np.uint64)
+            sums = np.arange(count, dtype=np.uint64) << np.uint64(20) | np.uint64(number + 1)
             np.add.at(sums, bucket, mixed)
             held = np.bincount(bucket, minlength=count)
             full = held > 1
             partner = min(most, size * 100 // self.percent)
             if count - full.sum() >= count - (size + partner) * (100 - self.percent) // (100 + self.percent):
                 full[:] = True
-                sums += np.arange(count, dtype=np.uint64) << np.uint64(20)
             found.append(mix(sums[full]))
         return np.concatenate(found)
 

@@ -9,6 +9,8 @@ dictionaries have not seen.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -32,12 +34,12 @@ class CompressionScorer:
 
     def __init__(self, texts: list[bytes], good: list[bool]) -> None:
         labels = np.array(good, bool)
-        halves = np.arange(len(texts)) % 2 == 0
+        halves = np.array([zlib.crc32(t) % 2 == 0 for t in texts], bool)
         self.dictionaries = [self._dictionary([t for t, use in zip(texts, halves & (labels == kind)) if use])
                              for kind in (False, True)]
         self.centre = self.slope = self.base = 0.0
         unseen = np.flatnonzero(~halves)
-        if not len(unseen) or len(set(good)) < 2:
+        if len(set(labels[unseen].tolist())) < 2 or len(set(labels[halves].tolist())) < 2:
             self.base = 4.0 if len(good) and all(good) else -4.0 if len(good) else 0.0
             return
         compressors = self.compressors()
