@@ -97,10 +97,11 @@ def decode_entities(c: Column | str) -> Column:
     Replacing '&amp;' last therefore equals one left-to-right scan:
     '&amp;lt;' gives '&lt;' and is not decoded again.
     """
-    c = col_(c)
+    c = text = col_(c)
     for ent, out in ENTITIES[1:]:
-        c = F.replace(c, F.lit(ent), F.lit(out))
-    return F.replace(c, F.lit(ENTITIES[0][0]), F.lit(ENTITIES[0][1]))
+        text = F.replace(text, F.lit(ent), F.lit(out))
+    text = F.replace(text, F.lit(ENTITIES[0][0]), F.lit(ENTITIES[0][1]))
+    return F.when(F.contains(c, F.lit("&")), text).otherwise(c)
 
 
 def form_encode(c: Column | str) -> Column:

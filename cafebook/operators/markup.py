@@ -1,11 +1,11 @@
-"""Markup over page collections: entity decoding, tokens, link inventory,
-tag usage and allowlist sanitizing.
+"""Markup over page collections: entity decoding, tokens, link inventory and
+tag usage.
 
 Tokenizing is done with native array expressions per page: an unclosed '<'
 drops the rest of the page, then `regexp_extract_all` splits the page into
 text runs and tags, and each tag is classified with string functions.
-Exploding tokens is a narrow step; pages move between tasks only when a small
-input (one file, few row groups) is spread over idle cores first.
+Exploding tokens is a narrow step, so pages never move between tasks; how many
+tasks share a table is set where it is read, by spark.sql.files.maxPartitionBytes.
 
 Tokens follow the site's rules: a tag runs from '<' to the next '>', even
 inside quotes; a close tag starts with '/'; a final '/' or the name BR makes a
@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import WS, WS_CLASS, decode_entities, js_trim
+from ..functions.text import WS, decode_entities, js_trim
 from ..functions.urls import is_link_url, url_scheme
-from ..sources.storage import spread_narrow_input
 
 ALLOWED_TAGS = ["STRONG", "EM", "B", "I", "S", "BR", "SPAN", "A"]
 VOID_TAGS = ["BR"]
@@ -30,41 +29,56 @@ UNCLOSED_TAIL = r"<[^>]*\z"
 TOKEN = r"<[^>]*>|[^<]+"
 ATTR = rf'([A-Za-z_][\w-]*){WS}*={WS}*"([^"]*)"'
 
-def _attrs(rest: Column) -> Column:
-    """name="value" pairs as a map: names lower-cased, values entity-decoded,
-    the last duplicate winning. Tags without '=' skip the array work."""
-    names = F.transform(F.regexp_extract_all(rest, F.lit(ATTR), 1), lambda n: F.lower(n))
-    values = F.transform(F.regexp_extract_all(rest, F.lit(ATTR), 2), lambda v: decode_entities(v))
-    pairs = F.zip_with(names, values, lambda k, v: F.struct(k.alias("k"), v.alias("v")))
-    last_only = F.filter(pairs, lambda e, i: ~F.exists(
-        F.slice(names, i + 2, F.greatest(F.size(names), F.lit(1))), lambda k: k == e["k"]))
-    unique = F.size(names) == F.size(F.array_distinct(names))
-    built = F.when(unique, F.map_from_arrays(names, values)) \
+def once(value: Column, use) -> Column:
+    """use(value), with value computed a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _attribute_map(names: Column, values: Column) -> Column:
+    """Names with their values; of equal names the last one counts."""
+    pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
+    last_only = F.filter(pairs, lambda e, i: ~F.array_contains(
+        F.slice(names, i + 2, F.greatest(F.size(names), F.lit(1))), e["k"]))
+    return F.when(F.size(names) == F.size(F.array_distinct(names)), F.map_from_arrays(names, values)) \
         .otherwise(F.map_from_entries(last_only))
-    return F.when(F.instr(rest, "=") > 0, built).otherwise(
-        F.create_map().cast("map<string,string>"))
 
 
-def _token_columns(t: Column) -> list[Column]:
+def _attrs(rest: Column) -> Column:
+    """name="value" pairs as a map: names lower-cased, values entity-decoded.
+    Tags without '=' skip the array work."""
+    pairs = once(rest, lambda r: F.struct(
+        F.transform(F.regexp_extract_all(r, F.lit(ATTR), 1), F.lower).alias("names"),
+        F.transform(F.regexp_extract_all(r, F.lit(ATTR), 2), decode_entities).alias("values")))
+    return F.when(F.instr(rest, "=") > 0,
+                  once(pairs, lambda p: _attribute_map(p["names"], p["values"]))) \
+        .otherwise(F.create_map().cast("map<string,string>"))
+
+
+def tag_inside(token: Column) -> Column:
+    """What stands between '<' and '>', trimmed; null for a text run."""
+    return F.when(F.startswith(token, F.lit("<")),
+                  js_trim(F.substring(token, 2, F.length(token) - F.lit(2))))
+
+
+def token_columns(token: Column, inside: Column) -> list[Column]:
     """Columns (type, name, value, attrs, self_close) of one raw token: a text
-    run or a whole tag from '<' to '>'."""
-    is_tag = F.startswith(t, F.lit("<"))
-    raw = js_trim(F.substring(t, 2, F.length(t) - F.lit(2)))
-    is_close = F.startswith(raw, F.lit("/"))
-    ends_slash = F.endswith(raw, F.lit("/"))
-    body = F.when(ends_slash, js_trim(F.substring(raw, 1, F.length(raw) - 1))).otherwise(raw)
+    run or a whole tag from '<' to '>'; `inside` is its tag_inside."""
+    is_text = inside.isNull()
+    is_close = F.startswith(inside, F.lit("/"))
+    ends_slash = F.endswith(inside, F.lit("/"))
+    body = F.when(ends_slash, js_trim(F.substring(inside, 1, F.length(inside) - 1))) \
+        .otherwise(inside)
     parts = F.split(body, WS, 2)
-    open_name = F.upper(parts[0])
-    rest = F.coalesce(F.get(parts, 1), F.lit(""))
-    close_name = F.upper(js_trim(F.substring(raw, 2, 1 << 30)))
-    is_open = is_tag & ~is_close
+    name = F.upper(parts[0])
+    is_open = ~is_text & ~is_close
     return [
-        F.when(~is_tag, F.lit("text")).when(is_close, F.lit("close")).otherwise(F.lit("open"))
+        F.when(is_text, F.lit("text")).when(is_close, F.lit("close")).otherwise(F.lit("open"))
         .alias("type"),
-        F.when(is_close & is_tag, close_name).when(is_open, open_name).alias("name"),
-        F.when(~is_tag, t).alias("value"),
-        F.when(is_open, _attrs(rest)).alias("attrs"),
-        F.when(is_open, ends_slash | open_name.isin(*VOID_TAGS)).alias("self_close"),
+        F.when(is_close, F.upper(js_trim(F.substring(inside, 2, 1 << 30)))).when(is_open, name)
+        .alias("name"),
+        F.when(is_text, token).alias("value"),
+        F.when(is_open, _attrs(F.coalesce(F.get(parts, 1), F.lit("")))).alias("attrs"),
+        F.when(is_open, ends_slash | name.isin(*VOID_TAGS)).alias("self_close"),
     ]
 
 
@@ -78,10 +92,10 @@ def raw_tokens(html: Column) -> Column:
 def markup_tokens(pages: DataFrame) -> DataFrame:
     """One row per token. Tokens are exploded first, so their classification
     runs as ordinary generated code rather than per-element array lambdas."""
-    pages = spread_narrow_input(pages.select("page_id", "html"))
     t = pages.select("page_id", F.posexplode(raw_tokens(F.col("html"))).alias("pos", "_t"))
-    return t.select("page_id", F.col("pos").cast("int").alias("pos"),
-                    *_token_columns(F.col("_t")))
+    return t.withColumn("_inside", tag_inside(F.col("_t"))).select(
+        "page_id", F.col("pos").cast("int").alias("pos"),
+        *token_columns(F.col("_t"), F.col("_inside")))
 
 
 def link_inventory(pages: DataFrame) -> DataFrame:

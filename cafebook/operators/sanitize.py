@@ -1,140 +1,100 @@
-"""Allowlist sanitizing of rich text, page by page.
-
-The site renders rich text through a small stack machine: allowed tags
-(strong, em, b, i, s, br, span, a) become elements with only their allowed
-attributes (href, target and rel on links, class and id everywhere, an href
-failing the link allowlist removed); any other tag vanishes but keeps its
-text and, unless self-closing, still takes a stack slot; any close tag pops
-one slot whatever its name, never the root.
-
-The stack walk is sequential within a page, so it runs as a vectorized
-pandas UDF over Arrow batches of pages: one pass, with no shuffle except
-spreading a small input (one file, few row groups) over idle cores. The
-output is serialized markup (lower-case tags, <br> without a close tag, every
-other element closed, text escaped, quotes also escaped in attribute values)
-and the page's plain text.
+"""Allowlist sanitizing of rich text: clean markup and plain text of each page.
+
+Only strong, em, b, i, s, br, span and a survive, with class and id, and on
+links href, target and rel; an href outside the link allowlist is removed. The
+text inside any other tag stays. A close tag ends the innermost tag still open,
+whatever its name, and tags left open are closed at the end of the page.
+
+Pages are tokenized, rendered and put together with array expressions, without
+a shuffle. One small vectorized function runs in Python: it sees how each token
+changes the nesting depth and tells which open tag every close tag ends.
 """
 
 from __future__ import annotations
 
-import re
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType, StructField, StructType
-
-from ..functions.text import ENTITIES, WHITESPACE_CHARS
-from ..functions.urls import LINK_URL
-from ..sources.storage import spread_narrow_input
-
-_WS = "[" + re.escape(WHITESPACE_CHARS) + "]"
-_TOKEN = re.compile(r"<[^>]*>|[^<]+")
-_UNCLOSED = re.compile(r"<[^>]*\Z")
-_ATTR = re.compile(r'([A-Za-z_][A-Za-z0-9_-]*)' + _WS + r'*=' + _WS + r'*"([^"]*)"')
-_ENTITY = re.compile("|".join(re.escape(e) for e, _ in ENTITIES))
-_ENTITY_MAP = dict(ENTITIES)
-_LINK = re.compile(LINK_URL.replace("(?i)", "").replace(r"\z", r"\Z"), re.IGNORECASE)
-_SPLIT_WS = re.compile(_WS)
-
-ALLOWED = {"STRONG", "EM", "B", "I", "S", "BR", "SPAN", "A"}
-VOID = {"BR"}
-ATTRS = {"A": ["href", "target", "rel"]}
-GLOBAL_ATTRS = ["class", "id"]
-
-
-def _trim(s: str) -> str:
-    return s.strip(WHITESPACE_CHARS)
-
-
-def _decode(s: str) -> str:
-    return _ENTITY.sub(lambda m: _ENTITY_MAP[m.group(0)], s)
-
-
-def _escape(s: str, quote: bool = False) -> str:
-    s = s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
-    s = s.replace("\u00a0", "&nbsp;")
-    return s.replace('"', "&quot;") if quote else s
-
-
-def _tokens(html: str):
-    for m in _TOKEN.finditer(_UNCLOSED.sub("", html)):
-        t = m.group(0)
-        if not t.startswith("<"):
-            yield ("text", None, t, None, None)
-            continue
-        raw = _trim(t[1:-1])
-        if raw.startswith("/"):
-            yield ("close", _trim(raw[1:]).upper(), None, None, None)
-            continue
-        self_close = raw.endswith("/")
-        body = _trim(raw[:-1]) if self_close else raw
-        parts = _SPLIT_WS.split(body, maxsplit=1)
-        name = parts[0].upper()
-        attrs = {}
-        if len(parts) > 1:
-            for a in _ATTR.finditer(parts[1]):
-                attrs[a.group(1).lower()] = _decode(a.group(2))
-        yield ("open", name, None, attrs, self_close or name in VOID)
-
-
-def sanitize(html: str | None) -> tuple[str, str] | tuple[None, None]:
-    """(clean markup, plain text) of one page."""
-    if html is None:
-        return None, None
-    out: list[str] = []
-    text: list[str] = []
-    stack: list[str | None] = []
-    for kind, name, value, attrs, self_close in _tokens(html):
-        if kind == "text":
-            t = _decode(value)
-            text.append(t)
-            out.append(_escape(t))
-        elif kind == "open":
-            if name not in ALLOWED:
-                if not self_close:
-                    stack.append(None)
-                continue
-            tag = name.lower()
-            parts = [tag]
-            for attr in ATTRS.get(name, []) + GLOBAL_ATTRS:
-                if attr not in attrs:
-                    continue
-                v = attrs[attr]
-                if name == "A" and attr == "href" and not _LINK.match(v):
-                    continue
-                parts.append(f'{attr}="{_escape(v, quote=True)}"')
-            out.append("<" + " ".join(parts) + ">")
-            if not self_close:
-                stack.append(tag)
-        elif stack:
-            top = stack.pop()
-            if top is not None:
-                out.append(f"</{top}>")
-    while stack:
-        top = stack.pop()
-        if top is not None:
-            out.append(f"</{top}>")
-    return "".join(out), "".join(text)
-
-
-@pandas_udf(StructType([StructField("clean", StringType()), StructField("text", StringType())]))
-def _sanitize_udf(html: pd.Series) -> pd.DataFrame:
-    pairs = [sanitize(h) for h in html]
-    return pd.DataFrame({"clean": [p[0] for p in pairs], "text": [p[1] for p in pairs]})
-
-
-def sanitize_column(html: Column) -> Column:
-    return _sanitize_udf(html)
+from pyspark.sql.types import ArrayType, IntegerType
+
+from ..functions.text import decode_entities, escape_attr, escape_html
+from ..functions.urls import is_link_url
+from .markup import ALLOWED_TAGS, VOID_TAGS, once, raw_tokens, tag_inside, token_columns
+
+LINK_ATTRIBUTES = ["href", "target", "rel"]
+COMMON_ATTRIBUTES = ["class", "id"]
+
+
+def ended_tags(steps: np.ndarray) -> np.ndarray:
+    """For each token the position of the open tag that it ends, or -1, then
+    the positions of the tags left open, innermost first.
+
+    `steps` holds 1 for a tag that opens, -1 for a close tag, else 0. The depth
+    never goes below zero, so a close tag at depth zero ends nothing. Tags that
+    open and close the same level take turns, so a close tag ends the one
+    before it on its level."""
+    steps = np.asarray(steps, dtype=np.int64)
+    total = np.cumsum(steps)
+    depth = total - np.minimum(np.minimum.accumulate(total), 0)
+    before = np.concatenate(([0], depth))[:-1]
+    level = np.where(steps > 0, depth, np.where(steps < 0, before, 0))
+    tags = np.flatnonzero(level)
+    tags = tags[np.argsort(level[tags], kind="stable")]
+    closing = np.flatnonzero(steps[tags] < 0)
+    ends = np.full(len(steps), -1)
+    ends[tags[closing]] = tags[closing - 1]
+    left_open = tags[(steps[tags] > 0) & ~np.isin(tags, ends)]
+    return np.concatenate((ends, left_open[::-1]))
+
+
+@pandas_udf(ArrayType(IntegerType()))
+def _ended_tags(steps: pd.Series) -> pd.Series:
+    return steps.map(ended_tags, na_action="ignore")
+
+
+def _attribute(token: Column, name: str) -> Column:
+    value = token["attrs"][name]
+    keep = value.isNotNull()
+    if name in LINK_ATTRIBUTES:
+        keep = keep & (token["name"] == "A")
+    if name == "href":
+        keep = keep & is_link_url(value)
+    return F.when(keep, F.concat(F.lit(f' {name}="'), escape_attr(value), F.lit('"'))) \
+        .otherwise(F.lit(""))
+
+
+def _rendered(token: Column) -> Column:
+    """What a token adds to the depth, the clean markup and the plain text, and
+    the markup that ends it."""
+    opens = token["type"] == "open"
+    allowed = opens & token["name"].isin(*ALLOWED_TAGS)
+    text = F.coalesce(decode_entities(token["value"]), F.lit(""))
+    tag = F.lower(token["name"])
+    end = F.when(allowed & ~token["name"].isin(*VOID_TAGS), F.concat(F.lit("</"), tag, F.lit(">"))) \
+        .otherwise(F.lit(""))
+    start = F.concat(F.lit("<"), tag, *[_attribute(token, a) for a in
+                                        LINK_ATTRIBUTES + COMMON_ATTRIBUTES], F.lit(">"))
+    return F.struct(
+        F.when(token["type"] == "close", -1).when(opens & ~token["self_close"], 1).otherwise(0)
+        .alias("step"),
+        F.when(token["type"] == "text", escape_html(text))
+        .when(allowed & token["self_close"], F.concat(start, end))
+        .when(allowed, start).otherwise(F.lit("")).alias("markup"),
+        text.alias("text"),
+        end.alias("end"))
 
 
 def sanitize_markup(pages: DataFrame) -> DataFrame:
-    s = spread_narrow_input(pages.select("page_id", "html")).select(
-        "page_id", sanitize_column(F.col("html")).alias("s"))
-    return s.select("page_id", F.col("s.clean").alias("clean_html"), F.col("s.text").alias("text"))
-
-
-def python_tokens(html: str | None) -> list[tuple]:
-    """The same tokenizer in Python, used to cross-check the native one."""
-    return [] if html is None else list(_tokens(html))
+    """page_id, clean_html and text of every page; both are null for a null page."""
+    tokens = F.transform(raw_tokens(F.col("html")), lambda token: once(
+        tag_inside(token), lambda inside: F.struct(*token_columns(token, inside))))
+    rendered = pages.select("page_id", F.when(F.col("html").isNotNull(),
+                                              F.transform(tokens, _rendered)).alias("tokens"))
+    matched = rendered.withColumn("ends", _ended_tags(F.col("tokens.step")))
+    pieces = F.zip_with("tokens", "ends", lambda token, ended: F.concat(
+        F.coalesce(token["markup"], F.lit("")),
+        F.when(ended >= 0, F.get(F.col("tokens"), ended)["end"]).otherwise(F.lit(""))))
+    return matched.select("page_id", F.array_join(pieces, "").alias("clean_html"),
+                          F.array_join("tokens.text", "").alias("text"))

@@ -103,18 +103,3 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_table_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the session's cores when its input has
-    fewer partitions than half of them, for CPU-heavy per-row work on a small
-    input (one file, few row groups). Inputs that are already split — any
-    large table — are returned unchanged, so no shuffle is added at scale."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions * 2 <= parallelism:
-        return df.repartition(parallelism)
-    return df

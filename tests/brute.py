@@ -7,6 +7,7 @@ import datetime as dt
 import hashlib
 import math
 import os
+import re
 import unicodedata
 import urllib.parse
 from zoneinfo import ZoneInfo
@@ -31,6 +32,33 @@ def blank(s):
     return s is None or trim(s) == ""
 
 
+ENTITY_TEXT = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "#39": "'", "apos": "'", "nbsp": " ",
+               "laquo": "«", "raquo": "»", "hellip": "…", "mdash": "—", "ndash": "–"}
+
+
+def tokens(html):
+    """(type, name, value, attrs, self_close) of each token of a page."""
+    found, rest = [], html or ""
+    while rest:
+        text, bracket, rest = rest.partition("<")
+        if text:
+            found.append(("text", None, text, None, None))
+        inside, closed, rest = rest.partition(">")
+        if not (bracket and closed):
+            break
+        inside = trim(inside)
+        if inside[:1] == "/":
+            found.append(("close", trim(inside[1:]).upper(), None, None, None))
+            continue
+        slash = inside[-1:] == "/"
+        name, *attributes = re.split(f"[{WS}]", trim(inside[:-1]) if slash else inside, maxsplit=1)
+        pairs = re.findall(f'([A-Za-z_][A-Za-z0-9_-]*)[{WS}]*=[{WS}]*"([^"]*)"', "".join(attributes))
+        attrs = {k.lower(): re.sub("&(#?[a-z0-9]+);", lambda m: ENTITY_TEXT.get(m[1], m[0]), v)
+                 for k, v in pairs}
+        found.append(("open", name.upper(), None, attrs, slash or name.upper() == "BR"))
+    return found
+
+
 def us(ts):
     return (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 

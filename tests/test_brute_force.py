@@ -256,12 +256,11 @@ def test_field_length_warnings(spark, request, which):
 def test_links_and_tags(spark, request, which):
     import re
     from cafebook.functions.urls import LINK_URL
-    from cafebook.operators.sanitize import python_tokens
     root = request.getfixturevalue(which)
     link = re.compile(LINK_URL.replace("(?i)", "").replace(r"\z", r"\Z"), re.I | re.S)
     links, opens, pages = [], Counter(), {}
     for p in brute.load(root, "pages"):
-        for pos, (kind, name, value, attrs, sc) in enumerate(python_tokens(p["html"])):
+        for pos, (kind, name, value, attrs, sc) in enumerate(brute.tokens(p["html"])):
             if kind != "open":
                 continue
             opens[name] += 1

@@ -9,6 +9,7 @@ from cafebook.functions.dates import parse_event_date
 from cafebook.operators import access, announcements, calendar, ideas, locale, markup, memberships
 from cafebook.operators import quota, sanitize, state
 from cafebook.sources.tables import CALENDAR_FIELDS, schema_of
+from tests import brute
 
 UTC = dt.timezone.utc
 
@@ -156,18 +157,59 @@ def test_tokens_of_a_tag_with_duplicate_attributes(spark):
     assert toks[1]["attrs"] == {"id": "2"} and toks[1]["self_close"] is False
 
 
-@pytest.mark.parametrize("html,clean", [
-    ("<p>a<b>c</b></p>", "a<b>c</b>"),
-    ("<script>f()</script>", "f()"),
-    ('<a class="k" href="javascript:f()">x</a>', '<a class="k">x</a>'),
-    ("<a href='a.html'>x</a>", "<a>x</a>"),
-    ('<b>x<img src="i">y</b>z', "<b>xyz</b>"),
-    ("<b>x</i>y", "<b>x</b>y"),
-    ("a<b", "a"),
-    ("x<br/>y<BR>z", "x<br>y<br>z"),
-])
-def test_sanitize_cases(html, clean):
-    assert sanitize.sanitize(html)[0] == clean
+SANITIZED = [
+    ("<p>a<b>c</b></p>", "a<b>c</b>", "ac"),
+    ("<script>f()</script>", "f()", "f()"),
+    ('<a class="k" href="javascript:f()">x</a>', '<a class="k">x</a>', "x"),
+    ('<a ID="i" rel="r" href="a.html?q=&quot;1&quot;">x</a>',
+     '<a href="a.html?q=&quot;1&quot;" rel="r" id="i">x</a>', "x"),
+    ("<a href='a.html'>x</a>", "<a>x</a>", "x"),
+    ('<b href="a.html">x</b>', "<b>x</b>", "x"),
+    ('<b>x<img src="i">y</b>z', "<b>xyz</b>", "xyz"),
+    ("<b>x</i>y", "<b>x</b>y", "xy"),
+    ("</b></i>x<b>y", "x<b>y</b>", "xy"),
+    ("<b><i>x", "<b><i>x</i></b>", "x"),
+    ("<span/>x", "<span></span>x", "x"),
+    ("&lt;b&gt; &amp;amp;", "&lt;b&gt; &amp;amp;", "<b> &amp;"),
+    ('<a tar\u212aet="x" id\u212a="y" id="z">t</a>', '<a id="z">t</a>', "t"),
+    ("a<b", "a", "a"),
+    ("x<br/>y<BR>z", "x<br>y<br>z", "xyz"),
+    ("", "", ""),
+    (None, None, None),
+]
+
+
+def test_sanitize_cases(spark):
+    pages = spark.createDataFrame([(i, None, c[0]) for i, c in enumerate(SANITIZED)],
+                                  schema_of("pages"))
+    got = sanitize.sanitize_markup(pages).orderBy("page_id").collect()
+    assert [(r["clean_html"], r["text"]) for r in got] == [c[1:] for c in SANITIZED]
+
+
+def test_popup_record(spark):
+    from cafebook.operators.popups import announcement_details
+    names = "src_file src_pos site_id id date titre titre_en heureDebut heureFin".split()
+    events = [("f", 0, 1, "a", "2026-08-01", "Fête & thé", None, "18:00", None),
+              ("f", 1, 1, "b", "2026-08-02", "", "Tea", None, None)]
+    rows = [dict(zip(names, e)) for e in events]
+    rows[0] |= {"confirmationMail": "cafe@example.org",
+                "liens": {"facebook": "javascript:f()", "instagram": "https://example.org/i"}}
+    rows[1] |= {"confirmationMail": "nobody"}
+    cal = cal_rows(spark, rows)
+    messages = spark.createDataFrame([("event.mail.subject", "Je viens", ""),
+                                      ("event.popup.fallback", "Rencontre", "Meeting"),
+                                      ("event.from", "dès", "from")], "key string, fr string, en string")
+    fr = announcement_details(cal, messages, "fr", "fb.html", "ig.html").orderBy("src_pos").collect()
+    assert (fr[0]["title"], fr[1]["title"]) == ("Fête & thé", "Rencontre")
+    assert fr[0]["date_line"] == "1 août 2026 · dès 18:00" and fr[1]["date_line"] == "2 août 2026"
+    assert fr[0]["confirm_href"] == ("mailto:cafe@example.org?subject="
+                                     "Je%20viens%20%E2%80%94%20F%C3%AAte%20%26%20th%C3%A9")
+    assert fr[1]["confirm_href"] is None
+    assert (fr[0]["facebook_url"], fr[0]["instagram_url"]) == ("fb.html", "https://example.org/i")
+    assert fr[0]["eyebrow"] == "event.popup.eyebrow"
+    en = announcement_details(cal, messages, "en", "fb.html", "ig.html").orderBy("src_pos").collect()
+    assert en[1]["title"] == "Tea"
+    assert en[0]["confirm_href"].startswith("mailto:cafe@example.org?subject=Je%20viens%20")
 
 
 def test_native_tokens_match_python_tokenizer(spark, sf001):
@@ -176,7 +218,7 @@ def test_native_tokens_match_python_tokenizer(spark, sf001):
     got = markup.markup_tokens(pages).collect()
     want = []
     for p in pages.collect():
-        for i, (kind, name, value, attrs, sc) in enumerate(sanitize.python_tokens(p["html"])):
+        for i, (kind, name, value, attrs, sc) in enumerate(brute.tokens(p["html"])):
             want.append((p["page_id"], i, kind, name, value, attrs, sc))
     from tests.compare import as_multiset, diff
     assert as_multiset(got) == as_multiset(want), diff(got, want)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cafebook.functions.dates import parse_event_date
 from cafebook.operators import markup, sanitize
+from tests import brute
 from tests.compare import as_multiset, diff
 
 
@@ -53,5 +54,15 @@ def test_native_tokenizer_matches_python(spark, docs):
                                   "page_id bigint, url string, html string")
     got = markup.markup_tokens(pages).collect()
     want = [(i, p, *tok) for i, h in enumerate(docs)
-            for p, tok in enumerate(sanitize.python_tokens(h))]
+            for p, tok in enumerate(brute.tokens(h))]
     assert as_multiset(got) == as_multiset(want), diff(got, want)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from([1, 0, -1]), min_size=1, max_size=40))
+def test_close_tags_end_the_innermost_open_tag(steps):
+    still_open, ends = [], []
+    for i, step in enumerate(steps):
+        ends.append(still_open.pop() if step < 0 and still_open else -1)
+        still_open += [i] if step > 0 else []
+    assert sanitize.ended_tags(steps).tolist() == ends + still_open[::-1]
