@@ -1,22 +1,16 @@
 """The idea box's rolling quota: at most 5 accepted submissions per client in
 any rolling 24 hours, decided attempt by attempt.
 
-Each decision depends on the decisions before it (only accepted attempts use
-up the quota), so a windowed count cannot express the rule. The job keeps the
-rule's state small instead: attempts are hash-partitioned by client, sorted
-within each partition by (client_id, ts, attempt_id), and folded in Arrow
-record batches by `mapInArrow`. The fold carries at most 5 timestamps per
-client across batches, so memory stays constant however many attempts one
-client sends, and every other column passes through as Arrow data without
-being converted to Python objects.
-
-Everything that does not depend on the sequence (trap hit, required fields,
-insert result) is computed beforehand as a native expression and reaches the
-fold as one small integer per row.
-
-A client with more attempts than one task should sort is split into time
-slices instead (`decide_hot_clients`): only its last 5 accepted timestamps
-travel from one slice to the next.
+Whether an attempt is accepted depends on the acceptances before it, so a
+windowed count cannot express the rule. Only attempts that could be accepted
+matter for it: their client, time and id are sorted by client and folded in
+Arrow batches, with the last 5 accepted times of one client as the only state.
+That gives the accepted attempts, at most 5 per client and 24 hours.
+
+Everything else is native: each attempt meets its client's acceptances of the
+same and the previous 24-hour slot, counts those still inside its window, and
+takes its status from that count. Attempts are spread by client and slot, so a
+busy client's history is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -27,20 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..functions.dates import instant_micros
 from ..functions.text import is_blank, js_trim
-from ..sources.storage import scratch_table_dir
 
 QUOTA = 5
 WINDOW_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
-# Clients with more rows than this are decided by time slices.
-SLICE_ROWS = 2_000_000
-MAX_HOT_CLIENTS = 100_000
-# Consecutive slices walked by one relay job.
-RELAY_SLICES = 64
 
 SPAM, INVALID, FAILED, CANDIDATE = 0, 1, 2, 3
 
@@ -57,41 +44,43 @@ STATUS_NAMES = np.array(["spam", "limited", "invalid", "failed", "accepted"], dt
 _SPAM, _LIMITED, _INVALID, _FAILED, _ACCEPTED = range(5)
 
 
-def decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
-               window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Statuses and window counts of one client's rows, already in decision
-    order, given the client's last accepted timestamps from earlier rows.
-    Updates `carried` in place to the last `quota` accepted timestamps.
+def accepted_positions(ts: np.ndarray, carried: deque, quota: int, window: int) -> np.ndarray:
+    """Which of one client's sorted candidate times are accepted, given its last
+    accepted times. Updates `carried` in place to the last `quota` of them.
 
-    Only candidates (valid, stored) can use up the quota. While the window
-    is full, every candidate before the oldest accepted entry expires is
-    limited, so the walk jumps there with a binary search; the Python steps
-    are bounded by the number of acceptances (at most `quota` per window),
-    not by the number of attempts. Everything else is vectorized."""
-    n = len(ts)
-    cand = np.flatnonzero(kind == CANDIDATE)
-    ct = ts[cand]
-    acc = list(carried)
-    new_acc: list[int] = []
+    While the window is full, every candidate before its oldest entry expires
+    is refused, so the walk jumps there by binary search: it takes as many steps
+    as there are acceptances, not candidates."""
+    taken = []
     i = 0
-    while i < len(ct):
-        t = ct[i]
-        live = [a for a in acc if t - a < window]
+    while i < len(ts):
+        live = [a for a in carried if ts[i] - a < window]
         if len(live) < quota:
-            acc = live + [t]
-            new_acc.append(i)
+            carried.append(int(ts[i]))
+            taken.append(i)
             i += 1
+            while len(carried) > quota:
+                carried.popleft()
         else:
-            i = int(np.searchsorted(ct, live[0] + window, side="left"))
-            acc = live
-    acc_rows = cand[np.array(new_acc, dtype=np.int64)] if new_acc else np.empty(0, np.int64)
+            i = int(np.searchsorted(ts, live[0] + window, side="left"))
+    return np.array(taken, dtype=np.int64)
+
+
+def decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
+               window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Statuses and window counts of one client's rows, already in decision
+    order, given the client's last accepted times from earlier rows. Updates
+    `carried` in place to the last `quota` accepted times."""
+    n = len(ts)
+    cand = np.flatnonzero(kind == CANDIDATE)
+    prev = np.array(sorted(carried), dtype=np.int64)
+    acc_rows = cand[accepted_positions(ts[cand], carried, quota, window)]
     acc_ts = ts[acc_rows]
     # Accepted attempts decided before each row and still inside its window:
     # earlier acceptances of this run plus the carried ones.
     pos = np.arange(n)
     before = np.searchsorted(acc_rows, pos, side="left")
     expired = np.minimum(np.searchsorted(acc_ts, ts - window, side="right"), before)
-    prev = np.array(sorted(carried), dtype=np.int64)
     carried_live = len(prev) - np.searchsorted(prev, ts - window, side="right")
     counts = (before - expired + carried_live).astype(np.int32)
     status = np.full(n, _LIMITED, dtype=np.int8)
@@ -100,190 +89,76 @@ def decide_run(ts: np.ndarray, kind: np.ndarray, carried: deque, quota: int,
     status[free & (kind == FAILED)] = _FAILED
     status[acc_rows] = _ACCEPTED
     status[kind == SPAM] = _SPAM
-    kept = list(carried) + [int(x) for x in acc_ts]
-    carried.clear()
-    carried.extend(kept[-quota:])
     return status, counts
 
 
-def _fold(quota: int, window: int, entries: dict | None = None):
-    """Decide sorted rows batch by batch. Rows are grouped in runs of one
-    client (or, with `entries`, of one slice and client, starting from the
-    slice's entry state)."""
+def _accepted_rows(quota: int, window: int):
+    """Keep the accepted rows of candidates sorted by client, time and id."""
     def run(batches):
-        key = None
-        last_id = None
+        client = last_id = None
         carried: deque = deque()
         for batch in batches:
-            aid = batch.column("attempt_id").to_numpy(zero_copy_only=False)
-            # Repeated deliveries are identical rows, so the sort puts them
-            # next to each other: keep the first of each run of equal ids.
-            keep = np.ones(len(aid), dtype=bool)
-            if len(aid):
-                keep[1:] = aid[1:] != aid[:-1]
-                keep[0] = aid[0] != last_id
-                last_id = aid[-1]
-            if not keep.all():
-                batch = batch.filter(pa.array(keep))
-            cid = batch.column("client_id").to_numpy(zero_copy_only=False)
-            sl = (batch.column("_slice").to_numpy(zero_copy_only=False) if entries is not None
-                  else np.zeros(len(cid), dtype=np.int64))
-            ts = batch.column("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
-            kind = batch.column("_kind").to_numpy(zero_copy_only=False).astype(np.int8)
-            n = len(cid)
-            status = np.empty(n, dtype=np.int8)
-            counts = np.empty(n, dtype=np.int32)
-            change = (cid[1:] != cid[:-1]) | (sl[1:] != sl[:-1])
-            starts = np.concatenate(([0], np.flatnonzero(change) + 1, [n]))
-            for a, b in zip(starts[:-1], starts[1:]):
-                if a == b:
+            ids = batch.column("attempt_id").to_numpy()
+            if not len(ids):
+                continue
+            # Repeated deliveries are identical rows, so the sort puts them side by side.
+            first = np.concatenate(([ids[0] != last_id], ids[1:] != ids[:-1]))
+            last_id = ids[-1]
+            rows = np.flatnonzero(first)
+            clients = batch.column("client_id").to_numpy()[rows]
+            ts = batch.column("_t").to_numpy()[rows]
+            taken = []
+            for run_rows in np.split(np.arange(len(rows)),
+                                     np.flatnonzero(clients[1:] != clients[:-1]) + 1):
+                if not len(run_rows):
                     continue
-                if (sl[a], cid[a]) != key:
-                    key = (sl[a], cid[a])
-                    carried = deque(entries.get((int(sl[a]), int(cid[a])), [])
-                                    if entries is not None else [])
-                status[a:b], counts[a:b] = decide_run(ts[a:b], kind[a:b], carried, quota, window)
-            if entries is not None:
-                batch = batch.drop_columns(["_slice"])
-            cols = [batch.column(j) for j in range(batch.num_columns)]
-            names = list(batch.schema.names)
-            yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(STATUS_NAMES[status], pa.string()), pa.array(counts, pa.int32())],
-                names=names + ["status", "window_count"])
+                if clients[run_rows[0]] != client:
+                    client = clients[run_rows[0]]
+                    carried = deque()
+                taken.append(rows[run_rows[accepted_positions(ts[run_rows], carried, quota,
+                                                              window)]])
+            if taken:
+                yield batch.take(pa.array(np.concatenate(taken)))
     return run
 
 
+def accepted_attempts(attempts: DataFrame, quota: int = QUOTA,
+                      window_micros: int = WINDOW_MICROS) -> DataFrame:
+    """client_id, _t (microseconds) and attempt_id of the accepted attempts."""
+    candidates = attempts.where(attempt_kind() == CANDIDATE).select(
+        "client_id", F.unix_micros("ts").alias("_t"), "attempt_id")
+    return (candidates.repartition("client_id")
+            .sortWithinPartitions("client_id", "_t", "attempt_id")
+            .mapInArrow(_accepted_rows(quota, window_micros), candidates.schema))
+
+
 def decide_attempts(attempts: DataFrame, carry: list[str] | None = None,
-                    quota: int = QUOTA, window_micros: int = WINDOW_MICROS,
-                    slice_rows: int = SLICE_ROWS, relay_slices: int = RELAY_SLICES) -> DataFrame:
+                    quota: int = QUOTA, window_micros: int = WINDOW_MICROS) -> DataFrame:
     """Status of every distinct attempt: 'spam', 'limited', 'invalid',
     'failed' or 'accepted', and window_count, the accepted attempts of the same
     client still inside the rolling window just before the decision.
 
-    Repeated deliveries (same attempt_id, identical rows) count once; they
-    are dropped inside the fold, where the sort has made them adjacent, which
-    saves a shuffle. Columns in `carry` ride along unchanged.
-
-    Clients with more than `slice_rows` rows are decided by time slices (see
-    `decide_hot_clients`) so that no single task sorts or holds one client's
-    whole history."""
+    Repeated deliveries (same attempt_id, identical rows) count once. Columns
+    in `carry` ride along unchanged."""
     carry = [c for c in (carry or []) if c not in ("attempt_id", "client_id", "ts")]
-    d = attempts.select(
-        "attempt_id", "client_id", "ts", *carry,
-        F.unix_micros("ts").alias("_ts_us"), attempt_kind().alias("_kind"))
-    out_schema = StructType(d.schema.fields + [StructField("status", StringType()),
-                                               StructField("window_count", IntegerType())])
-    hot = hot_clients(d, slice_rows)
-    if hot is None:
-        return _decide_by_client(d, out_schema, quota, window_micros).drop("_ts_us", "_kind")
-    normal = _decide_by_client(d.join(F.broadcast(hot), "client_id", "left_anti"),
-                               out_schema, quota, window_micros)
-    sliced = decide_hot_clients(d.join(F.broadcast(hot), "client_id"), out_schema, quota,
-                                window_micros, slice_rows, relay_slices)
-    return normal.unionByName(sliced).drop("_ts_us", "_kind")
-
-
-def _decide_by_client(d: DataFrame, out_schema: StructType, quota: int, window: int) -> DataFrame:
-    ordered = d.repartition("client_id").sortWithinPartitions("client_id", "_ts_us", "attempt_id")
-    return ordered.select(*[f.name for f in out_schema.fields[:-2]]).mapInArrow(
-        _fold(quota, window), out_schema)
-
-
-def hot_clients(d: DataFrame, slice_rows: int) -> DataFrame | None:
-    """Clients with more than `slice_rows` rows, as a small DataFrame, or None.
-    There are at most rows / slice_rows of them; beyond MAX_HOT_CLIENTS the
-    smaller ones stay on the per-client path, which is exact too."""
-    counts = d.groupBy("client_id").agg(F.count(F.lit(1)).alias("_n"))
-    rows = (counts.where(F.col("_n") > slice_rows).orderBy(F.col("_n").desc())
-            .limit(MAX_HOT_CLIENTS).collect())
-    if not rows:
-        return None
-    spark = d.sparkSession
-    return spark.createDataFrame([(r["client_id"], r["_n"]) for r in rows],
-                                 "client_id long, _n long")
-
-
-def decide_hot_clients(h: DataFrame, out_schema: StructType, quota: int, window: int,
-                       slice_rows: int, relay_slices: int = RELAY_SLICES) -> DataFrame:
-    """Decide the attempts of heavy clients by time slices.
-
-    1. The rows are range-partitioned by (client_id, ts, attempt_id) into
-       slices of about `slice_rows` rows, a parallel sort, and written to a
-       table in the checkpoint folder, partitioned by slice.
-    2. In parallel, each (slice, client) present gets one row holding its
-       candidate timestamps as a sorted array (at most `slice_rows` entries,
-       possibly none).
-    3. A relay walks the slices in order, `relay_slices` consecutive slices
-       per job, carrying per client only its last `quota` accepted
-       timestamps; it records the state each slice starts from.
-    4. All slices are then decided in parallel, each from its entry state.
-    """
-    spark = h.sparkSession
-    total = h.agg(F.count(F.lit(1))).first()[0]
-    n_slices = max(1, -(-total // slice_rows))
-    path = scratch_table_dir(spark, "quota-slices")
-    (h.repartitionByRange(n_slices, "client_id", "_ts_us", "attempt_id")
-     .withColumn("_slice", F.spark_partition_id())
-     .write.partitionBy("_slice").parquet(path))
-    stored = spark.read.parquet(path)
-    arrays_path = scratch_table_dir(spark, "quota-candidates")
-    candidate = F.when(F.col("_kind") == CANDIDATE, F.struct("_ts_us", "attempt_id"))
-    (stored.groupBy("_slice", "client_id")
-     .agg(F.array_sort(F.collect_list(candidate)).alias("c"))
-     .withColumn("_group", (F.col("_slice") / F.lit(relay_slices)).cast("int"))
-     .write.partitionBy("_group").parquet(arrays_path))
-    arrays = spark.read.parquet(arrays_path)
-    state: dict[int, list[int]] = {}
-    entries: dict[tuple[int, int], list[int]] = {}
-    for g in range(-(-n_slices // relay_slices)):
-        rows = (arrays.where(F.col("_group") == g).select("_slice", "client_id", "c")
-                .coalesce(1).sortWithinPartitions("_slice", "client_id"))
-        out = rows.mapInArrow(_relay(dict(state), quota, window),
-                              "_slice int, client_id long, accepted array<long>").collect()
-        for r in out:
-            if r["_slice"] < 0:
-                state[r["client_id"]] = list(r["accepted"])
-            elif r["accepted"]:
-                entries[(r["_slice"], r["client_id"])] = list(r["accepted"])
-    ordered = (stored.repartition(n_slices, "_slice")
-               .sortWithinPartitions("_slice", "client_id", "_ts_us", "attempt_id"))
-    cols = [f.name for f in out_schema.fields[:-2]]
-    return ordered.select("_slice", *cols).mapInArrow(
-        _fold(quota, window, entries=entries), out_schema)
-
-
-def _relay(start: dict, quota: int, window: int):
-    """Walk (slice, client) rows of sorted candidate arrays in slice order.
-    Emits each (slice, client) entry state, then each client's exit state
-    with slice -1."""
-    def run(batches):
-        state = {c: deque(v) for c, v in start.items()}
-        out_slice, out_client, out_acc = [], [], []
-        for batch in batches:
-            sl = batch.column("_slice").to_pylist()
-            cid = batch.column("client_id").to_pylist()
-            cands = batch.column("c")
-            for i in range(len(sl)):
-                carried = state.setdefault(cid[i], deque())
-                out_slice.append(sl[i])
-                out_client.append(cid[i])
-                out_acc.append(list(carried))
-                items = cands[i].values
-                ts = items.field("_ts_us").to_numpy(zero_copy_only=False).astype(np.int64)
-                aid = items.field("attempt_id").to_numpy(zero_copy_only=False)
-                keep = np.ones(len(aid), dtype=bool)
-                keep[1:] = aid[1:] != aid[:-1]
-                decide_run(ts[keep], np.full(int(keep.sum()), CANDIDATE, dtype=np.int8),
-                           carried, quota, window)
-        for c, carried in state.items():
-            out_slice.append(-1)
-            out_client.append(c)
-            out_acc.append(list(carried))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_slice, pa.int32()), pa.array(out_client, pa.int64()),
-             pa.array(out_acc, pa.list_(pa.int64()))],
-            names=["_slice", "client_id", "accepted"])
-    return run
+    width = F.lit(window_micros)
+    t = F.col("_t")
+    slot = t - F.pmod(t, width)
+    recent = accepted_attempts(attempts, quota, window_micros) \
+        .withColumn("_slot", F.explode(F.array(slot, slot + width))) \
+        .groupBy("client_id", "_slot").agg(F.collect_list(F.struct("_t", "attempt_id")).alias("_recent"))
+    rows = (attempts.select("attempt_id", "client_id", "ts", *carry, attempt_kind().alias("_kind"),
+                            F.unix_micros("ts").alias("_t"))
+            .withColumn("_slot", slot).repartition("client_id", "_slot")
+            .dropDuplicates(["client_id", "_slot", "attempt_id"]))
+    inside = F.filter("_recent", lambda a: (a["_t"] > t - width) & (
+        (a["_t"] < t) | ((a["_t"] == t) & (a["attempt_id"] < F.col("attempt_id")))))
+    count = F.when(F.col("_recent").isNull(), 0).otherwise(F.size(inside))
+    status = (F.when(F.col("_kind") == SPAM, "spam").when(F.col("window_count") >= quota, "limited")
+              .when(F.col("_kind") == INVALID, "invalid").when(F.col("_kind") == FAILED, "failed")
+              .otherwise("accepted"))
+    return (rows.join(recent, ["client_id", "_slot"], "left").withColumn("window_count", count)
+            .select("attempt_id", "client_id", "ts", *carry, status.alias("status"), "window_count"))
 
 
 def trimmed_fields():

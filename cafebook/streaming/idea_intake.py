@@ -1,15 +1,17 @@
 """The idea-box intake as a stream, in arrival order, with per-client quota
 state kept across micro-batches and restarts.
 
-Attempts are grouped by client in each micro-batch and handed to
-`applyInPandasWithState`. The state of a client is small and bounded: the
-timestamps of its accepted attempts still inside the 24 hour window (at most
-5), the largest ts decided so far, and the latest arrival time with the ids
-decided at that time. Copies of an attempt are identical rows, arrival time
-included, so a copy that reaches a later batch matches one of those ids and is
-skipped; every other row is decided, even one that arrives out of order. A non-trap attempt stamped earlier than an
-attempt already decided for the client is 'late' and is not charged; no row
-is dropped for lateness, so there is no watermark and state has no timeout.
+A repeated delivery is dropped first, however much later it arrives: Spark
+keeps the ids seen so far in its keyed state. That state grows with the number
+of attempts, so long-running deployments should keep it on disk by setting
+spark.sql.streaming.stateStore.providerClass to the RocksDB provider.
+
+The new attempts of a micro-batch are then grouped by client and handed to
+`applyInPandasWithState`. The state of a client is small: its last accepted
+times (at most 5) and the largest ts decided so far. A non-trap attempt stamped
+earlier than an attempt already decided for the client is 'late' and is not
+charged; no row is dropped for lateness, so there is no watermark and state has
+no timeout.
 
 Each batch writes its decisions and the accepted ideas under its own batch
 folder, so replays after a restart overwrite instead of duplicating.
@@ -37,8 +39,6 @@ from .common import read_batches, read_stream, write_batch
 STATE = StructType([
     StructField("accepted", ArrayType(LongType())),
     StructField("max_ts", LongType()),
-    StructField("last_recv", LongType()),
-    StructField("last_ids", ArrayType(LongType())),
 ])
 
 DECISION = StructType([
@@ -66,21 +66,9 @@ def decide_group(key, frames: Iterator[pd.DataFrame], state: GroupState):
     'late' is a prefix test: a non-trap attempt stamped before the largest ts
     decided so far. The other attempts are in time order among themselves, so
     they go through the same acceptance walk as the batch job."""
-    if state.exists:
-        accepted, max_ts, last_recv, last_ids = state.get
-        accepted, last_ids = list(accepted or []), set(last_ids or [])
-    else:
-        accepted, max_ts, last_recv, last_ids = [], None, None, set()
+    accepted, max_ts = state.get if state.exists else ([], None)
     pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.drop_duplicates("attempt_id").sort_values(["recv_us", "attempt_id"], kind="stable")
-    if last_recv is not None and last_ids:
-        # A copy is identical to its original, arrival time included, so a
-        # copy of an attempt decided in an earlier batch can only carry the
-        # latest arrival time seen; ids at that time are kept in the state.
-        repeat = (pdf["recv_us"] == last_recv) & pdf["attempt_id"].isin(last_ids)
-        pdf = pdf[~repeat.to_numpy()]
-    if pdf.empty:
-        return
+    pdf = pdf.sort_values(["recv_us", "attempt_id"], kind="stable")
     ts = pdf["ts_us"].to_numpy(dtype=np.int64)
     trap = pdf["trap"].to_numpy(dtype=bool)
     floor = np.iinfo(np.int64).min if max_ts is None else max_ts
@@ -89,18 +77,12 @@ def decide_group(key, frames: Iterator[pd.DataFrame], state: GroupState):
     kind = np.where(trap, SPAM, np.where(pdf["missing"].to_numpy(dtype=bool), INVALID,
                                          np.where(pdf["insert_ok"].to_numpy(dtype=bool),
                                                   CANDIDATE, FAILED))).astype(np.int8)
-    carried = deque(accepted)
+    carried = deque(accepted or [])
     on_time = np.flatnonzero(~late)
     status = np.full(len(ts), "late", dtype=object)
     codes, _ = decide_run(ts[on_time], kind[on_time], carried, QUOTA, WINDOW_MICROS)
     status[on_time] = STATUS_NAMES[codes]
-    newest = int(pdf["recv_us"].max())
-    at_newest = set(pdf.loc[pdf["recv_us"] == newest, "attempt_id"].astype("int64").tolist())
-    if last_recv is not None and last_recv == newest:
-        at_newest |= last_ids
-    elif last_recv is not None and last_recv > newest:
-        newest, at_newest = last_recv, last_ids
-    state.update((list(carried), int(max(floor, ts.max())), newest, sorted(at_newest)))
+    state.update((list(carried), int(max(floor, ts.max()))))
     out = pdf[["attempt_id", "client_id", "ts", "received_at"]].copy()
     out["status"] = status
     for c in ("pseudo", "idee", "contact"):
@@ -128,7 +110,7 @@ def run_idea_stream(spark: SparkSession, source_folder: str, out_dir: str,
             batch.unpersist()
 
     src = _prepared(read_stream(spark, source_folder, "idea_attempts", max_files_per_trigger))
-    decided = src.groupBy("client_id").applyInPandasWithState(
+    decided = src.dropDuplicates(["attempt_id"]).groupBy("client_id").applyInPandasWithState(
         decide_group, DECISION, STATE, "append", GroupStateTimeout.NoTimeout)
     q = (decided.writeStream.foreachBatch(sink)
          .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))

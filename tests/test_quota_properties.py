@@ -67,23 +67,11 @@ def test_state_carries_across_small_batches(spark, odd):
     assert as_multiset(got) == as_multiset(want), diff(got, want)
 
 
-def test_heavy_clients_decided_by_slices(spark, sf001, odd):
-    """With a small slice size the heavy clients go through the sliced path;
-    the decisions must not change."""
+def test_carried_fields_ride_along(spark, odd):
     from cafebook.operators import quota
     from cafebook.sources.tables import read_table
-    for root, rows, group in ((sf001, 60, 64), (odd, 25, 2), (odd, 7, 3)):
-        got = quota.decide_attempts(read_table(spark, root, "idea_attempts"), slice_rows=rows,
-                                    relay_slices=group) \
-            .select("attempt_id", "client_id", "ts", "status", "window_count").collect()
-        want = brute.admit(brute.load(root, "idea_attempts"))
-        assert as_multiset(got) == as_multiset(want), diff(got, want)
-
-
-def test_sliced_path_carries_fields(spark, odd):
-    from cafebook.operators import quota
-    from cafebook.sources.tables import read_table
-    a = read_table(spark, odd, "idea_attempts")
-    full = quota.decide_attempts(a, carry=["pseudo", "received_at"]).collect()
-    sliced = quota.decide_attempts(a, carry=["pseudo", "received_at"], slice_rows=25).collect()
-    assert as_multiset(full) == as_multiset(sliced)
+    rows = quota.decide_attempts(read_table(spark, odd, "idea_attempts"),
+                                 carry=["pseudo", "received_at"]).collect()
+    given = {r["attempt_id"]: r for r in brute.load(odd, "idea_attempts")}
+    assert len(rows) == len(given)
+    assert all(r["pseudo"] == given[r["attempt_id"]]["pseudo"] for r in rows)

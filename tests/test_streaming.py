@@ -146,3 +146,16 @@ def test_idea_stream_out_of_order_files(spark, odd):
     pieces = [t.slice(0, cuts[0]), t.slice(cuts[0], cuts[1] - cuts[0]), t.slice(cuts[1])]
     got = [r["attempt_id"] for r in _stream_pieces(spark, pieces, [0, 2], [1])]
     assert sorted(got) == sorted(set(ids))
+
+
+def test_idea_stream_copies_several_batches_apart(spark, odd):
+    """Attempts delivered again long after, in the opposite order, change nothing."""
+    t = _sorted_attempts(odd)
+    third = len(t) // 3
+    again = t.slice(0, 50).take(list(range(49, -1, -1)))
+    got = _stream_pieces(spark, [t.slice(0, third), t.slice(third, third), t.slice(2 * third), again],
+                         [0, 1], [2, 3])
+    got = [tuple(r[c] for c in ("attempt_id", "client_id", "ts", "received_at", "status"))
+           for r in got]
+    want = brute.intake_stream(brute.load(odd, "idea_attempts"))
+    assert as_multiset(got) == as_multiset(want), diff(got, want)
