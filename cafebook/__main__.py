@@ -15,9 +15,11 @@ import argparse
 import inspect
 import sys
 
-from .plans import access, calendar, community, ideas, memberships, models, pages, sessions, streams
+from .plans import (access, calendar, community, ideas, memberships, models, pages, register,
+                    sessions, streams)
 
-MODULES = (calendar, sessions, access, memberships, ideas, pages, community, models, streams)
+MODULES = (calendar, sessions, access, memberships, register, ideas, pages, community, models,
+           streams)
 
 
 def jobs() -> dict:

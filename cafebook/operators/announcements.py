@@ -130,3 +130,34 @@ def site_activity(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
         F.coalesce("sessions", zero).alias("sessions"),
         F.coalesce("announced", zero).alias("announced"),
         F.coalesce("dismissing", zero).alias("dismissing"))
+
+
+def with_next_dismissed(visits: DataFrame) -> DataFrame:
+    """session_id, site_id and `next`: the dismissed list of the client's next
+    session, in a struct that is null when there is none. The next session is
+    looked up within the day first, then among the first sessions of later days."""
+    v = visits.select("session_id", "site_id", "client_id", "started_at",
+                      F.to_date("started_at").alias("_day"), F.struct("dismissed").alias("_list"))
+    order = F.struct("started_at", "session_id")
+    days = v.groupBy("client_id", "_day").agg(F.min_by("_list", order).alias("_first"))
+    later = Window.partitionBy("client_id").orderBy("_day")
+    days = days.select("client_id", "_day", F.lead("_first").over(later).alias("_later"))
+    today = Window.partitionBy("client_id", "_day").orderBy("started_at", "session_id")
+    v = v.withColumn("_today", F.lead("_list").over(today))
+    return v.join(days, ["client_id", "_day"]).select(
+        "session_id", "site_id", F.coalesce("_today", "_later").alias("next"))
+
+
+def announcement_conversion(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
+                            days: int = HORIZON_DAYS) -> DataFrame:
+    """Per event that some session saw first: those sessions, how many have a
+    next session of the same client, and in how many of these the event had
+    been dismissed."""
+    seen = next_announcement(visits, cal, tz, days).join(with_next_dismissed(visits), "session_id")
+    dismissed = F.exists(F.coalesce("next.dismissed", F.array().cast("array<string>")),
+                         lambda x: x.eqNullSafe(F.col("id")))
+    counts = seen.groupBy("src_file", "src_pos", "site_id", "id", "event_date").agg(
+        F.count(F.lit(1)).alias("first_sessions"), F.count("next").alias("returning"),
+        F.count_if(F.col("next").isNotNull() & dismissed).alias("converted"))
+    return counts.withColumn("rate", F.when(F.col("returning") > 0,
+                                            F.col("converted") / F.col("returning")))

@@ -137,3 +137,39 @@ def quota_pressure(decided: DataFrame) -> DataFrame:
         F.max("window_count").alias("peak_window"),
         F.count_if(F.col("status") == "limited").alias("limited"),
         F.min(F.when(F.col("status") == "limited", F.col("ts"))).alias("first_limited_at"))
+
+
+STATUSES = ["accepted", "limited", "spam", "invalid", "failed"]
+
+
+def funnel_by_site(decided: DataFrame, visits: DataFrame, tz: str = PARIS) -> DataFrame:
+    """Per site and month: sessions, sessions that sent an idea, and what became
+    of the attempts. An attempt belongs to the client's latest visit before it.
+
+    Visits and attempts of a client are put in one order. The latest visit is a
+    running maximum, taken over the client's earlier days and then within the
+    day, so that a busy client is shared by several tasks."""
+    visit = F.struct("started_at", "session_id", "site_id")
+    events = visits.select("client_id", F.col("started_at").alias("_at"), visit.alias("_visit"),
+                           F.lit(None).cast("string").alias("status")).unionByName(
+        decided.select("client_id", F.col("ts").alias("_at"), "status"), allowMissingColumns=True) \
+        .where(F.col("client_id").isNotNull()).withColumn("_day", F.to_date("_at"))
+    earlier_days = Window.partitionBy("client_id").orderBy("_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    until_now = Window.partitionBy("client_id", "_day").orderBy("_at").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    days = events.groupBy("client_id", "_day").agg(F.max("_visit").alias("_last")).select(
+        "client_id", "_day", F.max("_last").over(earlier_days).alias("_before"))
+    traced = (events.withColumn("_today", F.max("_visit").over(until_now))
+              .where(F.col("status").isNotNull()).join(days, ["client_id", "_day"])
+              .withColumn("_visit", F.coalesce("_today", "_before")))
+    sent = traced.groupBy(F.col("_visit.site_id").alias("site_id"),
+                          F.trunc(local_date("_at", tz), "month").alias("month")).agg(
+        F.count_distinct("_visit.session_id").alias("sending_sessions"),
+        F.count(F.lit(1)).alias("attempts"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
+    sessions = visits.groupBy("site_id", F.trunc(local_date("started_at", tz), "month")
+                              .alias("month")).agg(F.count(F.lit(1)).alias("sessions"))
+    counts = ["sessions", "sending_sessions", "attempts", *STATUSES]
+    return sessions.unionByName(sent, allowMissingColumns=True).groupBy("site_id", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])

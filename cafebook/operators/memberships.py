@@ -20,6 +20,9 @@ EMAIL_SHAPE = rf"^[^{WS_CLASS}@]+@[^{WS_CLASS}@]+\.[^{WS_CLASS}@]+\z"
 # Form length caps, in UTF-16 code units; exceeding one is only a warning.
 LENGTH_CAPS = [("prenom", 50), ("nom", 50), ("email", 100), ("telephone", 20), ("adresse", 150)]
 
+IDEA_LENGTH_CAPS = [("pseudo", 50), ("idee", 500), ("contact", 100)]
+BIRTH_YEARS = (1900, 2015)
+
 MEMBER_COLUMNS = ["attempt_id", "prenom", "nom", "email", "telephone", "adresse",
                   "annee_naissance"]
 
@@ -77,6 +80,22 @@ def length_warnings(df: DataFrame) -> DataFrame:
                     F.col("w.cap").cast("int").alias("cap")))
 
 
+def form_warnings(ideas: DataFrame, signups: DataFrame) -> DataFrame:
+    """One row per value outside what the forms allow: idea texts that are too
+    long and birth years out of range. These are reports; no attempt is refused."""
+    def outside(form, rows, fields):
+        values = F.explode(F.array(*[F.struct(
+            F.lit(name).alias("field"), value.cast("int").alias("value"), F.lit(low).alias("low"),
+            F.lit(high).alias("high")) for name, value, low, high in fields])).alias("w")
+        return rows.select(F.lit(form).alias("form"), "attempt_id", values) \
+            .select("form", "attempt_id", "w.*").where(~F.col("value").between(F.col("low"), F.col("high")))
+
+    texts = [(name, js_utf16_length(js_trim(name)), 0, cap) for name, cap in IDEA_LENGTH_CAPS]
+    year = [("annee_naissance", leading_int(js_trim("annee_naissance")), *BIRTH_YEARS)]
+    return outside("idea", ideas, texts).dropDuplicates(["attempt_id", "field"]).unionByName(
+        outside("membership", signups, year))
+
+
 def decide(attempts: DataFrame) -> DataFrame:
     """Non-trap attempts with their errors, validity and normalized fields."""
     kept = drop_trap_hits(attempts)

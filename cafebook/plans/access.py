@@ -25,3 +25,9 @@ def access_audit_by_day(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymize(spark: SparkSession, root: str) -> DataFrame:
     m = read_table(spark, root, "memberships").select("id", "email")
     return access.pseudonymize(m, "email", EMAIL_SALT, "email_digest")
+
+
+def access_code_guessing(spark: SparkSession, root: str) -> DataFrame:
+    return access.code_guessing(read_table(spark, root, "access_attempts"),
+                                read_table(spark, root, "credentials"),
+                                read_table(spark, root, "visits"), ACCESS_SALT)

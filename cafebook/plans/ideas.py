@@ -102,3 +102,8 @@ def idea_wall(spark: SparkSession, root: str) -> DataFrame:
 
 def quota_pressure_by_client_day(spark: SparkSession, root: str) -> DataFrame:
     return idea_ops.quota_pressure(quota.decide_attempts(_attempts(spark, root)))
+
+
+def idea_funnel_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return idea_ops.funnel_by_site(quota.decide_attempts(_attempts(spark, root)),
+                                   read_table(spark, root, "visits"))

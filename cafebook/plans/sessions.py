@@ -76,3 +76,7 @@ def filter_by_level(spark: SparkSession, root: str) -> DataFrame:
 def session_access_state(spark: SparkSession, root: str) -> DataFrame:
     return state.session_access_state(read_table(spark, root, "visits"),
                                       read_table(spark, root, "state_changes"))
+
+
+def announcement_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return ann.announcement_conversion(*_vc(spark, root), TZ, HORIZON_DAYS)

@@ -8,6 +8,24 @@ import pytest
 from tests.registry import JOBS
 
 OUTPUTS = {
+    "access_code_guessing": (
+        "client_id bigint, sessions bigint, attempts bigint, refused bigint, longest_run bigint, "
+        "run_before_grant bigint"),
+    "announcement_conversion": (
+        "src_file string, src_pos bigint, site_id bigint, id string, event_date date, "
+        "first_sessions bigint, returning bigint, converted bigint, rate double"),
+    "form_limit_warnings": (
+        "form string, attempt_id bigint, field string, value int, low int, high int"),
+    "idea_funnel_by_site": (
+        "site_id bigint, month date, sessions bigint, sending_sessions bigint, attempts bigint, "
+        "accepted bigint, limited bigint, spam bigint, invalid bigint, failed bigint"),
+    "member_dashboard": "measure string, value string, members bigint",
+    "member_data_retention": (
+        "id bigint, group_id bigint, left_on date, delete_on date, status string"),
+    "member_register_sync": (
+        "group_id bigint, prenom string, nom string, email string, telephone string, "
+        "adresse string, annee_naissance int, first_signup timestamp, last_signup timestamp, "
+        "signups bigint, pending bigint, action string"),
     "access_audit_by_day": (
         "day date, attempts bigint, blank bigint, granted_1 bigint, granted_2 bigint, "
         "refused bigint, sessions bigint"),
