@@ -22,6 +22,19 @@ def read_documents(spark: SparkSession, root: str, name: str = "documents") -> D
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def with_own_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame],
+                     needs: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """The rows of work(docs) with exactly the columns of `docs`.
+
+    `work` sees the `needs` columns; all others travel as one, so none can
+    clash with a column that an operator adds, whatever its name."""
+    others = [c for c in docs.columns if c not in needs]
+    held = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(others)])
+    done = work(docs.select(*needs, held.alias("_others")))
+    return done.select(*[F.col("_others").getField(str(others.index(c))).alias(c) if c in others else F.col(c)
+                         for c in docs.columns])
+
+
 def mark_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
     """Add `listed`: false only for rows whose key is not in that column of
     `listed`.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import cut_lineage
-from .batches import map_texts, read_documents, share, text_bytes
+from .batches import map_texts, read_documents, share, text_bytes, with_own_columns
 from .wordhash import RunHasher, find_words, lower_ascii, sequence_hashes
 
 #: Bytes of benchmark text that one pass over the documents looks for. A larger
@@ -151,8 +151,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    clean = find_contamination(docs, benchmark, window).where("n_hit = 0")
-    return clean.select(*[c for c in docs.columns if c in clean.columns])
+    return with_own_columns(docs, lambda rows: find_contamination(rows, benchmark, window).where("n_hit = 0"))
 
 
 def contamination_table(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.storage import saved
-from .batches import map_texts, mark_listed, read_documents, split_batch, text_bytes
+from .batches import map_texts, mark_listed, read_documents, split_batch, text_bytes, with_own_columns
 from .wordhash import RunHasher, find_words, lower_ascii, mix, sequence_hashes
 
 #: A matrix block holds about so many n-grams; each document counts as DOC_COST
@@ -244,9 +244,13 @@ def keep_first_of_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = saved(near_duplicates(docs, words, percent), "groups")
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
     several = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    marked = mark_listed(docs, "doc_id", copies.union(several))
-    unsure = marked.where("listed").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return marked.where("not listed").unionByName(unsure).select(*docs.columns)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        marked = mark_listed(rows, "doc_id", copies.union(several))
+        unsure = marked.where("listed").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+        return marked.where("not listed").unionByName(unsure)
+
+    return with_own_columns(docs, keep)
 
 
 def near_duplicate_table(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import map_texts, read_documents, share, text_bytes
+from .batches import map_texts, read_documents, share, text_bytes, with_own_columns
 from .wordhash import lower_ascii
 
 #: Bytes of text per language that the statistics are learned from; the
@@ -186,6 +186,12 @@ def identify(docs: DataFrame, trees: ContextTrees, carry: list[str]) -> DataFram
     return out
 
 
+def keep_determined(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+    """The documents whose language can be told, with their own columns."""
+    return with_own_columns(docs, lambda rows: identify(rows, trees, rows.columns).where(
+        F.col("lang_pred") != UNDETERMINED))
+
+
 def held_out(parts: int, part: int):
     """Whether crc32 of the doc_id as text leaves `part` when divided by `parts`."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,13 @@ from .batches import map_texts, read_documents, split_batch, text_bytes
 
 DIMENSIONS, BITS, BINS = 4, 12, 256
 #: How the vocabulary's texts are split before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 SEPARATOR, END_OF_TEXT = 0, "<|endoftext|>"
+#: Longer texts are cut where a long run of white space ends, since the splitting pattern
+#: cannot step back over a million characters. It would split there anyway. The classes
+#: are the pattern's white space, which leaves out four control characters.
+LONG_TEXT = 500_000
+AFTER_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f]{1000})(?=[^\S\x1c-\x1f](?!<\|endoftext\|>)[\S\x1c-\x1f])")
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -86,6 +92,11 @@ def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(merges)})
 
 
+def encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    parts = AFTER_SPACE.split(text) if len(text) > LONG_TEXT else [text]
+    return [i for part in parts for i in tokenizer.encode(part, allowed_special="all")]
+
+
 def pack_documents(docs: DataFrame, rank_file: str, length: int = 1024) -> DataFrame:
     """Pieces of documents in sequences of at most `length` tokens.
 
@@ -113,8 +124,7 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = 1024) -> DataF
             for part in split_batch(batch, "text"):
                 pieces = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = tokenizer.encode(text or "", allowed_special="all")
-                    ids = np.array([*ids, SEPARATOR], "<u4").tobytes()
+                    ids = np.array([*encode(tokenizer, text or ""), SEPARATOR], "<u4").tobytes()
                     at, end = 0, len(ids) // 4
                     while at < end:
                         if filled == length:

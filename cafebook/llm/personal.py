@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import saved
-from .batches import read_documents
+from .batches import read_documents, with_own_columns
 from .spans import SPAN, count_kind, spans_text
 
 PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -197,12 +197,15 @@ def mask(text: Column, spans: Column) -> Column:
 def mask_personal_data(docs: DataFrame, judge: CandidateJudge) -> DataFrame:
     """The documents with personal data in `text` masked; n_chars, where there is such a
     column, follows the text."""
-    found = find_personal_data(docs, judge)
-    changed = found.withColumn("text", mask(F.col("text"), F.col("spans")))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(
-            F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    counted = "n_chars" in docs.columns
+
+    def change(rows: DataFrame) -> DataFrame:
+        found = find_personal_data(rows, judge)
+        changed = found.withColumn("text", mask(F.col("text"), F.col("spans")))
+        return changed if not counted else changed.withColumn("n_chars", F.when(
+            F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+
+    return with_own_columns(docs, change, ["text", "n_chars"] if counted else ["text"])
 
 
 def personal_data_table(spark: SparkSession, root: str) -> DataFrame:

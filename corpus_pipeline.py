@@ -20,8 +20,7 @@ from cafebook.sources.storage import saved
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and those
     without letters."""
-    found = language.identify(docs, language.train(docs), docs.columns)
-    return found.where(found["lang_pred"] != language.UNDETERMINED).select(*docs.columns)
+    return language.keep_determined(docs, language.train(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

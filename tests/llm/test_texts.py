@@ -1,11 +1,13 @@
 """The text operators on small made-up documents, against plain Python."""
 
 import hashlib
+import os
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cafebook.llm import (decontamination, fingerprint, jaccard, language, packing, personal, quality,
                           repeats, secrets, sharding)
@@ -139,6 +141,37 @@ def test_fingerprints_of_successors(docs, empty):
     assert fingerprint.compare_with_successors(empty).count() == 0
 
 
+def test_stages_keep_columns_named_like_their_own(spark, docs):
+    names = ["listed", "items", "hits", "spans", "proposed", "strict", "lang_pred", "score", "has_letter", "a.b"]
+    rows = docs.select("doc_id", "text", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names],
+                       F.length("text").alias("n_chars"))
+    trees = language.train(rows.withColumn("lang", F.lit("xx")))
+    bench = spark.createDataFrame([("a", "one two")], "item_id string, text string")
+    dropped = {"language": {1, 2, 3}, "near": {5, 6}, "benchmark": {7}, "personal": set()}
+    for stage, kept in {
+            "language": language.keep_determined(rows, trees), "near": jaccard.keep_first_of_groups(rows),
+            "benchmark": decontamination.remove_contaminated(rows, bench),
+            "personal": personal.mask_personal_data(rows, personal.CandidateJudge(rows))}.items():
+        assert kept.dtypes == rows.dtypes, stage
+        found = kept.collect()
+        assert {r["doc_id"] for r in found} == {*range(1, 12), None} - dropped[stage], stage
+        assert all(r[n] == (f"{n}{r['doc_id']}" if r["doc_id"] else None) for r in found for n in names), stage
+
+
+def test_texts_cut_in_long_white_space_have_the_same_tokens(monkeypatch):
+    folder, rng = os.environ["TOKENIZER_DIR"], np.random.default_rng(1)
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        tokenizer = packing.load_tokenizer(file.read())
+    long = "x" + " " * 600_000 + "word" + "\n" * 600_000
+    assert tokenizer.decode(packing.encode(tokenizer, long)) == long
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    monkeypatch.setattr(packing, "LONG_TEXT", 0)
+    parts = [" ", "\n", "a", "b1", "!", "'s", " " * 1003, "\n" * 1001, "\x1c", "\u3000", "é", "<|endoftext|>"]
+    for _ in range(500):
+        text = "".join(rng.choice(parts, rng.integers(12)))
+        assert packing.encode(tokenizer, text) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_language_and_quality_on_held_out_text(spark, docs):
     rng = np.random.default_rng(1)
     kinds = {"xx": "the of and in to is".split(), "yy": "der die und das ist zu".split()}
