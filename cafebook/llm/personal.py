@@ -23,7 +23,7 @@ from ..sources.storage import saved
 from .batches import read_documents, with_own_columns
 from .spans import SPAN, count_kind, spans_text
 
-PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+PART = r"(?:0+(?=[0-9]))?(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 def _digits(text: Column) -> Column:

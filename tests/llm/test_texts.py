@@ -127,6 +127,17 @@ def test_spans_of_secrets_and_personal_data(spark, docs, empty):
     assert personal.find_personal_data(empty, personal.CandidateJudge(empty)).count() == 0
 
 
+def test_network_addresses_with_zero_parts(spark):
+    # Made-up addresses.
+    real = ["10.0.0.1", "0.0.0.0", "001.2.3.4", "127.0.0.1", "192.168.000.012", "255.255.255.255"]
+    other = ["256.0.0.1", "10.0.0.0256", "1.2.3", "1.2.3.4.5.6.7.999", "0.0.0.1000"]
+    d = spark.createDataFrame([(t,) for t in real + other], "text string")
+    found = {r[0]: [(s["kind"], s["start"], s["end"]) for s in r[1]]
+             for r in d.select("text", personal.strict_spans(F.col("text"))).collect()}
+    assert {t: found[t] for t in real} == {t: [("ip", 0, len(t))] for t in real}
+    assert [found[t] for t in other] == [[], [], [], [("ip", 0, 7)], []]
+
+
 def test_fingerprints_of_successors(docs, empty):
     rows = fingerprint.compare_with_successors(docs).collect()
     assert len(rows) == docs.count()
