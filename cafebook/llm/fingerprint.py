@@ -1,6 +1,6 @@
 """Merkle fingerprints of documents.
 
-A text is a tree: phrases make up paragraphs (lines), paragraphs make up
+A text is a tree: words make up paragraphs (lines), paragraphs make up
 sections, sections the root. Every node's hash is made from its children's, so
 equal roots mean equal texts and differing branches show where two texts
 differ. Sections end where a paragraph's hash says so, or at an empty line, so
@@ -10,40 +10,53 @@ an edit does not move the borders after it.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import read_documents, split_batch
 
-#: In texts shorter than this a leaf is a word, not a phrase.
-SHORT_TEXT = 512
-PHRASES = re.compile(r"[^.,;:!?|]{1,48}[^.,;:!?|\s]*[.,;:!?|]*\s*|[.,;:!?|]+\s*")
-WORDS = re.compile(r"\s*\S+\s*")
+#: A leaf: a word with what follows it up to the next one.
+WORDS = re.compile(r"\w+\W*|\W+")
 #: One paragraph in so many ends a section.
 SECTION_PARAGRAPHS = 8
+#: Hashes are kept for this many leaves of at most so many characters.
+KEPT_LEAVES, KEPT_LENGTH = 1 << 17, 32
+
+
+class LeafHashes(dict):
+    """The hash of each leaf; those of short leaves are kept."""
+
+    def __missing__(self, leaf: str) -> bytes:
+        found = blake2b(leaf.encode(), digest_size=16).digest()
+        if len(leaf) <= KEPT_LENGTH and len(self) < KEPT_LEAVES:
+            self[leaf] = found
+        return found
+
+
+LEAF_HASHES = LeafHashes()
 
 
 def fingerprint(text: str) -> str:
     """`root;section:leaf leaf leaf;section:...` in hex: 32 digits for the root,
     16 for a section, 6 for a leaf."""
-    leaves = WORDS if len(text) < SHORT_TEXT else PHRASES
-    sections, nodes, shown = [], b"", []
+    sections, nodes, below = [], b"", []
 
     def close() -> None:
-        nonlocal nodes, shown
-        sections.append((blake2b(nodes, digest_size=16).digest(), "".join(shown)))
-        nodes, shown = b"", []
+        nonlocal nodes, below
+        leaves = np.frombuffer(b"".join(below), np.uint8).reshape(-1, 16)[:, :3]
+        sections.append((blake2b(nodes, digest_size=16).digest(), leaves.tobytes().hex()))
+        nodes, below = b"", []
 
     for line in text.split("\n"):
-        hashes = [blake2b(x.encode(), digest_size=16).digest() for x in leaves.findall(line)]
-        node = blake2b(b"".join(hashes) or line.encode(), digest_size=16).digest()
+        hashes = b"".join(map(LEAF_HASHES.__getitem__, WORDS.findall(line)))
+        node = blake2b(hashes, digest_size=16).digest()
         nodes += node
-        shown += [h.hex()[:6] for h in hashes]
+        below.append(hashes)
         if node[0] % SECTION_PARAGRAPHS == 0 or not line:
             close()
     if nodes:
@@ -52,22 +65,27 @@ def fingerprint(text: str) -> str:
     return ";".join([root, *(f"{h.hex()[:16]}:{leaves}" for h, leaves in sections)])
 
 
-def sections_of(printed: str) -> list[tuple[str, list[str]]]:
-    parts = [x.split(":") for x in printed.split(";")[1:]]
-    return [(h, [x[i:i + 6] for i in range(0, len(x), 6)]) for h, x in parts]
+def sections_of(printed: str) -> list[tuple[str, str]]:
+    """Hash and leaves of each section."""
+    return [(x[:16], x[17:]) for x in printed.split(";")[1:]]
+
+
+def numbered_leaves(printed: str) -> np.ndarray:
+    """The leaves of a fingerprint in order of their hashes, equal ones told
+    apart by a running number."""
+    data = np.frombuffer(bytes.fromhex("".join(leaves for _, leaves in sections_of(printed))), np.uint8)
+    leaves = np.sort(data.reshape(-1, 3) @ np.array([1 << 16, 1 << 8, 1]))
+    return (leaves << 32) + np.arange(len(leaves)) - np.searchsorted(leaves, leaves)
 
 
 def likeness(a: str, b: str) -> float:
     """Twice the leaves that two fingerprints share over all their leaves; 1
-    for equal roots. Equal sections are not descended into."""
+    for equal roots."""
     if a[:32] == b[:32]:
         return 1.0
-    left, right = Counter(), Counter()
-    for printed, leaves in ((a, left), (b, right)):
-        for _, found in sections_of(printed):
-            leaves.update(found)
-    total = left.total() + right.total()
-    return min(2 * (left & right).total() / total, 1.0) if total else 0.0
+    left, right = numbered_leaves(a), numbered_leaves(b)
+    total = len(left) + len(right)
+    return 2 * len(np.intersect1d(left, right, assume_unique=True)) / total if total else 0.0
 
 
 def changed_sections(a: str, b: str) -> list[int]:

@@ -152,6 +152,15 @@ def test_fingerprints_of_successors(docs, empty):
     assert fingerprint.compare_with_successors(empty).count() == 0
 
 
+def test_cuts_of_one_text_are_alike_at_any_length():
+    text = made(np.random.default_rng(5), 3000)
+    for n in (40, 300, 511, 512, 513, 2000, 20000):
+        a, b = fingerprint.fingerprint(text[:n + 2]), fingerprint.fingerprint(text[:n])
+        assert fingerprint.likeness(a, b) > 0.7, n
+    a, b = fingerprint.fingerprint("a b a a "), fingerprint.fingerprint("a a c a ")
+    assert fingerprint.likeness(a, b) == 0.75
+
+
 def test_stages_keep_columns_named_like_their_own(spark, docs):
     names = ["listed", "items", "hits", "spans", "proposed", "strict", "lang_pred", "score", "has_letter", "a.b"]
     rows = docs.select("doc_id", "text", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names],
