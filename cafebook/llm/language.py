@@ -107,7 +107,7 @@ class ContextTrees:
                           self.node[context[kept]] - size * size, last[kept], n[kept])
         chance = np.concatenate([shorter, longest], 1)
         self.bits = np.ascontiguousarray(
-            -np.log2(chance).reshape(langs, -1).T.astype(np.float32))
+            -np.log2(chance).reshape(langs, chance.shape[1] * size).T.astype(np.float32))
         self.size = size
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -187,7 +187,10 @@ def identify(docs: DataFrame, trees: ContextTrees, carry: list[str]) -> DataFram
 
 
 def keep_determined(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """The documents whose language can be told, with their own columns."""
+    """The documents whose language can be told, with their own columns; when no
+    language was learned, those with letters."""
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return with_own_columns(docs, lambda rows: identify(rows, trees, rows.columns).where(
         F.col("lang_pred") != UNDETERMINED))
 

@@ -208,6 +208,17 @@ def test_language_and_quality_on_held_out_text(spark, docs):
     assert scored.where("predicted != int(lang = 'xx')").count() == 0
 
 
+def test_without_labelled_text_no_language_is_told_and_none_dropped(spark, docs, empty):
+    for labelled in (empty.withColumn("lang", F.lit("xx")), docs.withColumn("lang", F.lit(None).cast("string"))):
+        trees = language.train(labelled)
+        told = language.identify(docs, trees, ["doc_id"])
+        assert {(r["lang_pred"], r["score"]) for r in told.collect()} == {("und", 0.0)}
+        assert told.count() == docs.count()
+        kept = language.keep_determined(docs, trees)
+        assert kept.dtypes == docs.dtypes
+        assert {r["doc_id"] for r in kept.collect()} == {*range(4, 12), None}
+
+
 def test_words_match_the_pattern():
     import pyarrow as pa
     text = "A b\x0bc  D\n　é"
