@@ -4,8 +4,8 @@ Strict patterns find e-mail and network addresses, card and phone numbers.
 Looser generators propose further spans, which may overlap; boosted trees judge
 each by its format and the words before it, and a threshold set on documents
 the trees have not seen selects those to mask as well. The trees learn from
-the strict finds but are not shown what the strict patterns test for, so
-they recognise like data in other spellings.
+the strict finds written in other spellings, and from dates, prices and other
+numbers and phrases written in their places.
 
 Everything runs as column expressions, the trees included.
 """
@@ -45,11 +45,18 @@ PATTERNS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 #: Generators of further candidates.
 PROPOSALS = {
     "number": (r"[0-9(][0-9() ./-]{5,}[0-9]", "[0-9]"),
-    "contact": (r"[A-Za-z0-9._-]{1,64}+ ?[\[(]?(?:@|\bat\b)[\])]? ?[A-Za-z0-9-]{2,64}+ ?(?:\.|[\[(]?\bdot\b[\])]?) ?[a-z]{2,}",
+    "contact": (r"[A-Za-z0-9._-]{1,64}+ ?[\[(]?(?:@|\bat\b)[\])]? ?[A-Za-z0-9-]{2,64}+(?: ?(?:\.|[\[(]?\bdot\b[\])]?) ?[a-z][a-z0-9-]++)++",
                 r"@|\bdot\b"),
 }
 KINDS = [*PATTERNS, *PROPOSALS]
 CONTEXT = 24
+#: Made-up numbers and phrases that the generators propose but that are no personal data.
+OTHER = {
+    "phone": ["2024-05-17", "17.05.2024", "17/05/2024", "2024-05-17 10", "1990-1995", "1990 - 1995", "1.250.000",
+              "12 500 000", "1 250 000 000", "1250000", "1250.75", "19.99 - 24.99", "978-3-16-148410-0", "9876543210",
+              "1234567890123456", "192.168.17.12", "10.0.0.1"],
+    "email": ["look at this. then", "arrived at noon. the", "us at example.com", "at home at last. and", "sold at 12.an"],
+}
 CANDIDATE = "struct<start:int,end:int,kind:string,features:array<double>>"
 #: Documents with candidates that the trees learn from, chosen by a hash of doc_id.
 TRAINING_DOCUMENTS = 20_000
@@ -95,6 +102,7 @@ def features(match: Column, gap: Column, kind: str) -> Column:
         F.lit(list(PROPOSALS).index(kind)), F.length(match), count("0-9"), count(" "), count("."), count(r"\-"),
         count("()"), count("a-zA-Z"), count("@"), F.length(F.regexp_extract(match, "^[0-9]+", 0)),
         F.length(F.regexp_extract(match, "[0-9]+$", 0)), before.rlike(r"[\p{L}0-9]$").cast("int"),
+        match.rlike(r"\bdot\b").cast("int"), count(r"\[\]"),
         hint("tel|phone|fax|call|mobil|móvil"), hint("mail|contact|kontakt|write"), hint("card|visa|account|iban|konto"))])
 
 
@@ -116,6 +124,37 @@ def with_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("strict", strict_spans(text)).withColumn("proposed", proposed_spans(text))
 
 
+def other_spellings(found: Column, kind: Column) -> Column:
+    """An e-mail address or phone number as the strict patterns do not find it."""
+    user, domain = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
+    local = F.regexp_replace(found, r"^\+[0-9]{1,3}(?![0-9])[ .-]*", "")
+    grouped = lambda by: F.regexp_replace(F.regexp_replace(local, r"^[^0-9]+", ""), "[^0-9]+", by)
+    return F.when(kind == "email", F.array(*[
+        F.concat(user, F.lit(at), F.replace(domain, F.lit("."), F.lit(dot)))
+        for at, dot in ((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("@", " dot "))])).otherwise(
+        F.array(F.substring(found, 2, 1000), F.concat(F.lit("00"), F.substring(found, 2, 1000)),
+                F.regexp_replace(local, r"^\+", ""), grouped("-"), grouped("."), grouped(" ")))
+
+
+def examples(found: DataFrame) -> DataFrame:
+    """Candidates (c) with label 1 for personal data and 0 for others, from the
+    strict finds of `found` (text, strict, half)."""
+    places = found.select("text", "half", F.explode(F.filter(
+        "strict", lambda s: s["kind"].isin(*OTHER))).alias("s"))
+    start, kind = F.col("s.start"), F.col("s.kind")
+    before = F.col("text").substr(F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
+    match = F.col("text").substr(start + 1, F.col("s.end") - start)
+    labelled = lambda texts, label: F.transform(texts, lambda t: F.struct(t.alias("text"), F.lit(label).alias("label")))
+    others = F.when(kind == "email", F.array(*map(F.lit, OTHER["email"]))).otherwise(
+        F.array(*map(F.lit, OTHER["phone"])))
+    written = places.select("half", before.alias("before"), F.explode(F.concat(
+        labelled(other_spellings(match, kind), 1.0), labelled(others, 0.0))).alias("x"))
+    # The end makes every generator look at the text and is in no candidate.
+    text = F.concat("before", "x.text", F.lit(" | @"))
+    return written.select("half", "before", "x.label", F.explode(proposed_spans(text)).alias("c")).where(
+        F.col("c.end") > F.length("before")).select("half", "label", "c")
+
+
 class CandidateJudge:
     """Boosted trees over candidate features and the score from which a
     candidate is masked; without enough examples, no candidate is."""
@@ -125,14 +164,14 @@ class CandidateJudge:
         doc = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
         numbered = docs.where(F.col("text").rlike("[0-9]{2}|@"))
         part = TRAINING_DOCUMENTS / max(numbered.count(), 1)
-        found = with_spans(numbered.where(doc < part).select("doc_id", "text"))
-        rows = saved(found.select("strict", F.explode("proposed").alias("c"), (doc * (1 << 20) % 2).alias("half")).select(
-            array_to_vector("c.features").alias("features"), F.col("c.features").alias("values"), "half",
-            overlaps(F.col("strict"), F.col("c")).cast("double").alias("label")), "candidates")
+        found = numbered.where(doc < part).select("doc_id", "text").withColumn("strict", strict_spans(F.col("text")))
+        rows = saved(examples(found.select("text", "strict", (doc * (1 << 20) % 2).alias("half"))).select(
+            array_to_vector("c.features").alias("features"), F.col("c.features").alias("values"), "half", "label"),
+            "candidates")
         kinds = {tuple(r) for r in rows.select("half", "label").distinct().collect()}
         if len(kinds) < 4:
             return
-        model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(rows.where("half = 0"))
+        model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(rows.where("half = 0"))
         self.trees = [(w, self._read(t._java_obj.rootNode() if hasattr(t, "_java_obj") else t._call_java("rootNode")))
                       for w, t in zip(model.treeWeights, model.trees)]
         scored = rows.where("half = 1").groupBy(F.round(self.score(F.col("values")), 2).alias("score")).agg(

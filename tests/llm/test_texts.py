@@ -138,6 +138,19 @@ def test_network_addresses_with_zero_parts(spark):
     assert [found[t] for t in other] == [[], [], [], [("ip", 0, 7)], []]
 
 
+def test_personal_data_in_other_spellings(spark):
+    # Made-up addresses and numbers; most are spelled loosely.
+    rng = np.random.default_rng(2)
+    loose = ["ann.lee at mail dot example dot org", "bob [at] example [dot] com", "(555) 555-0142", "555-555-0199"]
+    other = ["2023-11-04", "04.11.2023", "3.400.000", "1985-1991", "meet at noon. then"]
+    rows = [f"{made(rng, 5)} is +1 (555) 555-01{i % 90 + 10} {made(rng, 5)} u{i}@mail.example.org" for i in range(60)]
+    rows += [f"{made(rng, 5)} @ so {x}" for x in (loose + other) * 30]
+    d = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    masked = [r["text"] for r in personal.mask_personal_data(d, personal.CandidateJudge(d)).orderBy("doc_id").collect()]
+    ends = [t.split(" so ")[1] for t in masked[60:69]]
+    assert ends == ["[CONTACT]", "[CONTACT]", "[NUMBER]", "[NUMBER]", *other]
+
+
 def test_fingerprints_of_successors(docs, empty):
     rows = fingerprint.compare_with_successors(docs).collect()
     assert len(rows) == docs.count()
