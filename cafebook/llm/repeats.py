@@ -1,12 +1,12 @@
 """Removing long passages that occur more than once in a collection.
 
-Equal strings are found by prefix doubling in the manner of suffix sorting:
-positions are ranked by short strings first and then by pairs of longer ones to
-their left and right, and a position leaves the work as soon as its string is
-unique or known to be repeated past the threshold.
+Equal strings are found by sampled anchors and hashing: the text around equal
+anchors is hashed for long stretches of window starts first and then for ever
+shorter ones, and a stretch leaves the work as soon as its strings are all
+unique or known to be repeated.
 
-Ranking every byte position would shuffle many times the text, so only anchors
-are ranked: in every window of `length` bytes, the start of the short string
+Comparing every byte position would shuffle many times the text, so only anchors
+are compared: in every window of `length` bytes, the start of the short string
 with the least hash. The choice depends on nothing but the window, so two equal
 windows have their anchors at the same place, and no repeat is missed.
 """
