@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ideas as idea_ops
-from ..operators import quota
+from ..operators import quota, themes
 from ..sources.storage import new_run_dir, write_table
 from ..sources.tables import read_table
 
@@ -100,6 +100,10 @@ def idea_wall(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def idea_themes(spark: SparkSession, root: str) -> DataFrame:
+    return themes.idea_themes(read_table(spark, root, "ideas"))
+
+
 def quota_pressure_by_client_day(spark: SparkSession, root: str) -> DataFrame:
     return idea_ops.quota_pressure(quota.decide_attempts(_attempts(spark, root)))
 
