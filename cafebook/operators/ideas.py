@@ -3,12 +3,13 @@ reports over the attempt log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import local_date, long_date
 from ..functions.text import escape_html, is_blank, js_trim
 from .calendar import PARIS
+from .quota import QUOTA, WINDOW_MICROS
 from .ranking import global_row_number
 
 
@@ -139,6 +140,35 @@ def quota_pressure(decided: DataFrame) -> DataFrame:
         F.min(F.when(F.col("status") == "limited", F.col("ts"))).alias("first_limited_at"))
 
 
+def person_of(contact: Column) -> Column:
+    """Who a contact stands for: a phone number by its digits, all else in lower case."""
+    written = F.lower(js_trim(contact))
+    digits = F.regexp_replace(written, "[^0-9]", "")
+    return F.when(~F.contains(written, F.lit("@")) & (F.length(digits) >= 9), digits).otherwise(written)
+
+
+def contacts_over_quota(decided: DataFrame, quota: int = QUOTA, window_micros: int = WINDOW_MICROS) -> DataFrame:
+    """People with more accepted ideas in 24 hours than one browser may send: the
+    largest such span, when it starts, and from how many browsers it came.
+
+    An attempt's span reaches into the next day at most. Each day is therefore
+    looked at together with the next, so that nobody's history is one task."""
+    sent = decided.where(F.col("status") == "accepted").select(
+        person_of(F.col("contact")).alias("person"), "client_id", F.unix_micros("ts").alias("t"))
+    day = F.floor(F.col("t") / window_micros)
+    near = sent.withColumn("first", F.explode(F.array(F.lit(True), F.lit(False)))) \
+        .withColumn("day", F.when(F.col("first"), day).otherwise(day - 1))
+    span = Window.partitionBy("person", "day").orderBy("t").rangeBetween(0, window_micros - 1)
+    # The largest span; of equal ones the earliest.
+    size = F.struct(F.col("n"), -F.col("t"))
+    peaks = (near.withColumn("n", F.count("*").over(span)).where("first").groupBy("person")
+             .agg(F.max(size).alias("peak"), F.count("*").alias("accepted")).where(F.col("peak.n") > quota)
+             .select("person", F.col("peak.n").alias("peak"), (-F.col("peak.col2")).alias("start"), "accepted"))
+    inside = sent.join(peaks, "person").where((F.col("t") - F.col("start")).between(0, window_micros - 1))
+    return inside.groupBy("person", "peak", "start", "accepted").agg(F.count_distinct("client_id").alias("clients")) \
+        .select("person", "peak", F.timestamp_micros("start").alias("peak_start"), "clients", "accepted")
+
+
 STATUSES = ["accepted", "limited", "spam", "invalid", "failed"]
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators import ideas as idea_ops
 from ..operators import quota, themes
-from ..sources.storage import new_run_dir, write_table
+from ..sources.lasting import LastingTables
+from ..sources.storage import files_key, new_run_dir, output_root, write_table
 from ..sources.tables import read_table
 
 COOLDOWN_AS_OF = "2026-06-15T12:00:00Z"
@@ -20,6 +21,20 @@ def _attempts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "idea_attempts")
 
 
+def _decided(spark: SparkSession, root: str) -> DataFrame:
+    """The decision on every attempt, which all quota reports read. The attempts are
+    decided when the first report on these files needs it."""
+    attempts = _attempts(spark, root)
+    log = LastingTables(spark, os.path.join(output_root(spark), "quota-decisions", files_key(attempts)),
+                        decisions="attempt_id bigint, client_id bigint, ts timestamp, contact string, "
+                                  "status string, window_count int")
+    if not log.runs():
+        run = log.start()
+        run.write("decisions", quota.decide_attempts(attempts, carry=["contact"]))
+        run.finish()
+    return log.read("decisions")
+
+
 def admit_submissions(spark: SparkSession, root: str) -> DataFrame:
     return quota.decide_attempts(_attempts(spark, root)).select(
         "attempt_id", "client_id", "ts", "status", "window_count")
@@ -49,15 +64,15 @@ def idea_intake_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cooldown_status(spark: SparkSession, root: str) -> DataFrame:
-    return quota.cooldown_status(quota.decide_attempts(_attempts(spark, root)), COOLDOWN_AS_OF)
+    return quota.cooldown_status(_decided(spark, root), COOLDOWN_AS_OF)
 
 
 def quota_outcomes_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return idea_ops.outcomes_by_day(quota.decide_attempts(_attempts(spark, root)))
+    return idea_ops.outcomes_by_day(_decided(spark, root))
 
 
 def heavy_submitters(spark: SparkSession, root: str) -> DataFrame:
-    return idea_ops.heavy_submitters(quota.decide_attempts(_attempts(spark, root)))
+    return idea_ops.heavy_submitters(_decided(spark, root))
 
 
 def drop_honeypot(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +120,13 @@ def idea_themes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quota_pressure_by_client_day(spark: SparkSession, root: str) -> DataFrame:
-    return idea_ops.quota_pressure(quota.decide_attempts(_attempts(spark, root)))
+    return idea_ops.quota_pressure(_decided(spark, root))
+
+
+def contacts_over_quota(spark: SparkSession, root: str) -> DataFrame:
+    return idea_ops.contacts_over_quota(_decided(spark, root))
 
 
 def idea_funnel_by_site(spark: SparkSession, root: str) -> DataFrame:
-    return idea_ops.funnel_by_site(quota.decide_attempts(_attempts(spark, root)),
+    return idea_ops.funnel_by_site(_decided(spark, root),
                                    read_table(spark, root, "visits"))

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_SETTING = "spark.cafebook.output.dir"
 
@@ -91,6 +92,20 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Asked of the file system that the path names, which may be remote."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = there.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(there) and files.getFileStatus(there).isDirectory()
+
+
+def files_key(table: DataFrame) -> str:
+    """A name for the files that a table is read from: it changes with any of them."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    found = table.select(file.alias("f")).distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("f"))).first()
+    return f"{found[0]}-{(found[1] or 0) & (1 << 64) - 1:x}"
+
+
 def scratch_table_dir(spark: SparkSession, name: str) -> str:
     """A new folder for an intermediate table inside the shared checkpoint
     folder, so later stages read saved rows instead of recomputing them."""

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.storage import is_folder
 from ..sources.tables import schema_of
 
 
@@ -29,13 +30,6 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Asked of the file system that the path names, which may be remote."""
-    there = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = there.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.exists(there) and files.getFileStatus(there).isDirectory()
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write this batch's slice of the table at `path`. A replay of the same
     batch after a failure replaces only the slice this job wrote for that

@@ -3,6 +3,7 @@ the odd tables."""
 
 import datetime as dt
 import math
+import re
 import urllib.parse
 from collections import Counter
 
@@ -357,3 +358,23 @@ def test_membership_intake_outputs(spark, request, which):
             for f, cap in caps.items()
             if a[f] is not None and len(brute.trim(a[f]).encode("utf-16-le")) // 2 > cap}
     assert warned == want
+
+
+@pytest.mark.parametrize("which", ROOTS)
+def test_contacts_over_quota(spark, request, which):
+    root = request.getfixturevalue(which)
+    rows = {r["attempt_id"]: r for r in brute.load(root, "idea_attempts")}
+    people = {}
+    for aid, cid, ts, s, _ in brute.admit(list(rows.values())):
+        if s == "accepted":
+            who = brute.trim(rows[aid]["contact"]).lower()
+            digits = re.sub("[^0-9]", "", who)
+            people.setdefault(digits if "@" not in who and len(digits) >= 9 else who, []).append((ts, cid))
+    want = []
+    for who, sent in people.items():
+        spans = [[(t, c) for t, c in sent if dt.timedelta(0) <= t - ts < dt.timedelta(hours=24)] for ts, _ in sent]
+        peak = max(map(len, spans))
+        if peak > 5:
+            start, span = min((min(t for t, _ in span), span) for span in spans if len(span) == peak)
+            want.append((who, peak, start, len({c for _, c in span}), len(sent)))
+    check(JOBS["contacts_over_quota"](spark, root).collect(), want)

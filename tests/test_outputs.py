@@ -16,6 +16,9 @@ OUTPUTS = {
         "first_sessions bigint, returning bigint, converted bigint, rate double"),
     "form_limit_warnings": (
         "form string, attempt_id bigint, field string, value int, low int, high int"),
+    "idea_themes": "id bigint, theme int, typical array<string>, ideas bigint",
+    "contacts_over_quota": (
+        "person string, peak bigint, peak_start timestamp, clients bigint, accepted bigint"),
     "idea_funnel_by_site": (
         "site_id bigint, month date, sessions bigint, sending_sessions bigint, attempts bigint, "
         "accepted bigint, limited bigint, spam bigint, invalid bigint, failed bigint"),
