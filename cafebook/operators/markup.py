@@ -25,9 +25,10 @@ from ..functions.urls import is_link_url, url_scheme
 ALLOWED_TAGS = ["STRONG", "EM", "B", "I", "S", "BR", "SPAN", "A"]
 VOID_TAGS = ["BR"]
 
-UNCLOSED_TAIL = r"<[^>]*\z"
 TOKEN = r"<[^>]*>|[^<]+"
-ATTR = rf'([A-Za-z_][\w-]*){WS}*={WS}*"([^"]*)"'
+# A name is looked for once, from its first letter on.
+ATTR = rf'(?<![A-Za-z_])([A-Za-z_][\w-]*+){WS}*+={WS}*+"([^"]*)"'
+
 
 def once(value: Column, use) -> Column:
     """use(value), with value computed a single time however often it is used."""
@@ -35,10 +36,13 @@ def once(value: Column, use) -> Column:
 
 
 def _attribute_map(names: Column, values: Column) -> Column:
-    """Names with their values; of equal names the last one counts."""
-    pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
-    last_only = F.filter(pairs, lambda e, i: ~F.array_contains(
-        F.slice(names, i + 2, F.greatest(F.size(names), F.lit(1))), e["k"]))
+    """Names with their values; of equal names, next to each other once sorted,
+    the last one counts."""
+    in_order = F.array_sort(F.transform(names, lambda k, i: F.struct(
+        k.alias("k"), i.alias("i"), F.get(values, i).alias("v"))))
+    last_only = once(in_order, lambda found: F.transform(
+        F.filter(found, lambda e, i: ~F.get(found, i + 1)["k"].eqNullSafe(e["k"])),
+        lambda e: F.struct(e["k"], e["v"])))
     return F.when(F.size(names) == F.size(F.array_distinct(names)), F.map_from_arrays(names, values)) \
         .otherwise(F.map_from_entries(last_only))
 
@@ -54,48 +58,47 @@ def _attrs(rest: Column) -> Column:
         .otherwise(F.create_map().cast("map<string,string>"))
 
 
-def tag_inside(token: Column) -> Column:
-    """What stands between '<' and '>', trimmed; null for a text run."""
-    return F.when(F.startswith(token, F.lit("<")),
-                  js_trim(F.substring(token, 2, F.length(token) - F.lit(2))))
-
+def classified(tokens: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns with type, name, value, attrs and self_close of each raw
+    token `_t`: a text run or a whole tag from '<' to '>'.
 
-def token_columns(token: Column, inside: Column) -> list[Column]:
-    """Columns (type, name, value, attrs, self_close) of one raw token: a text
-    run or a whole tag from '<' to '>'; `inside` is its tag_inside."""
-    is_text = inside.isNull()
-    is_close = F.startswith(inside, F.lit("/"))
+    What several columns need is computed in steps before, which also keeps the
+    generated code small enough to be compiled."""
+    inside, body, parts = F.col("_inside"), F.col("_body"), F.col("_parts")
     ends_slash = F.endswith(inside, F.lit("/"))
-    body = F.when(ends_slash, js_trim(F.substring(inside, 1, F.length(inside) - 1))) \
-        .otherwise(inside)
-    parts = F.split(body, WS, 2)
+    steps = (tokens
+             .withColumn("_inside", F.when(F.startswith("_t", F.lit("<")), js_trim(
+                 F.substring(F.col("_t"), 2, F.length("_t") - F.lit(2)))))
+             .withColumn("_body", F.when(~F.startswith(inside, F.lit("/")), F.when(ends_slash, js_trim(
+                 F.substring(inside, 1, F.length(inside) - 1))).otherwise(inside)))
+             .withColumn("_parts", F.split(body, WS, 2)))
     name = F.upper(parts[0])
-    is_open = ~is_text & ~is_close
-    return [
-        F.when(is_text, F.lit("text")).when(is_close, F.lit("close")).otherwise(F.lit("open"))
+    return steps.select(
+        *keep,
+        F.when(inside.isNull(), F.lit("text")).when(body.isNull(), F.lit("close")).otherwise(F.lit("open"))
         .alias("type"),
-        F.when(is_close, F.upper(js_trim(F.substring(inside, 2, 1 << 30)))).when(is_open, name)
+        F.when(body.isNotNull(), name).when(inside.isNotNull(), F.upper(js_trim(F.substring(inside, 2, 1 << 30))))
         .alias("name"),
-        F.when(is_text, token).alias("value"),
-        F.when(is_open, _attrs(F.coalesce(F.get(parts, 1), F.lit("")))).alias("attrs"),
-        F.when(is_open, ends_slash | name.isin(*VOID_TAGS)).alias("self_close"),
-    ]
+        F.when(inside.isNull(), F.col("_t")).alias("value"),
+        F.when(body.isNotNull(), _attrs(F.coalesce(F.get(parts, 1), F.lit("")))).alias("attrs"),
+        F.when(body.isNotNull(), ends_slash | name.isin(*VOID_TAGS)).alias("self_close"))
 
 
 def raw_tokens(html: Column) -> Column:
     """The page split into text runs and tags; an unclosed '<' drops the rest;
     null html gives an empty array."""
-    kept = F.regexp_replace(F.coalesce(html, F.lit("")), UNCLOSED_TAIL, "")
-    return F.regexp_extract_all(kept, F.lit(TOKEN), 0)
+    # Only a '<' after the last '>' can be unclosed.
+    tail = F.substring_index(html, ">", -1)
+    closed = F.when(F.contains(tail, F.lit("<")), F.left(
+        html, F.length(html) - F.length(tail) + F.instr(tail, "<") - 1)).otherwise(html)
+    return F.regexp_extract_all(F.coalesce(closed, F.lit("")), F.lit(TOKEN), 0)
 
 
 def markup_tokens(pages: DataFrame) -> DataFrame:
     """One row per token. Tokens are exploded first, so their classification
     runs as ordinary generated code rather than per-element array lambdas."""
     t = pages.select("page_id", F.posexplode(raw_tokens(F.col("html"))).alias("pos", "_t"))
-    return t.withColumn("_inside", tag_inside(F.col("_t"))).select(
-        "page_id", F.col("pos").cast("int").alias("pos"),
-        *token_columns(F.col("_t"), F.col("_inside")))
+    return classified(t.withColumn("pos", F.col("pos").cast("int")), "page_id", "pos")
 
 
 def link_inventory(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Edge cases of each rule on small tables built here."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -351,3 +352,13 @@ def test_scan_table_pushes_filter_and_columns(spark, sf001):
     assert rows == sorted(rows, key=lambda r: (r["created_at"] is not None,
                                                -(r["created_at"].timestamp() if r["created_at"] else 0),
                                                r["id"]))
+
+
+@pytest.mark.parametrize("piece", ["<", "<a ", "<b>", "</b>", "< ", "x", "<a b=\"", "&amp;"])
+def test_long_pages_take_time_in_proportion(spark, piece):
+    pages = spark.createDataFrame([(1, "http://a.example", piece * (1_000_000 // len(piece)) + ">")],
+                                  schema_of("pages"))
+    start = time.monotonic()
+    assert sanitize.sanitize_markup(pages).count() == 1
+    markup.markup_tokens(pages).write.format("noop").mode("overwrite").save()
+    assert time.monotonic() - start < 30

@@ -11,9 +11,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow
                 "PythonMapInArrow", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas")
 # Jobs whose rule needs Python on executors: the sequential quota fold, the
 # sanitizer's tag matching and the accent-folded roster key.
-USES_PYTHON = {"admit_submissions", "idea_intake_batch", "cooldown_status",
-               "quota_outcomes_by_day", "heavy_submitters", "quota_pressure_by_client_day",
-               "idea_funnel_by_site", "sanitize_markup", "roster_listing"}
+USES_PYTHON = {"admit_submissions", "idea_intake_batch", "sanitize_markup", "roster_listing"}
 # Jobs that run a stream, a model fit or writes before returning.
 NOT_PLANNED = {"idea_attempts_hourly_stream", "idea_intake_stream", "membership_intake_stream",
                "spam_classifier", "moderation_model"}

@@ -61,8 +61,10 @@ def test_native_tokenizer_matches_python(spark, docs):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([1, 0, -1]), min_size=1, max_size=40))
 def test_close_tags_end_the_innermost_open_tag(steps):
-    still_open, ends = [], []
+    still_open, markup = [], ""
     for i, step in enumerate(steps):
-        ends.append(still_open.pop() if step < 0 and still_open else -1)
+        markup += f"<{i}>" + (f"</{still_open.pop()}>" if step < 0 and still_open else "")
         still_open += [i] if step > 0 else []
-    assert sanitize.ended_tags(steps).tolist() == ends + still_open[::-1]
+    markup += "".join(f"</{i}>" for i in still_open[::-1])
+    tokens = [(step, f"<{i}>", str(i), f"</{i}>") for i, step in enumerate(steps)]
+    assert sanitize.joined(iter(tokens)) == (markup, "".join(map(str, range(len(steps)))))
