@@ -60,12 +60,14 @@ class Buckets:
     of percent / 100.
 
     Sizes fall into classes. A set is dealt once for its own class and once for
-    each higher one that can hold a set similar to it. For a class with sizes
-    up to `most`, two similar sets differ in at most `differ` n-grams, so of
-    `count` buckets at least count - differ are equal in both. Buckets with
-    fewer than two n-grams say little and are left out, unless a set has so
-    many of them that, with the largest partner it can have in the class, no
-    other might be equal."""
+    each higher one that can hold a set similar to it. Each n-gram that only one
+    of two sets has spoils one bucket, so with the largest partner that a set can
+    have in the class, at most `differ` of its buckets have another content there.
+
+    All sets prefer the same buckets, the fullest first, by their content alone. Of
+    the buckets that two similar sets have in common, the most preferred one has at
+    most `differ` others before it in either set. So the first differ + 1 are
+    enough."""
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
@@ -83,17 +85,18 @@ class Buckets:
         mixed = mix(grams)
         for number in self.classes(size):
             most = self.least[number + 1] - 1
-            differ = 2 * most * (100 - self.percent) // (100 + self.percent)
-            count = differ + 1 + (differ + 1) // 4
+            count = 2 * most * (100 - self.percent) // (100 + self.percent) + 1
+            count += count // 4
             bucket = ((grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
             sums = np.arange(count, dtype=np.uint64) << np.uint64(20) | np.uint64(number + 1)
             np.add.at(sums, bucket, mixed)
-            held = np.bincount(bucket, minlength=count)
-            full = held > 1
+            names = mix(sums)
+            held = np.minimum(np.bincount(bucket, minlength=count), 255).astype(np.uint64)
+            preferred = held << np.uint64(56) | names >> np.uint64(8)
             partner = min(most, size * 100 // self.percent)
-            if count - full.sum() >= count - (size + partner) * (100 - self.percent) // (100 + self.percent):
-                full[:] = True
-            found.append(mix(sums[full]))
+            differ = (size + partner) * (100 - self.percent) // (100 + self.percent)
+            last = max(count - differ - 1, 0)
+            found.append(names[preferred >= np.partition(preferred, last)[last]])
         return np.concatenate(found)
 
 
