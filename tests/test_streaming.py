@@ -148,8 +148,11 @@ def test_idea_stream_out_of_order_files(spark, odd):
     assert sorted(got) == sorted(set(ids))
 
 
-def test_idea_stream_copies_several_batches_apart(spark, odd):
-    """Attempts delivered again long after, in the opposite order, change nothing."""
+@pytest.mark.parametrize("snapshot", [2, 50])
+def test_idea_stream_copies_several_batches_apart(spark, odd, monkeypatch, snapshot):
+    """Attempts delivered again long after, in the opposite order, change nothing,
+    however often the clients' states are stored in full."""
+    monkeypatch.setattr(idea_intake, "SNAPSHOT", snapshot)
     t = _sorted_attempts(odd)
     third = len(t) // 3
     again = t.slice(0, 50).take(list(range(49, -1, -1)))
