@@ -362,3 +362,19 @@ def test_long_pages_take_time_in_proportion(spark, piece):
     assert sanitize.sanitize_markup(pages).count() == 1
     markup.markup_tokens(pages).write.format("noop").mode("overwrite").save()
     assert time.monotonic() - start < 30
+
+
+def test_contacts_over_quota(spark):
+    """Made-up attempts of people with several browsers: spans over midnight, equal
+    times, an attempt exactly 24 hours later, and spellings of one phone number."""
+    start = dt.datetime(2026, 3, 1, 20, tzinfo=UTC)
+    at = lambda hours: start + dt.timedelta(hours=hours)
+    rows = [(client, at(h), contact, "accepted") for client, h, contact in [
+        *[(1, h, " Lea@Example.org") for h in (0, 1, 2, 3, 4)], (2, 4, "lea@example.org"), (2, 23.9, "lea@example.org"),
+        (3, 24, "lea@example.org"),
+        *[(i, 5, "06 12 34 56 78") for i in (4, 5, 6)], *[(i, 6, "06.12.34.56.78") for i in (7, 8, 9)],
+        *[(10, h, "five@example.org") for h in range(5)], (11, 24, "five@example.org")]]
+    rows.append((12, at(1), "lea@example.org", "limited"))
+    got = ideas.contacts_over_quota(spark.createDataFrame(rows, "client_id long, ts timestamp, contact string, status string"))
+    assert sorted(map(tuple, got.select("person", "peak", F.unix_seconds("peak_start"), "clients", "accepted").collect())) == [
+        ("0612345678", 6, int(at(5).timestamp()), 6, 6), ("lea@example.org", 7, int(at(0).timestamp()), 2, 8)]
