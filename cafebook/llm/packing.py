@@ -4,7 +4,8 @@ Hashed vectors of the documents are projected to four dimensions, and their
 place on a Hilbert curve through that space is the sort key: documents near
 each other on the curve are alike. Spark sorts the documents by key into
 ranges; every task tokenizes its range and cuts the stream of tokens into full
-sequences, so only a range's last sequence has padding.
+sequences. What the ranges' last sequences hold is packed together in the end,
+so at most one sequence of all has padding.
 """
 
 from __future__ import annotations
@@ -18,15 +19,18 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import saved
 from .batches import map_texts, read_documents, split_batch, text_bytes
 
 DIMENSIONS, BITS, BINS = 4, 12, 256
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 SEPARATOR, END_OF_TEXT = 0, "<|endoftext|>"
+#: Numbers of the sequences packed from the ranges' last ones start here.
+JOINED = 1 << 62
 #: Longer texts are cut where a long run of white space ends, since the splitting pattern
 #: cannot step back over a million characters. It would split there anyway. The classes
 #: are the pattern's white space, which leaves out four control characters.
@@ -97,6 +101,30 @@ def encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
     return [i for part in parts for i in tokenizer.encode(part, allowed_special="all")]
 
 
+def join_last_sequences(pieces: DataFrame, length: int) -> DataFrame:
+    """The pieces, with the last sequences of all ranges joined in order and cut
+    into full ones. A piece across a border becomes two."""
+    count = (F.octet_length("ids") / 4).cast("int")
+    last = F.max(F.struct("sequence_id", (F.col("offset") + count).alias("filled")))
+    # One row for each range, so this window stays small however long the texts are.
+    before = F.sum("last.filled").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    ends = (pieces.groupBy(F.shiftright("sequence_id", 32).alias("range")).agg(last.alias("last"))
+            .select("last.sequence_id", F.coalesce(before, F.lit(0)).alias("before")))
+    place = F.col("before") + F.col("offset")
+    room, second = F.col("room"), F.col("second")
+    moved = (pieces.join(F.broadcast(ends), "sequence_id", "left")
+             .withColumn("place", place).withColumn("room", (length - F.col("place") % length).cast("int"))
+             .withColumn("second", F.explode(F.when(count > room, F.array(F.lit(0), F.lit(1)))
+                                             .otherwise(F.array(F.lit(0))))))
+    return moved.select(
+        "doc_id", (F.col("start") + F.when(second == 1, room).otherwise(0)).alias("start"),
+        F.when(second == 1, F.substring("ids", 4 * room + 1, F.lit(4 * length)))
+        .when(count > room, F.substring("ids", F.lit(1), 4 * room)).otherwise(F.col("ids")).alias("ids"),
+        "doc_tokens",
+        F.coalesce(JOINED + F.floor(F.col("place") / length) + second, F.col("sequence_id")).alias("sequence_id"),
+        F.when(second == 1, 0).otherwise(F.coalesce(F.col("place") % length, F.col("offset"))).cast("long").alias("offset"))
+
+
 def pack_documents(docs: DataFrame, rank_file: str, length: int = 1024) -> DataFrame:
     """Pieces of documents in sequences of at most `length` tokens.
 
@@ -135,8 +163,9 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = 1024) -> DataF
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), f.type) for c, f in zip(zip(*pieces), schema)], schema=schema)
 
-    return ranged.mapInArrow(run, "doc_id bigint, start bigint, ids binary, doc_tokens bigint, "
-                                  "sequence_id bigint, offset bigint")
+    pieces = ranged.mapInArrow(run, "doc_id bigint, start bigint, ids binary, doc_tokens bigint, "
+                                    "sequence_id bigint, offset bigint")
+    return join_last_sequences(saved(pieces, "pieces"), length)
 
 
 def packing_table(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Patterns report assigned passwords and tokens, cloud access key ids and long
 hex strings. Beyond these, runs of base64 or hex are decoded and reported only
-if what they hold parses: nested lengths of a DER key that add up, the
-length-prefixed fields of an SSH key, or the JSON header of a signed token.
+if what they hold parses: the nested elements of a private key in DER, an SSH
+private key, or the JSON header of a signed token. Public keys are no secrets.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ PATTERNS = {
 }
 #: Candidates for structural confirmation.
 ENCODED = {
-    "token": r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*",
+    # A token starts where a run of its characters does, so a long run is read once.
+    "token": r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+",
     "key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"
            r"|[A-Za-z0-9+/_-]{48,}={0,2}",
 }
@@ -43,6 +44,12 @@ QUICK = {
 }
 
 
+#: Tags of DER elements.
+INTEGER, OCTETS, IDENTIFIER, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+#: How the data of an OpenSSH private key starts.
+SSH_PRIVATE = b"openssh-key-v1\0"
+
+
 def der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     """(tag, content) of DER elements that fill `data` exactly, else None."""
     parts, at = [], 0
@@ -62,27 +69,23 @@ def der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
     return parts
 
 
-def is_der_key(data: bytes) -> bool:
-    """One sequence whose elements are those of a key: integers, algorithm
-    sequences, bit or octet strings and tagged parameters."""
+def is_private_der(data: bytes) -> bool:
+    """One sequence with the elements of a private key: a version and key numbers
+    (RSA has eight, DSA five, an elliptic curve one octet string), or an
+    algorithm and the octet string of the wrapped or encrypted key. Public keys
+    have fewer numbers or a bit string instead."""
     outer = der_parts(data)
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
+    if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
-    inner = der_parts(outer[0][1])
-    return bool(inner and len(inner) >= 2 and {tag for tag, _ in inner} <= {2, 3, 4, 0x30, 0xA0, 0xA1}
-                and (inner[0][0] == 2 or inner[0][0] == 0x30 and (der_parts(inner[0][1]) or [(0,)])[0][0] == 6))
-
-
-def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key, or length-prefixed fields led by a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
+    inner = der_parts(outer[0][1]) or []
+    tags = [tag for tag, _ in inner]
+    if len(tags) >= 6 and set(tags[:6]) == {INTEGER}:
+        return inner[0][1] in (b"\0", b"\1")
+    if tags[:2] == [INTEGER, OCTETS]:
         return True
-    fields, at = [], 0
-    while at + 4 <= len(data):
-        length = int.from_bytes(data[at:at + 4])
-        fields.append(data[at + 4:at + 4 + length])
-        at += 4 + length
-    return at == len(data) and len(fields) >= 2 and re.match(rb"(ssh|ecdsa|sk-ssh)-[a-z0-9-]+$", fields[0]) is not None
+    algorithm = inner[tags.index(SEQUENCE)][1] if tags[:3] == [INTEGER, SEQUENCE, OCTETS] or tags == [
+        SEQUENCE, OCTETS] else b""
+    return (der_parts(algorithm) or [(0,)])[0][0] == IDENTIFIER
 
 
 def decode(text: str) -> list[bytes]:
@@ -111,7 +114,7 @@ def is_signed_token(text: str) -> bool:
 def confirmed(kind: str, text: str) -> bool:
     if kind == "token":
         return is_signed_token(text)
-    return any(is_der_key(d) or is_ssh_key(d) for d in decode(text))
+    return any(is_private_der(d) or d.startswith(SSH_PRIVATE) for d in decode(text))
 
 
 def find_spans(kind: str, pattern: re.Pattern, text: str) -> list[dict]:

@@ -4,8 +4,8 @@ Each document hashes by its text to one of a few thousand virtual slots, so
 copies of a text stay together. The bytes of every slot are summed and a small
 versioned map sends each slot to a shard. Rebalancing edits the map: only the
 slots it moves change shard. A slot that holds more than a set part of a
-shard, such as one with a text copied very often, is dealt over parts by
-doc_id, and each part is a slot of its own.
+shard, such as one with a text copied very often, is dealt over as many smaller
+slots as its bytes call for.
 """
 
 from __future__ import annotations
@@ -16,45 +16,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.storage import scratch_table_dir
+from ..sources.storage import saved, scratch_table_dir
 from .batches import read_documents
 
 #: A slot may hold this part of a shard's mean bytes before it is split.
 SPLIT_PART = 1 / 16
-#: Parts of a split slot.
-PARTS = 64
+#: The slots made from a split one hold about this part of a shard or less.
+FINE_PART = 1 / 64
+#: Rows that are alike in every way are dealt in at most so many lots.
+LOTS = 4096
 MAP_FIELDS = "version int, virtual_slot int, slot_bytes bigint, slot_rows bigint, shard int"
 
 
 def with_sizes(docs: DataFrame, slots: int) -> DataFrame:
     """Slim rows: doc_id, size (UTF-8 bytes plus 16; a null text has none),
-    text_crc32, the home slot of the text, and the part of that slot which the
-    row takes if the slot is split."""
+    text_crc32 and the home slot of the text. Rows that are alike in all of these
+    are counted, and each of their lots says how many `copies` it stands for."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(
+    lots = F.least(F.col("n"), F.lit(LOTS))
+    return (docs.select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("home"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part"))
-
-
-def slot_sums(sized: DataFrame, slots: int, shards: int) -> tuple[list[int], list[tuple]]:
-    """The home slots to split, and (virtual slot, bytes, rows) of every slot in
-    use. What reaches the driver has at most `slots` times PARTS rows, however
-    large the table."""
-    sums = sized.groupBy("home", "part").agg(F.sum("size"), F.count("*")).collect()
-    homes: dict[int, list[int]] = {}
-    for home, _, size, rows in sums:
-        total = homes.setdefault(home, [0, 0])
-        total[0] += size
-        total[1] += rows
-    most = sum(size for size, _ in homes.values()) * SPLIT_PART / shards
-    heavy = sorted(home for home, (size, rows) in homes.items() if size > most and rows > 1)
-    split = set(heavy)
-    found = [(home, *homes[home]) for home in homes.keys() - split]
-    found += [(home + slots * (1 + part), size, rows)
-              for home, part, size, rows in sums if home in split]
-    return heavy, sorted(found)
+        F.pmod(F.xxhash64(text), F.lit(slots)).cast("int").alias("home"))
+        .groupBy("doc_id", "size", "text_crc32", "home").agg(F.count("*").alias("n"))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+        .withColumn("copies", F.floor((F.col("n") + F.col("lot")) / lots)).drop("n"))
+
+
+def with_slots(sized: DataFrame, slots: int, shards: int) -> DataFrame:
+    """Add virtual_slot: the home slot, or for a heavy one the part of it that
+    the row takes. Parts are a power of two, so a slot that grows splits its
+    parts and moves no row between others. At most shards / SPLIT_PART slots
+    are heavy, which bounds what is broadcast."""
+    size = F.sum(F.col("size") * F.col("copies"))
+    mean = (sized.agg(size).first()[0] or 0) / shards
+    heavy = (sized.groupBy("home").agg(size.alias("bytes"), F.sum("copies").alias("rows"))
+             .where((F.col("bytes") > mean * SPLIT_PART) & (F.col("rows") > 1))
+             .select("home", F.pow(F.lit(2), F.ceil(F.log2(F.col("bytes") / (mean * FINE_PART))))
+                     .cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("doc_id", "text_crc32", "lot"), F.col("parts")).cast("int")
+    return (sized.join(F.broadcast(heavy), "home", "left")
+            .withColumn("virtual_slot", F.coalesce(F.col("home") + slots * (1 + part), F.col("home"))))
+
+
+def slot_sums(slotted: DataFrame) -> list[tuple[int, int, int]]:
+    """(virtual slot, bytes, rows) of every slot in use. Their number depends on
+    the slots and shards, not on the table."""
+    return sorted(map(tuple, slotted.groupBy("virtual_slot").agg(
+        F.sum(F.col("size") * F.col("copies")), F.sum("copies")).collect()))
 
 
 def edit_map(sums: Sequence[tuple[int, int, int]], shards: int,
@@ -110,14 +119,11 @@ def shard_documents(docs: DataFrame, shards: int = 40, slots: int = 2048,
     and virtual_slot. `map_path` names the table of slot maps; when it
     exists its latest version is edited, else a first version is stored there
     (by default in a new folder beside the checkpoints). Null and repeated
-    doc_ids and null texts are dealt like any others; an empty table gives no
-    rows."""
+    doc_ids, repeated rows and null texts are dealt like any others; an empty
+    table gives no rows."""
     spark = docs.sparkSession
-    sized = with_sizes(docs, slots)
-    heavy, sums = slot_sums(sized, slots, shards)
-    own_slot = F.col("home") + slots * (1 + F.col("part"))
-    slotted = sized.withColumn("virtual_slot", F.when(F.col("home").isin(heavy), own_slot)
-                               .otherwise(F.col("home")))
+    slotted = with_slots(saved(with_sizes(docs, slots), "sizes"), slots, shards)
+    sums = slot_sums(slotted)
     version, current = 0, None
     if map_path is None:
         map_path = scratch_table_dir(spark, "slot-map")
@@ -130,11 +136,14 @@ def shard_documents(docs: DataFrame, shards: int = 40, slots: int = 2048,
         Window.partitionBy("shard").orderBy("virtual_slot")
         .rowsBetween(Window.unboundedPreceding, -1))
     places = stored.select("virtual_slot", "shard", F.coalesce(before, F.lit(0)).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
-    return (slotted.withColumn("inside", inside)
+    inside = F.sum("copies").over(
+        Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size", "lot")
+        .rowsBetween(Window.unboundedPreceding, -1))
+    return (slotted.withColumn("inside", F.coalesce(inside, F.lit(0)))
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
             .join(F.broadcast(places), "virtual_slot")
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                    (F.col("before") + F.col("inside") - 1).cast("long").alias("slot"),
+                    (F.col("before") + F.col("inside") + F.col("copy")).cast("long").alias("slot"),
                     F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"))
 
 
