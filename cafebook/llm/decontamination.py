@@ -1,8 +1,9 @@
 """Finding and removing benchmark text in training documents.
 
-The benchmark's windows of consecutive normalised words become a table of
-hashes that is sent to every task. Tasks hash every window of every document,
-look the hashes up and confirm each hit by comparing the words themselves.
+The hashes of the benchmark's windows of consecutive normalised words are sent
+to every task as sorted arrays, with the words that they stand for. Tasks hash
+every window of every document, look the hashes up and confirm each hit by
+comparing the words themselves.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import cut_lineage
-from .batches import map_texts, read_documents, share, text_bytes, with_own_columns
+from .batches import map_texts, read_documents, share, split_batch, text_bytes, with_own_columns
 from .wordhash import RunHasher, find_words, lower_ascii, sequence_hashes
 
 #: Bytes of benchmark text that one pass over the documents looks for. A larger
-#: benchmark takes several passes, so no task ever holds more.
-BLOCK_BYTES = 64_000_000
+#: benchmark takes several passes, so no task ever holds more. The arrays take about
+#: six times as much memory.
+BLOCK_BYTES = 32_000_000
+#: Hashes whose words a task keeps at hand once they were found.
+KEPT_HASHES = 1 << 14
 FIELDS = "n_words bigint, n_hit bigint, hits array<struct<first:int,last:int>>, items array<string>"
 
 
@@ -46,37 +50,62 @@ def window_text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes
 
 
 class Windows:
-    """All windows of some benchmark items: by number of words, a sorted array
-    of hashes; by hash, the words and the ids of the items that have them."""
+    """All windows of some benchmark items as arrays: the words one after another,
+    and by number of words in a window the sorted hashes, each with its first
+    word and its item."""
 
     def __init__(self, items: list[tuple], window: int) -> None:
-        self.found: dict[tuple[int, int], dict[bytes, set]] = {}
-        by_length: dict[int, set] = {}
-        normaliser = Normaliser()
-        data, starts, ends, first, hashes = normaliser.words(pa.array([t for _, t in items], pa.string()))
-        for k, (item, _) in enumerate(items):
-            a, b = first[k], first[k + 1]
-            length = min(window, int(b - a))
-            if not length:
-                continue
-            for i, h in enumerate(sequence_hashes(hashes[a:b], length).tolist(), a):
-                words = window_text(data, starts[i:i + length], ends[i:i + length])
-                self.found.setdefault((length, h), {}).setdefault(words, set()).add(item)
-                by_length.setdefault(length, set()).add(h)
-        self.hashes = {n: np.sort(np.fromiter(h, np.uint64, len(h))) for n, h in by_length.items()}
-        self.maybe = {}
-        for n, h in self.hashes.items():
+        self.items = [str(item) for item, _ in items]
+        normaliser, words = Normaliser(), 0
+        data, starts, ends = [np.empty(0, np.uint8)], [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
+        by_length: dict[int, list[tuple]] = {}
+        texts = pa.record_batch([pa.array([t for _, t in items], pa.string())], ["text"])
+        k = size = 0
+        for part in split_batch(texts, "text"):
+            lower, a, b, first, hashes = normaliser.words(part.column(0))
+            for i, n in enumerate(np.diff(first)):
+                if n:
+                    found = sequence_hashes(hashes[first[i]:first[i + 1]], min(window, int(n)))
+                    at = np.arange(len(found), dtype=np.uint32) + np.uint32(words + first[i])
+                    by_length.setdefault(min(window, int(n)), []).append((found, at, np.full(len(found), k, np.uint32)))
+                k += 1
+            data.append(lower)
+            starts.append((a + size).astype(np.uint32))
+            ends.append((b + size).astype(np.uint32))
+            size, words = size + len(lower), words + len(a)
+        self.data, self.starts, self.ends = map(np.concatenate, (data, starts, ends))
+        self.known, self.maybe = {}, {}
+        for n, parts in by_length.items():
+            hashes, at, item = map(np.concatenate, zip(*parts))
+            order = np.argsort(hashes)
+            self.known[n] = hashes[order], at[order], item[order]
             self.maybe[n] = np.zeros(1 << 22, bool)
-            self.maybe[n][h >> np.uint64(42)] = True
+            self.maybe[n][hashes >> np.uint64(42)] = True
+        self.kept: dict[tuple[int, int], dict[bytes, set]] = {}
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(words in the window, first word, hash) of windows whose hash is known."""
-        for length, known in self.hashes.items():
+        for length, (known, _, _) in self.known.items():
             hashes = sequence_hashes(words, length)
             at = np.flatnonzero(self.maybe[length][hashes >> np.uint64(42)])
-            at = at[np.isin(hashes[at], known)]
+            near = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+            at = at[known[near] == hashes[at]]
             yield from zip([length] * len(at), at.tolist(), hashes[at].tolist())
 
+    def named(self, length: int, value: int) -> dict[bytes, set]:
+        """The words that have this hash, and the ids of the items with them."""
+        if (length, value) not in self.kept:
+            known, at, item = self.known[length]
+            first, last = (np.searchsorted(known, np.uint64(value), side) for side in ("left", "right"))
+            found: dict[bytes, set] = {}
+            for i, k in zip(at[first:last].tolist(), item[first:last].tolist()):
+                words = window_text(self.data, self.starts[i:i + length], self.ends[i:i + length])
+                found.setdefault(words, set()).add(self.items[k])
+            if len(self.kept) == KEPT_HASHES:
+                self.kept.clear()
+            self.kept[length, value] = found
+        return self.kept[length, value]
+
 
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[list[int]] = []
@@ -109,11 +138,11 @@ def scan(docs: DataFrame, items: list[tuple], window: int, carry: list[str]) ->
                 row = int(np.searchsorted(first, at, side="right")) - 1
                 if at + length > first[row + 1]:
                     continue
-                named = windows.found[length, h].get(
+                named = windows.named(length, h).get(
                     window_text(data, starts[at:at + length], ends[at:at + length]))
                 if named:
                     hits[row].append((int(at - first[row]), int(at - first[row]) + length))
-                    found[row].update(str(i) for i in named)
+                    found[row].update(named)
             hits = [merge_ranges(x) if x else x for x in hits]
             ranges = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
             return [pa.array(np.diff(first)), pa.array([sum(b - a for a, b in x) for x in hits], pa.int64()),

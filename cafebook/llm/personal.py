@@ -64,6 +64,18 @@ TRAINING_DOCUMENTS = 20_000
 PRECISION = 0.99
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once for all its uses."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(values: Column) -> Column:
+    """An array cut into about as many blocks as each has elements. Work that takes
+    the square of a block's length then stays small for very long arrays."""
+    step = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+    return F.transform(F.sequence(F.lit(0), step - 1), lambda i: F.slice(values, i * step + 1, step))
+
+
 def place_matches(text: Column, pattern: str, holds: str, row_type: str,
                   make: Callable[[Column, Column, Column, Column], Column],
                   keep: Callable[[Column], Column]) -> Column:
@@ -81,7 +93,15 @@ def place_matches(text: Column, pattern: str, holds: str, row_type: str,
             state["found"], make(x["match"], start, end, x["gap"]).cast(row_type))).otherwise(state["found"])
         return F.struct(F.coalesce(end, start).alias("at"), found.alias("found"))
 
-    placed = F.aggregate(walked, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0)))
+
+    def starts(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda at, b: F.array_append(at, F.element_at(at, -1) + length(b)))
+
+    placed = bound(walked, lambda w: bound(in_blocks(w), lambda blocks: bound(starts(blocks), lambda at: F.flatten(
+        F.transform(blocks, lambda b, i: F.aggregate(
+            b, F.struct(at[i].alias("at"), none.alias("found")), step, lambda s: s["found"]))))))
     return F.when(text.rlike(holds), placed).otherwise(none)
 
 
@@ -114,8 +134,20 @@ def proposed_spans(text: Column) -> Column:
         lambda m: F.lit(True)) for kind, (pattern, holds) in PROPOSALS.items()])
 
 
-def overlaps(spans: Column, candidate: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
+def overlaps(spans: Column, start: Column, end: Column) -> Column:
+    return F.exists(spans, lambda s: (s["start"] < end) & (start < s["end"]))
+
+
+def without_overlap(candidates: Column, spans: Column) -> Column:
+    """The candidates that no span touches. Each block of candidates is compared
+    only with the spans in its reach."""
+    def free(block: Column) -> Column:
+        first, last = F.array_min(F.transform(block, lambda c: c["start"])), F.array_max(F.transform(block, lambda c: c["end"]))
+        reach = bound(F.struct(first.alias("start"), last.alias("end")), lambda r: F.filter(
+            spans, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+        return bound(reach, lambda near: F.filter(block, lambda c: ~overlaps(near, c["start"], c["end"])))
+
+    return bound(candidates, lambda all_: F.flatten(F.transform(in_blocks(all_), free)))
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
@@ -204,7 +236,7 @@ class CandidateJudge:
         """The candidates to mask that no strict span touches, as SPAN."""
         if not self.trees or self.threshold == float("inf"):
             return F.expr(f"cast(array() as array<{SPAN}>)")
-        chosen = F.filter(proposed, lambda c: (self.score(c["features"]) >= self.threshold) & ~overlaps(strict, c))
+        chosen = without_overlap(F.filter(proposed, lambda c: self.score(c["features"]) >= self.threshold), strict)
         return F.transform(chosen, lambda c: F.struct(
             c["start"].alias("start"), F.when(c["kind"] == "number", KINDS.index("number")).otherwise(
                 KINDS.index("contact")).alias("rank"), c["kind"].alias("kind"), c["end"].alias("end")))
@@ -221,15 +253,25 @@ def find_personal_data(docs: DataFrame, judge: CandidateJudge) -> DataFrame:
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping
     spans, the later ones extend the first."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(s: Column, x: Column) -> Column:
-        gap = F.substring(text, s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
-        tag = F.when(x["start"] < s["at"], "").otherwise(F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.concat(s["done"], gap, tag).alias("done"))
-
-    masked = F.aggregate(F.array_sort(spans), state, step,
-                         lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    def ends(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda at, b: F.array_append(at, F.greatest(
+            F.element_at(at, -1), F.array_max(F.transform(b, lambda x: x["end"])))))
+
+    def masked_part(block: Column, first: Column, last: Column) -> Column:
+        def step(part: Column) -> Callable[[Column, Column], Column]:
+            def add(s: Column, x: Column) -> Column:
+                gap = F.substring(part, s["at"] - first + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
+                tag = F.when(x["start"] < s["at"], "").otherwise(F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))
+                return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.concat(s["done"], gap, tag).alias("done"))
+            return add
+
+        return bound(F.substring(text, first + 1, last - first), lambda part: F.aggregate(
+            block, F.struct(first.alias("at"), F.lit("").alias("done")), step(part), lambda s: s["done"]))
+
+    masked = bound(F.array_sort(spans), lambda found: bound(in_blocks(found), lambda blocks: bound(
+        ends(blocks), lambda at: F.concat(
+            F.array_join(F.transform(blocks, lambda b, i: masked_part(b, at[i], at[i + 1])), ""),
+            F.substring(text, F.element_at(at, -1) + 1, F.length(text))))))
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 

@@ -1,8 +1,10 @@
 """The text operators on small made-up documents, against plain Python."""
 
+import base64
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -97,6 +99,42 @@ def test_shards_are_even_and_slots_gapless(docs, empty):
     assert sharding.shard_documents(empty, shards=3).count() == 0
 
 
+def test_shards_are_even_when_one_text_is_everywhere(spark):
+    for ids in (range(3000), [None] * 1500 + [7] * 1500):
+        rows = sharding.shard_documents(spark.createDataFrame([(i, "the same text") for i in ids], SCHEMA.split(", n_")[0]),
+                                        shards=10).collect()
+        assert len(rows) == 3000
+        sizes = [sum(r["size"] for r in rows if r["shard"] == shard) for shard in range(10)]
+        assert max(sizes) - min(sizes) <= 0.01 * max(sizes)
+        slots = {(r["shard"], r["slot"]) for r in rows}
+        assert len(slots) == 3000 and max(slot for _, slot in slots) < 310
+
+
+def test_packing_keeps_every_token_and_pads_one_sequence(docs, empty):
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    rows = packing.pack_documents(docs, ranks, length=64).collect()
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], len(r["ids"]) // 4))
+    for pieces in sequences.values():
+        pieces.sort()
+        assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
+    filled = [sum(n for _, n in pieces) for pieces in sequences.values()]
+    assert max(filled) <= 64 and sum(n < 64 for n in filled) <= 1
+    want = {}
+    for doc_id, text in texts(docs):
+        ids = [*whole.encode(text, add_special_tokens=False).ids, 0]
+        want.setdefault(doc_id, []).append((len(ids), np.array(ids, "<u4").tobytes()))
+    for doc_id, documents in want.items():
+        pieces = sorted((r["start"], bytes(r["ids"])) for r in rows if r["doc_id"] == doc_id)
+        assert sum(len(x) for _, x in pieces) == sum(len(x) for _, x in documents)
+        if len(documents) == 1:
+            assert b"".join(x for _, x in pieces) == documents[0][1]
+    assert packing.pack_documents(empty, ranks).count() == 0
+
+
 def test_editing_a_slot_map_moves_little():
     sums = [(i, 100 + i % 7, 1) for i in range(500)]
     first = sharding.edit_map(sums, 8)
@@ -127,6 +165,39 @@ def test_spans_of_secrets_and_personal_data(spark, docs, empty):
     assert personal.find_personal_data(empty, personal.CandidateJudge(empty)).count() == 0
 
 
+def encoded(tag, *parts):
+    """A DER element that holds the parts."""
+    body = b"".join(parts)
+    size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
+    return bytes([tag]) + size + body
+
+
+def test_private_keys_are_secrets_and_public_ones_are_not():
+    # Made-up numbers in the form of keys.
+    number = lambda n: encoded(2, bytes(range(1, n)))
+    name = encoded(0x30, encoded(6, b"\x2a\x86\x48"))
+    zero, octets = encoded(2, b"\0"), encoded(4, bytes(40))
+    private = [encoded(0x30, zero, *[number(40)] * 8), encoded(0x30, zero, name, octets),
+               encoded(0x30, encoded(2, b"\1"), octets), encoded(0x30, name, octets), b"openssh-key-v1\0" + bytes(60)]
+    field = lambda b: len(b).to_bytes(4, "big") + b
+    public = [encoded(0x30, number(100), number(3)), encoded(0x30, name, encoded(3, bytes(60))),
+              field(b"ssh-rsa") + field(b"\1\0\1") + field(bytes(90)), encoded(0x30, octets, octets), bytes(80)]
+    for keys, secret in ((private, True), (public, False)):
+        assert [secrets.confirmed("key", base64.b64encode(k).decode()) for k in keys] == [secret] * len(keys)
+
+
+def test_long_runs_take_time_in_proportion(spark):
+    # Made-up numbers and token-like runs; the square of their count would take many minutes.
+    rows = [(1, "eyJ" * 350_000), (2, "eyJ." * 250_000), (3, "call +1 555 555 0100, " * 30_000)]
+    d = spark.createDataFrame(rows, "doc_id long, text string")
+    started = time.monotonic()
+    assert secrets.find_secrets(d, ["doc_id"]).where("size(secrets) > 0").count() == 0
+    found = d.withColumn("s", personal.strict_spans(F.col("text")))
+    masked = found.select("doc_id", personal.mask(F.col("text"), F.col("s")).alias("text")).collect()
+    assert {r["doc_id"]: r["text"] for r in masked} == {**dict(rows), 3: "call [PHONE], " * 30_000}
+    assert time.monotonic() - started < 60
+
+
 def test_network_addresses_with_zero_parts(spark):
     # Made-up addresses.
     real = ["10.0.0.1", "0.0.0.0", "001.2.3.4", "127.0.0.1", "192.168.000.012", "255.255.255.255"]
