@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CALENDAR_FIELDS = (
@@ -69,21 +68,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` stored as Parquet under folder `root`, with its
     declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
-
-
-def scan_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
-               equals: dict[str, object] | None = None,
-               order: list[tuple[str, bool]] | None = None) -> DataFrame:
-    """Read a table with a column list, equality filters and an order, the
-    way the site's pages query their tables. Filters and the column list reach
-    the Parquet scan; `order` is a list of (column, ascending) with nulls
-    first on descending columns."""
-    df = read_table(spark, root, name)
-    for col, value in (equals or {}).items():
-        df = df.where(F.col(col).isNull() if value is None else F.col(col) == F.lit(value))
-    if columns:
-        df = df.select(*columns)
-    if order:
-        df = df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_first()
-                          for c, asc in order])
-    return df

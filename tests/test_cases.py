@@ -341,17 +341,12 @@ def test_team_members_counts(spark):
     assert got == {"daily": 5, "animation": 4, "admin": 3, "comm": 3, "finance": 3, "volunteers": 1}
 
 
-def test_scan_table_pushes_filter_and_columns(spark, sf001):
-    from cafebook.sources.tables import scan_table
-    df = scan_table(spark, sf001, "ideas", ["id", "pseudo", "idee", "created_at"],
-                    equals={"visible": True}, order=[("created_at", False), ("id", True)])
+def test_table_reader_pushes_filter_and_columns(spark, sf001):
+    from cafebook.sources.tables import read_table
+    df = read_table(spark, sf001, "ideas").where("visible = true").select("id", "pseudo", "idee", "created_at")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(visible), EqualTo(visible,true)]" in plan
     assert "contact" not in plan.split("ReadSchema:")[1].split("\n")[0]
-    rows = df.collect()
-    assert rows == sorted(rows, key=lambda r: (r["created_at"] is not None,
-                                               -(r["created_at"].timestamp() if r["created_at"] else 0),
-                                               r["id"]))
 
 
 @pytest.mark.parametrize("piece", ["<", "<a ", "<b>", "</b>", "< ", "x", "<a b=\"", "&amp;"])
