@@ -6,8 +6,10 @@ Rather than joining every visit with every event of its site, each calendar
 row is expanded to the days + 1 visit days whose horizon holds it, and visits
 join on the equality (site_id, visit day). The expansion touches the calendar,
 the smaller table, and the join shuffles on a key that spreads a busy site
-over its days. Dismissal is a per-row test on the visit's own list, so it
-needs no further join.
+over its days. Spark sizes the calendar by its file, before the expansion, and
+would give every task a copy of it; the merge hints keep it spread instead.
+Dismissal is a per-row test on the visit's own list, so it needs no further
+join.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def horizon_candidates(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
     null element). Visit columns or expressions in `carry` ride along."""
     v = visits.select("session_id", "site_id", "dismissed",
                       local_date("started_at", tz).alias("visit_day"), *carry)
-    j = v.join(_visit_days(cal, days), ["site_id", "visit_day"])
+    j = v.join(_visit_days(cal, days).hint("merge"), ["site_id", "visit_day"])
     extra = [c for c in v.columns if c not in ("session_id", "site_id", "dismissed", "visit_day")]
     return j.select(
         "session_id", "src_file", "src_pos", "site_id", "id", "event_date",
@@ -68,14 +70,44 @@ def announcement_queue(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
                                                F.col("total").cast("string"))).alias("label"))
 
 
+def _numbered(cal: DataFrame, days: int) -> DataFrame:
+    """Per site and visit day, the events in the horizon numbered in display order.
+    Of events that share an id only the first counts, as dismissing one dismisses
+    all: an event is the first on the days after the date of the one before it."""
+    d = with_event_date(cal).where(F.col("event_date").isNotNull()).select(
+        "site_id", "src_file", "src_pos", "id", "event_date")
+    same_id = Window.partitionBy("site_id", "id").orderBy("event_date", "src_file", "src_pos")
+    since = F.greatest(F.date_sub("event_date", days),
+                       F.date_add(F.lag("event_date").over(same_id), 1))
+    shown = d.withColumn("_since", since).where("_since <= event_date").select(
+        *d.columns, F.explode(F.sequence("_since", "event_date")).alias("visit_day"))
+    order = Window.partitionBy("site_id", "visit_day").orderBy("event_date", "src_file", "src_pos", "id")
+    return shown.withColumn("place", F.row_number().over(order))
+
+
 def next_announcement(visits: DataFrame, cal: DataFrame, tz: str = PARIS,
                       days: int = HORIZON_DAYS) -> DataFrame:
-    """The head of each session's queue: the smallest (event_date, src_file,
-    src_pos), found by a partial aggregation rather than a full window."""
-    rows = exclude_dismissed(visits, cal, tz, days)
-    head = F.min(F.struct("event_date", "src_file", "src_pos", "id", "days_until"))
-    return rows.groupBy("session_id").agg(head.alias("h")).select(
-        "session_id", "h.src_file", "h.src_pos", "h.id", "h.event_date", "h.days_until")
+    """The head of each session's queue: the smallest (event_date, src_file, src_pos).
+
+    It stands at the first place of the site's day that the visitor has not
+    dismissed. Only the dismissed ids are looked up, and then that one place, so
+    the work follows the visits and not their number times that of the events."""
+    events = _numbered(cal, days)
+    # The struct lets a null in the list meet a null id.
+    ids = F.transform(F.array_distinct("dismissed"), lambda x: F.struct(x.alias("id")))
+    v = visits.select("session_id", "site_id", local_date("started_at", tz).alias("visit_day"),
+                      F.xxhash64("dismissed").alias("_list"), F.explode_outer(ids).alias("_id"))
+    gone = v.join(events.select("site_id", "visit_day", F.struct("id").alias("_id"), "place").hint("merge"),
+                  ["site_id", "visit_day", "_id"], "left")
+    free = (gone.groupBy("session_id", "site_id", "visit_day", "_list")
+            .agg(F.sort_array(F.collect_set("place")).alias("_gone"))
+            .select("session_id", "site_id", "visit_day",
+                    (F.size(F.filter("_gone", lambda p, i: p == i + 1)) + 1).alias("place")))
+    head = F.min(F.struct("event_date", "src_file", "src_pos", "id",
+                          F.datediff("event_date", "visit_day").alias("days_until")))
+    return (free.join(events.hint("merge"), ["site_id", "visit_day", "place"]).groupBy("session_id")
+            .agg(head.alias("h")).select(
+                "session_id", "h.src_file", "h.src_pos", "h.id", "h.event_date", "h.days_until"))
 
 
 def announcement_reach(visits: DataFrame, cal: DataFrame, tz: str = PARIS,

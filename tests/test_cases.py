@@ -85,6 +85,37 @@ def test_queue_and_next(spark):
     assert [(r["session_id"], r["id"]) for r in n] == [(1, "e3"), (2, "e2")]
 
 
+def test_next_is_the_head_of_the_queue(spark):
+    # Made-up events, some sharing an id or without one, and visits that dismissed up to four ids.
+    ids = ["a", "b", None, "a", "c", "b", "d", None, "a", "e"]
+    cal = cal_rows(spark, [{"id": ids[i % 10], "site_id": i % 2, "date": f"2026-06-{1 + i * 7 % 30:02d}",
+                            "src_file": f"f{i % 3}", "src_pos": i} for i in range(40)])
+    lists = [None, [], ["a"], ["b", "a", "a"], [None], ["x"], ["a", "b", "c", None], ["d", "e", "c", "b"],
+             ["a", "b", "c", "d", "e", None]]
+    visits = spark.createDataFrame(
+        [(n // 2 if n < 8 else n, 9, n % 2, dt.datetime(2026, 5, 5, 8, tzinfo=UTC) + dt.timedelta(days=n % 60),
+          None, None, None, None, lists[n % 9]) for n in range(240)], schema_of("visits"))
+    fields = ("session_id", "event_date", "src_file", "src_pos", "id", "days_until")
+    want = {}
+    for r in announcements.exclude_dismissed(visits, cal).select(*fields).collect():
+        want[r[0]] = min(want.get(r[0], r), r, key=lambda x: x[1:4])
+    got = announcements.next_announcement(visits, cal)
+    assert sorted(got.select(*fields).collect()) == [want[k] for k in sorted(want)]
+
+
+def test_next_does_not_pair_visits_with_all_their_events(spark):
+    # Made-up: 300 visits of one day and 300 events in their horizon.
+    cal = cal_rows(spark, [{"id": f"e{i}", "site_id": 1, "date": "2026-06-01", "src_file": "a", "src_pos": i}
+                           for i in range(300)])
+    visits = spark.createDataFrame([(n, 9, 1, dt.datetime(2026, 5, 30, 8, tzinfo=UTC), None, None, None, None,
+                                     ["e0"]) for n in range(300)], schema_of("visits"))
+    out = announcements.next_announcement(visits, cal)
+    assert {r["id"] for r in out.collect()} == {"e1"}
+    plan = out._jdf.queryExecution().executedPlan()
+    assert "BroadcastHashJoin" not in plan.toString()
+    assert "dismissed_it" not in out._jdf.queryExecution().analyzed().toString()
+
+
 def test_null_id_dismissal(spark):
     cal = cal_rows(spark, [{"id": None, "site_id": 1, "date": "2026-06-01", "src_file": "a",
                             "src_pos": 0}])
