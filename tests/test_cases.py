@@ -116,6 +116,18 @@ def test_next_does_not_pair_visits_with_all_their_events(spark):
     assert "dismissed_it" not in out._jdf.queryExecution().analyzed().toString()
 
 
+def test_conversion_does_not_pair_visits_with_all_their_events(spark):
+    # Made-up: each client comes twice and has dismissed the first event by the second time.
+    cal = cal_rows(spark, [{"id": f"e{i}", "site_id": 1, "date": "2026-06-01", "src_file": "a", "src_pos": i}
+                           for i in range(50)])
+    visits = spark.createDataFrame([(n, n // 2, 1, dt.datetime(2026, 5, 30, 8 + n % 2, tzinfo=UTC), None, None,
+                                     None, None, ["e0"] if n % 2 else []) for n in range(20)], schema_of("visits"))
+    out = announcements.announcement_conversion(visits, cal)
+    assert sorted((r["id"], r["first_sessions"], r["returning"], r["converted"]) for r in out.collect()) == [
+        ("e0", 10, 10, 10), ("e1", 10, 0, 0)]
+    assert "dismissed_it" not in out._jdf.queryExecution().analyzed().toString()
+
+
 def test_null_id_dismissal(spark):
     cal = cal_rows(spark, [{"id": None, "site_id": 1, "date": "2026-06-01", "src_file": "a",
                             "src_pos": 0}])
