@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cafebook.llm import (decontamination, fingerprint, jaccard, language, packing, personal, quality,
-                          repeats, secrets, sharding)
+from cafebook.llm import (batches, decontamination, fingerprint, jaccard, language, packing, personal,
+                          quality, repeats, secrets, sharding)
 
 SCHEMA = "doc_id long, text string, n_words string, listed int"
 WORDS = [f"word{i}" for i in range(400)]
@@ -45,6 +45,18 @@ def texts(docs):
     return [(r["doc_id"], r["text"] or "") for r in docs.collect()]
 
 
+def test_rows_of_a_frequent_key_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(batches, "FREQUENT_KEYS", 2)
+    rows = spark.range(4000, numPartitions=4).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) as gram")
+    counts = rows.groupBy("gram").count().where("gram % 3 = 0")
+    kept = batches.keep_counted(rows, ["gram"], counts)
+    assert kept.columns == ["id", "gram"]
+    assert sorted(r["id"] for r in kept.collect()) == [
+        i for i in range(4000) if i % 2 == 0 or i % 1000 % 3 == 0]
+    task = F.spark_partition_id().alias("task")
+    assert kept.where("gram = 0").groupBy(task).count().agg(F.max("count")).first()[0] <= 500
+
+
 def test_repeats_equal_brute_force(docs, empty):
     data = [(i, t.encode()) for i, t in texts(docs)]
     seen = {}
